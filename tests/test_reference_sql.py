@@ -1,0 +1,21 @@
+"""Every job with reference SQL returns exactly what the SQL states."""
+
+import os
+
+import pytest
+
+from tempora.plans import jobs
+from tempora.plans.reference import reference_sql
+from tests.compare import assert_same
+
+CASES = sorted(reference_sql())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_reference(spark, data_root, name, scale):
+    data_dir = os.path.join(data_root, scale)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"{data_dir} missing")
+    got = getattr(jobs, name)(spark, data_dir)
+    assert_same(got, reference_sql()[name], data_dir)
