@@ -8,6 +8,9 @@ rows through a processor in Arrow batches.  A group is never materialised
 as a whole: the processor keeps its own state, and memory stays at one
 Arrow batch plus that state however large the group is.
 
+Batches are read with ``mapInArrow`` so NULL and NaN stay distinct (pandas
+would fold both into NaN).
+
 Callers choose group columns that split hot keys where the semantics allow
 (for example ``(sensor, run)`` instead of ``sensor``).
 """
@@ -15,45 +18,35 @@ Callers choose group columns that split hot keys where the semantics allow
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import Protocol
+from typing import Any, Protocol
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+FLUSH_ROWS = 8192
 
 
 class GroupProcessor(Protocol):
     """Folds the ordered rows of one group.
 
     ``open`` starts a group, ``rows`` receives consecutive chunks of it as
-    a dict of numpy arrays, ``close`` ends it.  Each returns output rows as
-    tuples in the order of the output schema.
+    a dict of column name to list of Python values, ``close`` ends it.
+    Each returns output rows as tuples in the order of the output schema.
     """
 
     def open(self, key: tuple) -> list[tuple]: ...
 
-    def rows(self, key: tuple, cols: dict[str, np.ndarray]) -> list[tuple]: ...
+    def rows(self, key: tuple, cols: dict[str, list[Any]]) -> list[tuple]: ...
 
     def close(self, key: tuple) -> list[tuple]: ...
 
 
-def _change_points(pdf: pd.DataFrame, by: Sequence[str]) -> np.ndarray:
-    n = len(pdf)
-    if n == 0:
-        return np.zeros(0, dtype=bool)
-    change = np.zeros(n, dtype=bool)
-    change[0] = True
-    for c in by:
-        v = pdf[c].to_numpy()
-        prev = v[:-1]
-        cur = v[1:]
-        differs = prev != cur
-        if v.dtype == object:
-            both_null = pd.isna(prev) & pd.isna(cur)
-            differs = differs & ~both_null
-        change[1:] |= differs
-    return change
+def _to_batch(rows: list[tuple], arrow_schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows)) if rows else [[] for _ in arrow_schema]
+    arrays = [pa.array(list(col), type=f.type) for col, f in zip(columns, arrow_schema)]
+    return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
 def ordered_scan(
@@ -65,46 +58,43 @@ def ordered_scan(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Run one processor per partition over each group's rows in order."""
-    names = [f.name for f in schema.fields]
     by = list(by)
+    arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proc = make_processor()
         out: list[tuple] = []
         current: tuple | None = None
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            starts = np.flatnonzero(_change_points(pdf, by))
-            ends = list(starts[1:]) + [len(pdf)]
-            for s, e in zip(starts, ends):
-                key = tuple(pdf[c].iloc[s] for c in by)
-                if current is None or not _same_key(key, current):
+            cols = {name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)}
+            keys = list(zip(*[cols[c] for c in by]))
+            start = 0
+            while start < n:
+                key = keys[start]
+                end = start + 1
+                while end < n and keys[end] == key:
+                    end += 1
+                if key != current:
                     if current is not None:
                         out.extend(proc.close(current))
                     current = key
                     out.extend(proc.open(key))
-                chunk = {c: pdf[c].to_numpy()[s:e] for c in pdf.columns}
+                chunk = {c: v[start:end] for c, v in cols.items()}
                 out.extend(proc.rows(key, chunk))
-            if len(out) >= 10000:
-                yield pd.DataFrame.from_records(out, columns=names)
+                start = end
+            if len(out) >= FLUSH_ROWS:
+                yield _to_batch(out, arrow_schema)
                 out = []
         if current is not None:
             out.extend(proc.close(current))
         if out:
-            yield pd.DataFrame.from_records(out, columns=names)
+            yield _to_batch(out, arrow_schema)
 
     parts = [df[c] for c in by]
     arranged = (
         df.repartition(num_partitions, *parts) if num_partitions else df.repartition(*parts)
     ).sortWithinPartitions(*by, *order)
-    return arranged.mapInPandas(run, schema=schema)
-
-
-def _same_key(a: tuple, b: tuple) -> bool:
-    for x, y in zip(a, b):
-        if pd.isna(x) and pd.isna(y):
-            continue
-        if x != y:
-            return False
-    return True
+    return arranged.mapInArrow(run, schema=schema)
