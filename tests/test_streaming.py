@@ -90,3 +90,28 @@ def test_sensor_ingest_stream_resumes_without_repeats(spark, data_root, tmp_path
     bad = streams.read_table(spark, run.table("quarantine"))
     total = pq.read_table(os.path.join(src, "sensor_readings.parquet")).num_rows
     assert got.count() + bad.count() == total
+
+
+@pytest.mark.parametrize(
+    "stream,batch",
+    [("smoke_alert_stream", "smoke_alert"), ("switch_gate_stream", "switch_gate")],
+)
+def test_single_batch_stateful_streams_equal_batch_jobs(spark, data_root, stream, batch, tmp_path):
+    from tempora.streaming import stateful
+
+    data_dir = os.path.join(data_root, "odd")
+    got = getattr(stateful, stream)(spark, data_dir, run_dir=str(tmp_path / "run"))
+    assert_same(got, reference_sql()[batch], data_dir)
+
+
+def test_stream_timers_are_a_subset_of_batch_timers(spark, data_root, tmp_path):
+    from tempora.plans import jobs
+    from tempora.streaming import stateful
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = {tuple(r) for r in stateful.timer_processing_time_stream(spark, data_dir, run_dir=str(tmp_path / "a")).collect()}
+    want = {tuple(r) for r in jobs.timer_processing_time(spark, data_dir).collect()}
+    assert got <= want and len(got) >= len(want) - 50
+    got = {tuple(r) for r in stateful.timer_event_time_stream(spark, data_dir, run_dir=str(tmp_path / "b")).collect()}
+    want = {(r["key"], r["fire_ms"]) for r in jobs.timer_event_time(spark, data_dir).collect()}
+    assert got <= want
