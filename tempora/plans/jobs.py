@@ -112,6 +112,14 @@ def event_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.distinct_deliveries(_feed(spark, data_dir, "event_lines"))
 
 
+def sensor_readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with a missing field, held back by the ingest."""
+    _, bad = readings.split_valid(
+        _feed(spark, data_dir, "sensor_readings"), ("seq", "id", "ts_ms", "temperature")
+    )
+    return bad
+
+
 def sensor_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """First arrival of each reading payload."""
     return readings.dedup_payloads(_feed(spark, data_dir, "sensor_readings"))
