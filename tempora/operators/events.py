@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from tempora.functions.text import field, java_split, strict_seconds_to_ms
 
 
-def distinct_deliveries(lines: DataFrame, key: str = "seq") -> DataFrame:
+def distinct_deliveries(lines: DataFrame, exact_copies: bool = True) -> DataFrame:
     """One row per delivery: replayed copies sharing ``seq`` collapse.
 
-    Copies are identical rows, so any of them is the delivery.  The
-    de-duplication is a partial aggregate: each task drops its own copies
-    before the shuffle on ``seq``.
+    Copies are identical rows, so ``distinct`` over the whole row keeps one
+    of each; it is a hash aggregate with no buffer, and each task drops its
+    own copies before the shuffle.  With ``exact_copies=False`` (copies
+    that may differ outside ``seq``) any one row per ``seq`` is kept.
     """
-    return lines.dropDuplicates([key])
+    return lines.distinct() if exact_copies else lines.dropDuplicates(["seq"])
 
 
 def with_fields(lines: DataFrame, line: str = "line") -> DataFrame:

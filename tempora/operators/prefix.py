@@ -94,6 +94,9 @@ def _summary_agg(spec: Prefix, order: Sequence[Column]) -> Column:
     if spec.kind == "sum":
         return F.sum(spec.value)
     if spec.kind == "last":
+        if len(order) == 1:
+            # max_by keeps primitive buffers, so Spark can hash-aggregate.
+            return F.max_by(spec.value, F.when(spec.value.isNotNull(), order[0]))
         # The largest (order, value) struct among non-null values is the
         # bucket's last non-null value.
         keyed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], spec.value.alias("v"))
@@ -157,9 +160,16 @@ def ordered_prefix(
     )
 
     # Per (key, bucket) summary, then the carry-in from earlier buckets.
-    summary = tagged.groupBy(*keys, _BUCKET).agg(
-        *[_summary_agg(s, order_cols).alias(f"_pfx_sum_{i}") for i, s in enumerate(specs)]
-    )
+    # A lone "last" needs only the rows carrying a value: filtering first
+    # keeps the (sort-based) struct aggregate off the other rows.
+    aggs = [_summary_agg(s, order_cols).alias(f"_pfx_sum_{i}") for i, s in enumerate(specs)]
+    if len(specs) == 1 and specs[0].kind == "last":
+        # Every bucket still needs a summary row to receive its carry-in.
+        present = tagged.select(*keys, _BUCKET).distinct()
+        values = tagged.filter(specs[0].value.isNotNull()).groupBy(*keys, _BUCKET).agg(*aggs)
+        summary = present.join(values, [*keys, _BUCKET], "left")
+    else:
+        summary = tagged.groupBy(*keys, _BUCKET).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys,

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tempora.plans import jobs
+from tempora.plans import examples, jobs
 from tempora.plans.reference import reference_sql
 from tests.compare import assert_same
 
@@ -17,5 +17,6 @@ def test_job_matches_reference(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} missing")
-    got = getattr(jobs, name)(spark, data_dir)
+    job = getattr(jobs, name, None) or getattr(examples, name)
+    got = job(spark, data_dir)
     assert_same(got, reference_sql()[name], data_dir)
