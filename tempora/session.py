@@ -43,6 +43,19 @@ def state_root(spark: SparkSession) -> str:
     return root
 
 
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it.
+
+    Later stages then restart from the written files instead of replaying a
+    long plan when an executor is lost.  Never a machine-local copy.
+    """
+    spark = df.sparkSession
+    root = state_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder under the state root that no earlier run has used."""
     return os.path.join(state_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
