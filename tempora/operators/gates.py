@@ -137,14 +137,14 @@ def literal_commands(
 ) -> DataFrame:
     """A command table from literal ``(id, duration_ms)`` rows.
 
-    Every command is issued at the earliest reading time, taken by a scalar
-    subquery so the plan stays lazy.
+    Every command is issued at the earliest reading time, fetched once as a
+    single value so it enters the plan as a constant.
     """
-    issued = readings.select(F.min("ts_ms")).scalar()
+    issued = readings.agg(F.min("ts_ms")).first()[0]
     table = literal_table(spark, rows, LITERAL_COMMAND)
     return table.select(
         F.lit(None).cast("bigint").alias("seq"),
         "id",
-        issued.cast("bigint").alias("ts_ms"),
+        F.lit(issued).cast("bigint").alias("ts_ms"),
         "duration_ms",
     )

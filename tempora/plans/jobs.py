@@ -34,6 +34,10 @@ def _seq_bounds(df: DataFrame) -> Bounds:
     return bounds_of(df.select("seq"), "seq")
 
 
+def _ts_bounds(df: DataFrame) -> Bounds:
+    return bounds_of(df.select("ts_ms"), "ts_ms")
+
+
 def _keyed_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Bounds]:
     raw = _feed(spark, data_dir, "event_lines")
     parsed, _ = events.parse_keyed_events(raw)
@@ -203,7 +207,7 @@ def smoke_alert(spark: SparkSession, data_dir: str, threshold: float = 20.0) ->
     """Readings above the threshold while the plant's smoke level is high."""
     r = _feed(spark, data_dir, "sensor_readings")
     levels = _feed(spark, data_dir, "smoke_levels")
-    return alerts.smoke_alerts(r, levels, threshold)
+    return alerts.smoke_alerts(r, levels, threshold, bounds=_ts_bounds(r))
 
 
 def smoke_alert_counts(spark: SparkSession, data_dir: str, size_ms: int = 3600000) -> DataFrame:
@@ -227,16 +231,14 @@ def smoke_alert_counts(spark: SparkSession, data_dir: str, size_ms: int = 360000
 
 def switch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings passed by gates that any command's expiry closes."""
-    return gates.switch_gate(
-        _feed(spark, data_dir, "sensor_readings"), _feed(spark, data_dir, "switch_commands")
-    )
+    r = _feed(spark, data_dir, "sensor_readings")
+    return gates.switch_gate(r, _feed(spark, data_dir, "switch_commands"), bounds=_ts_bounds(r))
 
 
 def switch_gate_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings covered by any command of their sensor."""
-    return gates.switch_gate_extend(
-        _feed(spark, data_dir, "sensor_readings"), _feed(spark, data_dir, "switch_commands")
-    )
+    r = _feed(spark, data_dir, "sensor_readings")
+    return gates.switch_gate_extend(r, _feed(spark, data_dir, "switch_commands"), bounds=_ts_bounds(r))
 
 
 def literal_command_gate(
@@ -246,7 +248,7 @@ def literal_command_gate(
 ) -> DataFrame:
     """Readings gated by literal commands issued at the earliest reading time."""
     r = _feed(spark, data_dir, "sensor_readings")
-    return gates.switch_gate(r, gates.literal_commands(spark, r, commands))
+    return gates.switch_gate(r, gates.literal_commands(spark, r, commands), bounds=_ts_bounds(r))
 
 
 def gate_open_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.schemas import FEEDS
@@ -59,7 +60,52 @@ def literal_table(
 ) -> DataFrame:
     """A small table from literal values, with a declared schema.
 
-    Meant for control tables a user types in (commands, thresholds); the
-    rows travel inside the plan, so keep them few.
+    Meant for control tables a user types in (commands, thresholds).  The
+    rows are literals inside the plan (no Python-side data source), so keep
+    them few.
     """
-    return spark.createDataFrame([tuple(r) for r in rows], schema=schema)
+    rows = [tuple(r) for r in rows]
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Newline-delimited text files, one row per line.
+
+    Returns ``line``, the ``file`` it came from and ``arrival_ms``, the
+    file's modification time, which stands in for when the lines arrived.
+    Text files carry no arrival offset; give the rows a ``seq`` from the
+    producer before order-dependent jobs, never from row numbering.
+    """
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.format("text").load(path)
+    return lines.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.unix_millis(F.col("_metadata.file_modification_time")).alias("arrival_ms"),
+    )
+
+
+def levels_from_signal(
+    df: DataFrame,
+    signal: str,
+    threshold: float,
+    high: str = "high",
+    low: str = "low",
+    out: str = "level",
+) -> DataFrame:
+    """A high/low control feed from a stored numeric signal.
+
+    ``level`` is ``high`` above ``threshold`` and ``low`` otherwise; a
+    missing or NaN signal gives no level.
+    """
+    value = F.col(signal)
+    level = F.when(value.isNull() | F.isnan(value), F.lit(None).cast("string")).when(
+        value > threshold, high
+    ).otherwise(low)
+    return df.withColumn(out, level)
