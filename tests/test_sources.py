@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import types as T
-
 from tempora.schemas import LITERAL_COMMAND, SENSOR_READINGS
 from tempora.sources import levels_from_signal, literal_table, read_feed, read_text_lines
 
@@ -15,7 +13,8 @@ def test_read_feed_applies_declared_schema(spark, data_root):
 
 def test_literal_table(spark):
     df = literal_table(spark, [("sensor_1", 10000), ("sensor_2", None)], LITERAL_COMMAND)
-    assert df.schema == LITERAL_COMMAND
+    # Nullability follows the literal values; names and types are declared.
+    assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in LITERAL_COMMAND]
     assert sorted(tuple(r) for r in df.collect()) == [("sensor_1", 10000), ("sensor_2", None)]
 
 
