@@ -49,6 +49,45 @@ def _to_batch(rows: list[tuple], arrow_schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
+def sorted_stream(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    fold: Callable[[Iterator[dict[str, list[Any]]]], Iterator[list[tuple]]],
+    schema: T.StructType,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Stream each partition's rows, sorted by ``(by, order)``, through ``fold``.
+
+    ``fold`` receives the partition as consecutive chunks (dicts of column
+    lists) and yields lists of output tuples; it sees group boundaries in
+    the data itself.  Suited to many small groups, where a call per group
+    would cost more than the group's work.
+    """
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (
+            {name: b.column(i).to_pylist() for i, name in enumerate(b.schema.names)}
+            for b in batches
+            if b.num_rows
+        )
+        pending: list[tuple] = []
+        for rows in fold(chunks):
+            pending.extend(rows)
+            if len(pending) >= FLUSH_ROWS:
+                yield _to_batch(pending, arrow_schema)
+                pending = []
+        if pending:
+            yield _to_batch(pending, arrow_schema)
+
+    parts = [df[c] for c in by]
+    arranged = (
+        df.repartition(num_partitions, *parts) if num_partitions else df.repartition(*parts)
+    ).sortWithinPartitions(*by, *order)
+    return arranged.mapInArrow(run, schema=schema)
+
+
 def ordered_scan(
     df: DataFrame,
     by: Sequence[str],

@@ -369,11 +369,10 @@ def union_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_line_report(spark: SparkSession, data_dir: str, size_ms: int = 3600000) -> DataFrame:
     """Per source and hour of arrival: rows, replayed copies, malformed deliveries."""
     raw = _feed(spark, data_dir, "event_lines")
-    per_seq = raw.groupBy("seq").agg(
-        F.first("source").alias("source"),
-        F.first("arrival_ms").alias("arrival_ms"),
-        F.first("line").alias("line"),
-        F.count(F.lit(1)).alias("_copies"),
+    # Copies of a delivery are identical rows, so grouping the whole row
+    # gives one row per delivery with its number of copies.
+    per_seq = raw.groupBy("seq", "source", "line", "arrival_ms").agg(
+        F.count(F.lit(1)).alias("_copies")
     )
     return (
         per_seq.withColumn("_bad", events.is_malformed_keyed_line("line"))

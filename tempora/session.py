@@ -44,16 +44,18 @@ def state_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    return a frame reading it back.
 
-    Later stages then restart from the written files instead of replaying a
-    long plan when an executor is lost.  Never a machine-local copy.
+    The plan above it is computed once; later steps - and a retry after a
+    lost executor - read the written files instead of replaying it.  The
+    folder is new for every call and lives under ``spark.checkpoint.dir``,
+    never on a machine-local path.
     """
     spark = df.sparkSession
-    root = state_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
