@@ -48,13 +48,15 @@ def split_keyed_events(lines: DataFrame, line: str = "line") -> tuple[DataFrame,
     return parsed, quarantine
 
 
-def parse_keyed_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_keyed_events(lines: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
     """Distinct deliveries of ``event_lines`` parsed into keyed events.
 
     Returns ``(events, quarantine)``: ``events`` has
-    ``seq, source, key, ts_ms``; ``quarantine`` has ``seq, line``.
+    ``seq, source, key, ts_ms``; ``quarantine`` has ``seq, line``.  With
+    ``dedup=False`` replayed copies stay (no shuffle), which suits
+    aggregates that copies cannot change, such as a maximum time.
     """
-    parsed, bad = split_keyed_events(distinct_deliveries(lines))
+    parsed, bad = split_keyed_events(distinct_deliveries(lines) if dedup else lines)
     events = parsed.select("seq", "source", "key", "ts_ms")
     return events, bad.select("seq", "line")
 

@@ -136,6 +136,7 @@ def ordered_prefix(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     min_buckets: int | None = None,
+    summary_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per ``Prefix``: its aggregate over rows before each row.
 
@@ -143,6 +144,11 @@ def ordered_prefix(
     integral column such as an arrival offset or a time) within each group
     of ``partition_by``.  ``inclusive`` counts the row itself.  The order
     must be unique within a group for an exclusive prefix to be exact.
+
+    ``summary_from`` optionally names a cheaper frame whose bucket summary
+    equals that of ``df`` - for ``max``, ``min`` and ``last`` the same rows
+    before de-duplication, say - so the expensive steps producing ``df`` run
+    once instead of once per branch.
     """
     if not order:
         raise ValueError("an order is required")
@@ -155,9 +161,15 @@ def ordered_prefix(
     width = bucket_width(bounds, min_buckets, rows_per_bucket, max_buckets)
     keys = list(partition_by)
 
-    tagged = df.withColumn(
-        _BUCKET, F.floor((F.col(first) - F.lit(bounds.lo)) / F.lit(width)).cast("bigint")
-    )
+    def bucketed(frame: DataFrame) -> DataFrame:
+        return frame.withColumn(
+            _BUCKET, F.floor((F.col(first) - F.lit(bounds.lo)) / F.lit(width)).cast("bigint")
+        )
+
+    tagged = bucketed(df)
+    if summary_from is not None and any(s.kind == "sum" for s in specs):
+        raise ValueError("summary_from only suits duplicate-insensitive prefixes")
+    source = tagged if summary_from is None else bucketed(summary_from)
 
     # Per (key, bucket) summary, then the carry-in from earlier buckets.
     # A lone "last" needs only the rows carrying a value: filtering first
@@ -165,11 +177,11 @@ def ordered_prefix(
     aggs = [_summary_agg(s, order_cols).alias(f"_pfx_sum_{i}") for i, s in enumerate(specs)]
     if len(specs) == 1 and specs[0].kind == "last":
         # Every bucket still needs a summary row to receive its carry-in.
-        present = tagged.select(*keys, _BUCKET).distinct()
-        values = tagged.filter(specs[0].value.isNotNull()).groupBy(*keys, _BUCKET).agg(*aggs)
+        present = source.select(*keys, _BUCKET).distinct()
+        values = source.filter(specs[0].value.isNotNull()).groupBy(*keys, _BUCKET).agg(*aggs)
         summary = present.join(values, [*keys, _BUCKET], "left")
     else:
-        summary = tagged.groupBy(*keys, _BUCKET).agg(*aggs)
+        summary = source.groupBy(*keys, _BUCKET).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys,

@@ -44,6 +44,15 @@ def _keyed_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Bounds
     return parsed, _seq_bounds(raw)
 
 
+def _watermarked_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """Parsed events plus prefix options: bucket bounds from the raw feed and
+    a summary taken before de-duplication (copies cannot move a maximum)."""
+    raw = _feed(spark, data_dir, "event_lines")
+    parsed, _ = events.parse_keyed_events(raw)
+    with_copies, _ = events.parse_keyed_events(raw, dedup=False)
+    return parsed, {"bounds": _seq_bounds(raw), "summary_from": with_copies}
+
+
 # --- sensor readings: projections and routing ---------------------------
 
 
@@ -398,8 +407,8 @@ def malformed_line_report(spark: SparkSession, data_dir: str, size_ms: int = 360
 
 def watermark_trace(spark: SparkSession, data_dir: str, delay_ms: int = 0) -> DataFrame:
     """The watermark each keyed event sees on arrival."""
-    parsed, b = _keyed_events(spark, data_dir)
-    marked = watermarks.with_watermark_before(parsed, delay_ms, bounds=b)
+    parsed, opts = _watermarked_events(spark, data_dir)
+    marked = watermarks.with_watermark_before(parsed, delay_ms, **opts)
     return marked.select("seq", "key", "ts_ms", "wm_before")
 
 
@@ -410,15 +419,15 @@ def watermark_bounded(spark: SparkSession, data_dir: str, delay_ms: int = 5000)
 
 def watermark_union_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark after uniting feeds A and B: the least of the two."""
-    parsed, b = _keyed_events(spark, data_dir)
-    marked = watermarks.with_union_watermark(parsed, ("A", "B"), bounds=b)
+    parsed, opts = _watermarked_events(spark, data_dir)
+    marked = watermarks.with_union_watermark(parsed, ("A", "B"), **opts)
     return marked.select("seq", "source", "key", "ts_ms", "wm_before")
 
 
 def timer_watermark_trace(spark: SparkSession, data_dir: str, delay_ms: int = 0) -> DataFrame:
     """Watermark reports per event and 10 s timer firings in one output."""
-    parsed, b = _keyed_events(spark, data_dir)
-    return watermarks.watermark_timer_trace(parsed, delay_ms, 10000, bounds=b)
+    parsed, opts = _watermarked_events(spark, data_dir)
+    return watermarks.watermark_timer_trace(parsed, delay_ms, 10000, **opts)
 
 
 def watermark_custom(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
@@ -443,16 +452,16 @@ def timer_processing_time(spark: SparkSession, data_dir: str, offset_ms: int = 1
 
 def late_row_split(spark: SparkSession, data_dir: str, delay_ms: int = 0) -> DataFrame:
     """Every keyed event with its watermark and whether it arrived late."""
-    parsed, b = _keyed_events(spark, data_dir)
-    marked = watermarks.with_watermark_before(parsed, delay_ms, bounds=b)
+    parsed, opts = _watermarked_events(spark, data_dir)
+    marked = watermarks.with_watermark_before(parsed, delay_ms, **opts)
     return marked.select("seq", "key", "ts_ms", "wm_before", watermarks.late_by_row().alias("late"))
 
 
 def _window_late(
     spark: SparkSession, data_dir: str, size_ms: int, delay_ms: int
 ) -> tuple[DataFrame, DataFrame]:
-    parsed, b = _keyed_events(spark, data_dir)
-    return watermarks.split_late_by_window(parsed, size_ms, delay_ms, bounds=b)
+    parsed, opts = _watermarked_events(spark, data_dir)
+    return watermarks.split_late_by_window(parsed, size_ms, delay_ms, **opts)
 
 
 def late_drop(spark: SparkSession, data_dir: str, size_ms: int = 5000, delay_ms: int = 5000) -> DataFrame:
@@ -485,5 +494,5 @@ def late_data_audit(
     spark: SparkSession, data_dir: str, delays_ms: Sequence[int] = (0, 5000, 60000, 300000)
 ) -> DataFrame:
     """Per delay and key, how many events would arrive behind the watermark."""
-    parsed, b = _keyed_events(spark, data_dir)
-    return watermarks.late_audit(parsed, delays_ms, bounds=b)
+    parsed, opts = _watermarked_events(spark, data_dir)
+    return watermarks.late_audit(parsed, delays_ms, **opts)
