@@ -29,7 +29,6 @@ import heapq
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -183,10 +182,9 @@ def finish_rows(
 
 
 class _Fold:
-    def __init__(self, fn, value, key_names, out_names):
+    def __init__(self, fn, value):
         self.fn = fn
         self.value = value
-        self.key_names = key_names
         self.acc = None
         self.started = False
 
@@ -229,7 +227,7 @@ def fold_groups(
         df.select(*by, *order, value) if value not in order else df.select(*by, *order),
         by=by,
         order=order,
-        make_processor=lambda: _Fold(fn, value, by, None),
+        make_processor=lambda: _Fold(fn, value),
         schema=schema,
     )
 
@@ -503,7 +501,7 @@ class _CoAsKeyed(KeyedFunction):
         self.co.on_timer(at, ctx)
 
 
-def _tag_union(first: DataFrame, second: DataFrame, ts: str, rank_first: int, rank_second: int) -> DataFrame:
+def _tag_union(first: DataFrame, second: DataFrame, rank_first: int, rank_second: int) -> DataFrame:
     a = first.withColumn("_input", F.lit(1)).withColumn("_rank", F.lit(rank_first))
     b = second.withColumn("_input", F.lit(2)).withColumn("_rank", F.lit(rank_second))
     return a.unionByName(b, allowMissingColumns=True)
@@ -525,7 +523,7 @@ def co_process_keyed(
     At equal times timers act first, then the second input (control rows
     such as commands, when ``second_first``), then the first input.
     """
-    merged = _tag_union(first, second, ts, 1 if second_first else 0, 0 if second_first else 1)
+    merged = _tag_union(first, second, 1 if second_first else 0, 0 if second_first else 1)
     return keyed_process(
         merged,
         lambda: _CoAsKeyed(make_fn(), "_input"),
@@ -558,7 +556,7 @@ def co_flat_map_broadcast(
         shards = max(1, data.sparkSession.sparkContext.defaultParallelism)
     d = data.withColumn("_shard", F.pmod(F.xxhash64(F.col(order)), F.lit(shards)).cast("int"))
     c = control.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    merged = _tag_union(d, c, ts, 1, 0)
+    merged = _tag_union(d, c, 1, 0)
     return keyed_process(
         merged,
         lambda: _CoAsKeyed(make_fn(), "_input"),
@@ -568,10 +566,3 @@ def co_flat_map_broadcast(
         schema=schema,
         fire_at_end=False,
     )
-
-
-def numpy_value(v):
-    """A plain Python value from a numpy scalar (NaN stays a float)."""
-    if isinstance(v, np.generic):
-        return v.item()
-    return v
