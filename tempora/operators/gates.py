@@ -3,7 +3,7 @@
 A command ``(id, ts_ms, duration_ms)`` with a positive duration opens its
 sensor's gate at ``ts_ms``; readings of that sensor pass while it is open.
 
-* ``switch_gate`` keeps the original rule: each command also closes the
+* ``switch_gate`` keeps the legacy rule: each command also closes the
   gate at ``ts_ms + duration_ms`` even if a later command re-opened it.  At
   equal times closings act first, then openings, then readings.  A reading
   passes when the last opening or closing at or before it is an opening.

@@ -231,7 +231,7 @@ def udf_aggregate_then_process(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class RisingAsWritten(hooks.KeyedFunction):
-    """The original rising-temperature callback, timer handling as written."""
+    """The legacy rising-temperature callback, timer handling as written."""
 
     def __init__(self, wait_ms: int = 2000):
         self.wait = wait_ms

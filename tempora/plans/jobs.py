@@ -3,7 +3,7 @@
 Every job takes a session and the folder holding the feed tables
 (``sensor_readings``, ``smoke_levels``, ``switch_commands``, ``word_lines``,
 ``event_lines``) and returns a lazy DataFrame; nothing runs until the caller
-acts on it.  Parameters default to the values of the original monitoring
+acts on it.  Parameters default to the values of the legacy monitoring
 jobs (5 s windows, 5 s watermark delay, 10 s timers, 2 s rising wait).
 
 Jobs render times in UTC.  Order-dependent jobs read the range of the
@@ -287,7 +287,7 @@ def gated_window_avg(spark: SparkSession, data_dir: str, size_ms: int = 60000) -
 
 
 def rising_alert(spark: SparkSession, data_dir: str, wait_ms: int = 2000) -> DataFrame:
-    """Rising-temperature alerts with the original timer handling."""
+    """Rising-temperature alerts with the legacy timer handling."""
     r = _feed(spark, data_dir, "sensor_readings")
     return alerts.rising_alert(r, wait_ms, bounds=_seq_bounds(r))
 

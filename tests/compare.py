@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with DuckDB reference SQL."""
+"""Order-insensitive comparison of a Spark result with the DuckDB SQL stating it."""
 
 from __future__ import annotations
 

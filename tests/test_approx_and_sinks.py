@@ -92,9 +92,9 @@ def test_latest_reading_merge_is_batch_independent(spark, data_root, tmp_path):
     for i, part in enumerate(readings.filter("temperature IS NOT NULL").randomSplit([1.0, 1.0, 1.0], seed=7)):
         write_batch(part.select("id", "seq", "ts_ms", "temperature"), path, i)
     merged = read_latest(spark, path, ["id"], order=["ts_ms", "seq"])
-    from tempora.plans.reference import reference_sql
+    from tempora.plans.expected import expected_sql
 
-    assert_same(merged.select("id", "seq", "ts_ms", "temperature"), reference_sql()["latest_reading_upsert"], data_dir)
+    assert_same(merged.select("id", "seq", "ts_ms", "temperature"), expected_sql()["latest_reading_upsert"], data_dir)
 
 
 def test_ingest_is_idempotent(spark, data_root, tmp_path):

@@ -1,22 +1,22 @@
-"""Every job with reference SQL returns exactly what the SQL states."""
+"""Every job with expected SQL returns exactly what the SQL states."""
 
 import os
 
 import pytest
 
 from tempora.plans import examples, jobs
-from tempora.plans.reference import reference_sql
+from tempora.plans.expected import expected_sql
 from tests.compare import assert_same
 
-CASES = sorted(reference_sql())
+CASES = sorted(expected_sql())
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference(spark, data_root, name, scale):
+def test_job_matches_expected_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} missing")
     job = getattr(jobs, name, None) or getattr(examples, name)
     got = job(spark, data_dir)
-    assert_same(got, reference_sql()[name], data_dir)
+    assert_same(got, expected_sql()[name], data_dir)

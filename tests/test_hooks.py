@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tempora.operators import hooks
 from tempora.plans import examples, jobs
-from tempora.plans.reference import reference_sql
+from tempora.plans.expected import expected_sql
 from tests.compare import assert_same
 
 SQL_BACKED = [
@@ -19,10 +19,10 @@ SQL_BACKED = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", SQL_BACKED)
-def test_example_matches_reference(spark, data_root, name, scale):
+def test_example_matches_expected_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     got = getattr(examples, name)(spark, data_dir)
-    assert_same(got, reference_sql()[name], data_dir, float_rel=1e-9)
+    assert_same(got, expected_sql()[name], data_dir, float_rel=1e-9)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

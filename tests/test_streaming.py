@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tempora.plans.reference import reference_sql
+from tempora.plans.expected import expected_sql
 from tempora.streaming import jobs as streams
 from tests.compare import assert_same
 
@@ -56,7 +56,7 @@ def test_word_count_stream_resumes(spark, data_root, tmp_path):
     add_rest()
     streams.word_totals_stream(spark, live, run, max_files=1)
     got = streams.read_latest(spark, run.table("word_count"), ["word"])
-    assert_same(got, reference_sql()["word_count"], src)
+    assert_same(got, expected_sql()["word_count"], src)
 
 
 def test_running_word_count_stream_resumes(spark, data_root, tmp_path):
@@ -66,7 +66,7 @@ def test_running_word_count_stream_resumes(spark, data_root, tmp_path):
     add_rest()
     streams.running_word_count_stream_run(spark, live, run, max_files=1)
     got = streams.read_table(spark, run.table("running_word_count")).drop("batch_id")
-    assert_same(got, reference_sql()["running_word_count"], src)
+    assert_same(got, expected_sql()["running_word_count"], src)
 
 
 def test_window_high_low_stream_resumes(spark, data_root, tmp_path):
@@ -76,7 +76,7 @@ def test_window_high_low_stream_resumes(spark, data_root, tmp_path):
     add_rest()
     streams.window_high_low_stream_run(spark, live, run, max_files=1)
     got = streams.window_high_low_stream(spark, os.path.dirname(live), run_dir=run.root)
-    assert_same(got, reference_sql()["window_high_low"], src)
+    assert_same(got, expected_sql()["window_high_low"], src)
 
 
 def test_sensor_ingest_stream_resumes_without_repeats(spark, data_root, tmp_path):
@@ -86,7 +86,7 @@ def test_sensor_ingest_stream_resumes_without_repeats(spark, data_root, tmp_path
     add_rest()
     streams.ingest_sensor_readings_stream(spark, live, run, max_files=1)
     got = streams.read_table(spark, run.table("readings")).drop("batch_id")
-    assert_same(got, reference_sql()["sensor_readings_ingest"], src)
+    assert_same(got, expected_sql()["sensor_readings_ingest"], src)
     bad = streams.read_table(spark, run.table("quarantine"))
     total = pq.read_table(os.path.join(src, "sensor_readings.parquet")).num_rows
     assert got.count() + bad.count() == total
@@ -101,7 +101,7 @@ def test_single_batch_stateful_streams_equal_batch_jobs(spark, data_root, stream
 
     data_dir = os.path.join(data_root, "odd")
     got = getattr(stateful, stream)(spark, data_dir, run_dir=str(tmp_path / "run"))
-    assert_same(got, reference_sql()[batch], data_dir)
+    assert_same(got, expected_sql()[batch], data_dir)
 
 
 def test_stream_timers_are_a_subset_of_batch_timers(spark, data_root, tmp_path):
