@@ -34,7 +34,11 @@ def running_word_count(
     lines: DataFrame, line: str = "line", bounds: Bounds | None = None, **bucketing
 ) -> DataFrame:
     """Each token with its word's count so far in ``(seq, pos)`` order."""
-    tokens = tokenize(lines, line)
+    return running_word_count_tokens(tokenize(lines, line), bounds, **bucketing)
+
+
+def running_word_count_tokens(tokens: DataFrame, bounds: Bounds | None = None, **bucketing) -> DataFrame:
+    """The running count over tokens already split (``seq, pos, word``)."""
     counted = ordered_prefix(
         tokens,
         [Prefix("count", "sum", F.lit(1).cast("bigint"))],

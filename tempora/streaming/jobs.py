@@ -22,18 +22,18 @@ Differences from the batch forms, inherent to micro-batches:
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tempora.functions.text import java_split
 from tempora.functions.time import format_ms, tumbling_start
 from tempora.operators import readings as readings_ops
+from tempora.operators import words as words_ops
+from tempora.operators.prefix import bounds_of
 from tempora.session import new_run_dir, use_utc
 from tempora.sinks import read_latest, read_table, table_exists, write_batch
 from tempora.sources.feeds import read_feed_stream
@@ -163,53 +163,60 @@ def word_count_stream(spark: SparkSession, data_dir: str, run_dir: str | None =
     return read_latest(spark, run.table("word_count"), ["word"])
 
 
-RUNNING_COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("count", T.LongType()),
-    ]
+TOTALS_SCHEMA = T.StructType(
+    [T.StructField("word", T.StringType()), T.StructField("total", T.LongType())]
 )
 
 
-def _count_tokens(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Numbers one word's tokens of this micro-batch after its earlier count."""
-    before = state.get[0] if state.exists else 0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-    n = len(rows)
-    state.update((before + n,))
-    yield pd.DataFrame(
-        {
-            "seq": rows["seq"].to_numpy(),
-            "pos": rows["pos"].to_numpy(),
-            "word": key[0],
-            "count": range(before + 1, before + n + 1),
-        }
-    )
-
-
 def running_word_count_stream_run(
     spark: SparkSession, source: str, run: StreamRun, max_files: int | None = None
 ) -> None:
-    """Per token, its word's running count, carried across micro-batches in state.
-
-    Batches follow arrival; within a batch a word's tokens are numbered in
-    ``(seq, pos)`` order.
+    """Per token, its word's running count, carried across micro-batches.
+
+    Each micro-batch numbers its tokens with the batch form of the running
+    count (an ordered prefix per word, spread over buckets so a common word
+    is not one task) and adds the word's total after the previous batch.
+    Totals are kept as one snapshot folder per batch beside the checkpoint:
+    batch ``n`` reads snapshot ``n - 1`` and writes snapshot ``n`` and its
+    output, so replaying a batch rewrites the same folders.  Batches follow
+    arrival.
     """
-    tokens = _tokens(open_stream(spark, source, "word_lines", max_files))
-    counted = tokens.groupBy("word").applyInPandasWithState(
-        _count_tokens,
-        outputStructType=RUNNING_COUNT_SCHEMA,
-        stateStructType="count long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    lines = open_stream(spark, source, "word_lines", max_files)
+    totals_path = run.table("word_totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, run.table("running_word_count"), batch_id)
-
-    run_available(_foreach(run, handle, counted))
+        batch.persist()
+        try:
+            number_tokens(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def number_tokens(batch: DataFrame, batch_id: int) -> None:
+        batch_spark = batch.sparkSession
+        if batch_id > 0:
+            before = (
+                batch_spark.read.parquet(totals_path)
+                .filter(F.col("batch_id") == batch_id - 1)
+                .select("word", "total")
+            )
+        else:
+            before = _empty(batch_spark, TOTALS_SCHEMA)
+        tokens = _tokens(batch)
+        counted = words_ops.running_word_count_tokens(tokens, bounds=bounds_of(batch, "seq"))
+        out = counted.join(before, "word", "left").select(
+            "seq",
+            "pos",
+            "word",
+            (F.col("count") + F.coalesce(F.col("total"), F.lit(0))).cast("bigint").alias("count"),
+        )
+        write_batch(out, run.table("running_word_count"), batch_id)
+        added = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+        after = before.join(added, "word", "full_outer").select(
+            "word", (F.coalesce("total", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("total")
+        )
+        write_batch(after, totals_path, batch_id)
+
+    run_available(_foreach(run, handle, lines))
 
 
 def running_word_count_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
