@@ -235,6 +235,13 @@ def smoke_alert_counts(spark: SparkSession, data_dir: str, size_ms: int = 360000
     )
 
 
+def smoke_level_runs(spark: SparkSession, data_dir: str, threshold: float = 20.0) -> DataFrame:
+    """Runs of one smoke level with their bounds, reports and alerts."""
+    r = _feed(spark, data_dir, "sensor_readings")
+    levels = _feed(spark, data_dir, "smoke_levels")
+    return alerts.smoke_level_runs(r, levels, threshold)
+
+
 # --- gates ------------------------------------------------------------------
 
 
@@ -283,6 +290,26 @@ def gated_window_avg(spark: SparkSession, data_dir: str, size_ms: int = 60000) -
     )
 
 
+def gate_coverage_report(spark: SparkSession, data_dir: str, size_ms: int = 3600000) -> DataFrame:
+    """Per sensor and hour: readings passed by the legacy gate and by the
+    extending form, showing where an expiry cut a later command short."""
+    def per_hour(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("id", tumbling_start("ts_ms", size_ms).alias("window_start")).agg(
+            F.count(F.lit(1)).alias(name)
+        )
+
+    legacy = per_hour(switch_gate(spark, data_dir), "passed")
+    extended = per_hour(switch_gate_extend(spark, data_dir), "passed_extended")
+    return extended.join(legacy, ["id", "window_start"], "left").select(
+        "id",
+        "window_start",
+        (F.col("window_start") + F.lit(size_ms).cast("bigint")).alias("window_end"),
+        F.coalesce("passed", F.lit(0)).cast("bigint").alias("passed"),
+        "passed_extended",
+        (F.col("passed_extended") - F.coalesce("passed", F.lit(0))).cast("bigint").alias("cut_short"),
+    )
+
+
 # --- rising temperature -----------------------------------------------------
 
 
