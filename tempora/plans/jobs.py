@@ -523,3 +523,13 @@ def late_data_audit(
     """Per delay and key, how many events would arrive behind the watermark."""
     parsed, opts = _watermarked_events(spark, data_dir)
     return watermarks.late_audit(parsed, delays_ms, **opts)
+
+
+def late_data_audit_per_source(
+    spark: SparkSession, data_dir: str, delays_ms: Sequence[int] = (0, 5000, 60000, 300000)
+) -> DataFrame:
+    """The lateness audit per feed: how many of each feed's events would
+    arrive behind the shared watermark, to size a delay per feed."""
+    parsed, opts = _watermarked_events(spark, data_dir)
+    audit = watermarks.late_audit(parsed, delays_ms, key="source", **opts)
+    return audit.select("delay_ms", "source", "rows", "late_rows")

@@ -115,3 +115,43 @@ def test_stream_timers_are_a_subset_of_batch_timers(spark, data_root, tmp_path):
     got = {tuple(r) for r in stateful.timer_event_time_stream(spark, data_dir, run_dir=str(tmp_path / "b")).collect()}
     want = {(r["key"], r["fire_ms"]) for r in jobs.timer_event_time(spark, data_dir).collect()}
     assert got <= want
+
+
+def _write_part(spark, rows, schema, folder, name, stamp):
+    path = os.path.join(folder, name)
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+    for f in os.listdir(path):
+        os.utime(os.path.join(path, f), (stamp, stamp))
+
+
+def test_smoke_level_survives_a_restart(spark, tmp_path):
+    from tempora.schemas import SENSOR_READINGS, SMOKE_LEVELS
+    from tempora.streaming import stateful
+
+    # Made-up readings and levels for the test.
+    data = str(tmp_path / "feeds")
+    _write_part(spark, [(1, 0, "high")], SMOKE_LEVELS, data, "smoke_levels", 1_700_000_000)
+    _write_part(spark, [(1, "s", 1000, 25.0)], SENSOR_READINGS, data, "sensor_readings", 1_700_000_000)
+    run = str(tmp_path / "run")
+    first = stateful.smoke_alert_stream(spark, data, run_dir=run)
+    assert [r["seq"] for r in first.collect()] == [1]
+    # After the restart no new level arrives; the level kept in state still alerts.
+    _write_part(spark, [(2, "s", 5000, 30.0), (3, "s", 6000, 10.0)], SENSOR_READINGS, data, "sensor_readings", 1_700_000_100)
+    second = stateful.smoke_alert_stream(spark, data, run_dir=run)
+    assert sorted(r["seq"] for r in second.collect()) == [1, 2]
+
+
+def test_gate_survives_a_restart(spark, tmp_path):
+    from tempora.schemas import SENSOR_READINGS, SWITCH_COMMANDS
+    from tempora.streaming import stateful
+
+    # Made-up commands and readings for the test.
+    data = str(tmp_path / "feeds")
+    _write_part(spark, [(1, "s", 0, 10000)], SWITCH_COMMANDS, data, "switch_commands", 1_700_000_000)
+    _write_part(spark, [(1, "s", 1000, 1.0)], SENSOR_READINGS, data, "sensor_readings", 1_700_000_000)
+    run = str(tmp_path / "run")
+    assert [r["seq"] for r in stateful.switch_gate_stream(spark, data, run_dir=run).collect()] == [1]
+    # The open gate and its closing time come back from the checkpoint.
+    _write_part(spark, [(2, "s", 9999, 2.0), (3, "s", 10000, 3.0)], SENSOR_READINGS, data, "sensor_readings", 1_700_000_100)
+    got = sorted(r["seq"] for r in stateful.switch_gate_stream(spark, data, run_dir=run).collect())
+    assert got == [1, 2]
