@@ -8,6 +8,7 @@ from tempora.functions.text import (
 )
 from tempora.functions.time import (
     format_ms,
+    now_ms,
     tumbling_end,
     tumbling_start,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "field",
     "format_ms",
     "java_split",
+    "now_ms",
     "parse_key_seconds",
     "strict_seconds_to_ms",
     "tumbling_end",

@@ -34,3 +34,8 @@ def tumbling_end(ts_ms: Column | str, size_ms: int) -> Column:
 def format_ms(ts_ms: Column | str, pattern: str = TEXT_PATTERN) -> Column:
     """Epoch milliseconds as text in the session time zone (UTC in jobs)."""
     return F.date_format(F.timestamp_millis(_col(ts_ms)), pattern)
+
+
+def now_ms() -> Column:
+    """Wall-clock epoch milliseconds; fixed for a query (or a micro-batch)."""
+    return F.unix_millis(F.current_timestamp())

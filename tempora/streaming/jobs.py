@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempora.functions.text import java_split
-from tempora.functions.time import format_ms, tumbling_start
+from tempora.functions.time import format_ms, now_ms, tumbling_start
 from tempora.operators import readings as readings_ops
 from tempora.operators import words as words_ops
 from tempora.operators.prefix import bounds_of
@@ -235,13 +235,21 @@ def window_high_low_stream_run(
     run: StreamRun,
     size_ms: int = 5000,
     max_files: int | None = None,
+    clock: str = "event",
 ) -> None:
-    """High, low and a NaN flag per sensor and window, upserted as windows change."""
+    """High, low and a NaN flag per sensor and window, upserted as windows change.
+
+    ``clock="event"`` windows the readings' own time; ``clock="processing"``
+    windows the wall-clock time at which each micro-batch processes them.
+    """
     t = F.col("temperature")
+    if clock not in ("event", "processing"):
+        raise ValueError("clock is 'event' or 'processing'")
+    stamp = F.col("ts_ms") if clock == "event" else now_ms()
     stats = (
         open_stream(spark, source, "sensor_readings", max_files)
         .filter(t.isNotNull())
-        .groupBy("id", tumbling_start("ts_ms", size_ms).alias("window_start"))
+        .groupBy("id", tumbling_start(stamp, size_ms).alias("window_start"))
         .agg(F.max(t).alias("high"), F.min(t).alias("low"), F.bool_or(F.isnan(t)).alias("has_nan"))
     )
 

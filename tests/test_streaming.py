@@ -155,3 +155,15 @@ def test_gate_survives_a_restart(spark, tmp_path):
     _write_part(spark, [(2, "s", 9999, 2.0), (3, "s", 10000, 3.0)], SENSOR_READINGS, data, "sensor_readings", 1_700_000_100)
     got = sorted(r["seq"] for r in stateful.switch_gate_stream(spark, data, run_dir=run).collect())
     assert got == [1, 2]
+
+
+def test_processing_time_windows_cover_every_reading(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    run = run_dir(tmp_path)
+    streams.window_high_low_stream_run(
+        spark, os.path.join(src, "sensor_readings.parquet"), run, clock="processing"
+    )
+    stats = streams.read_table(spark, run.table("window_stats"))
+    valid = pq.read_table(os.path.join(src, "sensor_readings.parquet")).to_pandas()
+    ids = set(valid[valid["temperature"].notna()]["id"])
+    assert {r["id"] for r in stats.select("id").distinct().collect()} == ids
