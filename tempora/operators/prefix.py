@@ -36,8 +36,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# About a million rows per bucket; at most 2**18 buckets, so the unkeyed
+# summary that is broadcast stays under about 262k small rows (a few MB).
 ROWS_PER_BUCKET = 1 << 20
-MAX_BUCKETS = 1 << 16
+MAX_BUCKETS = 1 << 18
 _BUCKET = "_pfx_bucket"
 
 
