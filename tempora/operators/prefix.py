@@ -161,12 +161,15 @@ def ordered_prefix(
     if min_buckets is None:
         min_buckets = max(1, df.sparkSession.sparkContext.defaultParallelism)
     width = bucket_width(bounds, min_buckets, rows_per_bucket, max_buckets)
+    last_bucket = max(0, (bounds.hi - bounds.lo) // width)
     keys = list(partition_by)
 
     def bucketed(frame: DataFrame) -> DataFrame:
-        return frame.withColumn(
-            _BUCKET, F.floor((F.col(first) - F.lit(bounds.lo)) / F.lit(width)).cast("bigint")
-        )
+        # Values outside the bounds fall into the first or last bucket, which
+        # keeps buckets in order and their number within max_buckets.
+        raw = F.floor((F.col(first) - F.lit(bounds.lo)) / F.lit(width)).cast("bigint")
+        clamped = F.least(F.greatest(raw, F.lit(0).cast("bigint")), F.lit(last_bucket).cast("bigint"))
+        return frame.withColumn(_BUCKET, clamped)
 
     tagged = bucketed(df)
     if summary_from is not None and any(s.kind == "sum" for s in specs):

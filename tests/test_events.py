@@ -131,3 +131,18 @@ def test_prefix_does_not_depend_on_bucketing(spark, pairs, per_bucket):
         before = [r[2] for r in rows[:i] if r[1] == k]
         pos = [x for x in before if x > 0]
         assert got[seq] == (max(before) if before else None, sum(before), pos[-1] if pos else None)
+
+
+def test_prefix_with_bounds_narrower_than_the_data(spark):
+    # Bounds from another frame: rows outside them land in the edge buckets.
+    from tempora.operators.prefix import Bounds
+
+    rows = [(i, v) for i, v in enumerate([5, -3, 9, 2, 40, 1, 7, 100, 0, 6], start=-20)]
+    df = spark.createDataFrame([(s * 10, v) for s, v in rows], "seq long, v long")
+    out = ordered_prefix(
+        df, [Prefix("mx", "max", F.col("v"))], ["seq"], inclusive=True,
+        bounds=Bounds(-50, 0, 10), rows_per_bucket=2, min_buckets=1,
+    )
+    got = [r["mx"] for r in out.orderBy("seq").collect()]
+    vals = [v for _, v in rows]
+    assert got == [max(vals[: i + 1]) for i in range(len(vals))]
