@@ -167,3 +167,19 @@ def test_processing_time_windows_cover_every_reading(spark, data_root, tmp_path)
     valid = pq.read_table(os.path.join(src, "sensor_readings.parquet")).to_pandas()
     ids = set(valid[valid["temperature"].notna()]["id"])
     assert {r["id"] for r in stats.select("id").distinct().collect()} == ids
+
+
+def test_late_diversion_keeps_every_event_once(spark, data_root, tmp_path):
+    from tempora.plans import jobs
+    from tempora.streaming import stateful
+
+    src, live, add_rest = staged(data_root, "event_lines", tmp_path)
+    add_rest()
+    run = run_dir(tmp_path)
+    stateful.late_side_output_stream_run(spark, live, run, max_files=1)
+    late = streams.read_table(spark, run.table("late_events"))
+    on_time = streams.read_table(spark, run.table("on_time"))
+    seqs = [r["seq"] for r in late.select("seq").union(on_time.select("seq")).collect()]
+    want = [r["seq"] for r in jobs.parse_keyed_events(spark, src).select("seq").collect()]
+    assert sorted(seqs) == sorted(want)
+    assert late.count() > 0
