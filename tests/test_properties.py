@@ -72,3 +72,19 @@ def test_smoke_alert_matches_simulation(spark, raw_readings, raw_levels):
     lv = spark.createDataFrame(levels, SMOKE_LEVELS)
     got = sorted(x["seq"] for x in alerts.smoke_alerts(r, lv, **SMALL).collect())
     assert got == smoke(readings, levels)
+
+
+temps_st = st.one_of(st.sampled_from([0.0, 1.0, 2.0, float("nan")]), st.floats(-3, 3, allow_nan=False))
+rising_st = st.lists(st.tuples(ids, st.integers(0, 6000), temps_st), min_size=1, max_size=30)
+
+
+@settings(max_examples=25, deadline=None)
+@given(rising_st)
+def test_rising_alerts_match_simulation(spark, raw):
+    from tests import brute
+
+    readings = [(i + 1, rid, t, v) for i, (rid, t, v) in enumerate(raw)]
+    r = spark.createDataFrame(readings, SENSOR_READINGS)
+    for sustained, fn in ((False, alerts.rising_alert), (True, alerts.rising_alert_sustained)):
+        got = sorted(tuple(x) for x in fn(r, **SMALL).collect())
+        assert got == brute.rising_alerts(readings, sustained=sustained), sustained
