@@ -173,14 +173,17 @@ def event_time_timers(
     delay_ms: int = 5000,
     key: str = "key",
     ts: str = "ts_ms",
+    watermark_from: DataFrame | None = None,
 ) -> DataFrame:
     """One timer per distinct ``(key, ts + offset)``.
 
     ``on_time`` tells whether the final watermark (largest time minus the
     delay minus 1 ms) reached the timer, or only the end-of-input flush
-    fires it.  The final watermark is a scalar subquery, evaluated once.
+    fires it.  The final watermark is a scalar subquery, evaluated once; a
+    cheaper ``watermark_from`` frame with the same largest time (the rows
+    before de-duplication, say) may stand in for ``events`` there.
     """
-    final_wm = events.select(
+    final_wm = (events if watermark_from is None else watermark_from).select(
         (F.max(ts) - F.lit(delay_ms + 1).cast("bigint")).alias("wm")
     ).scalar()
     timers = events.select(

@@ -466,14 +466,18 @@ def timer_event_time(
     spark: SparkSession, data_dir: str, offset_ms: int = 10000, delay_ms: int = 5000
 ) -> DataFrame:
     """Per key, event-time timers ``offset_ms`` after each event."""
-    parsed, _ = _keyed_events(spark, data_dir)
-    return watermarks.event_time_timers(parsed, offset_ms, delay_ms)
+    # Timers are a distinct set and the final watermark a maximum, so replayed
+    # copies change neither: the lines are parsed without a de-duplication.
+    raw = _feed(spark, data_dir, "event_lines")
+    with_copies, _ = events.parse_keyed_events(raw, dedup=False)
+    return watermarks.event_time_timers(with_copies, offset_ms, delay_ms)
 
 
 def timer_processing_time(spark: SparkSession, data_dir: str, offset_ms: int = 10000) -> DataFrame:
     """Per key, an alarm ``offset_ms`` after each arrival."""
-    lines = events.distinct_deliveries(_feed(spark, data_dir, "event_lines"))
-    parsed, _ = events.split_key_value(lines)
+    # Alarms are a distinct set and a replayed copy repeats its arrival time,
+    # so the lines need no de-duplication first.
+    parsed, _ = events.split_key_value(_feed(spark, data_dir, "event_lines"))
     return watermarks.processing_time_timers(parsed, offset_ms)
 
 
