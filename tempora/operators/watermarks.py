@@ -215,8 +215,12 @@ def watermark_timer_trace(
         F.col("wm_before").cast("bigint").alias("wm_before"),
         F.lit(None).cast("bigint").alias("fire_ms"),
     )
+    # The timer set is distinct, so a duplicate-carrying summary frame serves.
+    timer_source = bucketing.get("summary_from")
+    if timer_source is None:
+        timer_source = events
     timers = (
-        events.select(
+        timer_source.select(
             F.col(key).alias("key"),
             (F.col(ts) + F.lit(offset_ms).cast("bigint")).alias("fire_ms"),
         )
