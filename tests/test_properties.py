@@ -88,3 +88,37 @@ def test_rising_alerts_match_simulation(spark, raw):
     for sustained, fn in ((False, alerts.rising_alert), (True, alerts.rising_alert_sustained)):
         got = sorted(tuple(x) for x in fn(r, **SMALL).collect())
         assert got == brute.rising_alerts(readings, sustained=sustained), sustained
+
+
+def _running_max(values):
+    out, best = [], None
+    for v in values:
+        if best is None or v != v or (best == best and v > best):
+            best = v if (best is None or best == best) else best
+        out.append(best)
+    return out
+
+
+@settings(max_examples=20, deadline=None)
+@given(rising_st)
+def test_running_max_and_resets_match_simulation(spark, raw):
+    import math
+
+    from tempora.operators import readings as readings_ops
+
+    rows = [(i + 1, rid, t, v) for i, (rid, t, v) in enumerate(raw)]
+    df = spark.createDataFrame(rows, SENSOR_READINGS)
+    got = {r["seq"]: r["max_temperature"] for r in readings_ops.running_max(df, None, **SMALL).collect()}
+    prev_of, resets = {}, []
+    for sid in {r[1] for r in rows}:
+        mine = [r for r in rows if r[1] == sid]
+        for (seq, _, _, _), want in zip(mine, _running_max([r[3] for r in mine])):
+            g = got[seq]
+            assert (math.isnan(g) and math.isnan(want)) or g == want
+    for seq, sid, _, t in rows:
+        prev = prev_of.get(sid, 0.0)
+        if prev == 0.0 or (t < prev):
+            resets.append(seq)
+        prev_of[sid] = t
+    got_resets = sorted(r["seq"] for r in alerts.temperature_resets(df, **SMALL).collect())
+    assert got_resets == sorted(resets)
