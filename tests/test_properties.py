@@ -122,3 +122,29 @@ def test_running_max_and_resets_match_simulation(spark, raw):
         prev_of[sid] = t
     got_resets = sorted(r["seq"] for r in alerts.temperature_resets(df, **SMALL).collect())
     assert got_resets == sorted(resets)
+
+
+def _merged(commands):
+    out = []
+    for sid in sorted({c[1] for c in commands}):
+        covers = sorted((t, t + d) for _, cid, t, d in commands if cid == sid and d is not None and d > 0)
+        cur = None
+        for s, e in covers:
+            if cur and s <= cur[1]:
+                cur = [cur[0], max(cur[1], e), cur[2] + 1]
+            else:
+                if cur:
+                    out.append((sid, *cur))
+                cur = [s, e, 1]
+        if cur:
+            out.append((sid, *cur))
+    return sorted(out)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(ids, st.integers(0, 30), st.one_of(st.none(), st.integers(-2, 12))), min_size=1, max_size=12))
+def test_open_intervals_match_sweep(spark, raw):
+    commands = [(i + 1, cid, t, d) for i, (cid, t, d) in enumerate(raw)]
+    c = spark.createDataFrame(commands, SWITCH_COMMANDS)
+    got = sorted(tuple(r) for r in gates.open_intervals(c, **SMALL).collect())
+    assert got == _merged(commands)
