@@ -148,3 +148,20 @@ def test_open_intervals_match_sweep(spark, raw):
     c = spark.createDataFrame(commands, SWITCH_COMMANDS)
     got = sorted(tuple(r) for r in gates.open_intervals(c, **SMALL).collect())
     assert got == _merged(commands)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(-5, 40)), min_size=1, max_size=25))
+def test_union_watermark_matches_loop(spark, raw):
+    from pyspark.sql import functions as F
+
+    from tempora.operators import watermarks
+
+    rows = [(i * 2 + 1, src, "k", t * 1000) for i, (src, t) in enumerate(raw)]
+    df = spark.createDataFrame(rows, "seq long, source string, key string, ts_ms long")
+    got = {r["seq"]: r["wm_before"] for r in watermarks.with_union_watermark(df, **SMALL).select("seq", F.col("wm_before")).collect()}
+    marks = {}
+    for seq, src, _, t in rows:
+        want = min(marks.values()) - 1 if len(marks) == 2 else None
+        assert got[seq] == want
+        marks[src] = max(marks.get(src, t), t)
