@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import class_lm, decontaminate, language, near_duplicates, packing, quality_model, quality_rules, url_rules
+from tempora.llm import (
+    class_lm,
+    decontaminate,
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    url_rules,
+)
 from tempora.llm.text import fold
 from tempora.llm.url_rules import ALLOW, BLOCK, UrlRule
 
@@ -100,3 +110,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
