@@ -1,24 +1,28 @@
 """Removing lines that repeat an earlier line, small changes included.
 
 A line goes if an earlier line (smaller document id, then smaller line
-number) has nearly the same set of words: a Jaccard similarity of at least
-``percent``.  The similarity join is exact and uses DataFrame functions only:
-
-* Lines with equal word sets form a class, represented by its first line.
-* The words of a line are ordered from rare to frequent.  Two similar lines
-  must share a word among the first few, so only these are matched; sizes
-  and positions rule out most pairs that share one.
-* Each line is first compared with the earliest line sharing a rare word.
+number) has nearly the same shingles of five words: a Jaccard similarity of
+at least ``percent``.  The similarity join is exact and uses DataFrame
+functions only:
+
+* Lines with equal sets form a class, represented by its first line.
+* The shingles of a line are its tokens, ordered from rare to frequent.  Two
+  similar lines must share a token among the first few, so only these are
+  matched; sizes and positions rule out most pairs that share one.
+* Each line is first compared with the earliest line sharing a rare token.
   Only lines this doesn't settle are compared with the others, so a large
   group of near copies costs one comparison each instead of all pairs.
 
-Words are compared by 31-bit codes, whose upper part ranks them by how
-often words of their hash bucket occur in the whole corpus.
+Single words would not do as tokens: however rare, each is shared by ever
+more lines as a corpus grows, and with it the pairs to compare.  A shingle
+counts as at most as frequent as its first word, whose hash bucket is
+counted over the whole corpus.
 
-Odd input: NULL texts stay NULL; lines with fewer than ``min_words``
-different words stay; rows that share an id are told apart by their text,
-and fully repeated rows are treated alike, as one document.  Ids must be
-whole numbers; a NULL id sorts first.  Extra columns pass through.
+Odd input: NULL texts stay NULL; a line shorter than a shingle has one
+token; lines with fewer than ``min_words`` words stay; rows that share an id
+are told apart by their text, and fully repeated rows are treated alike, as
+one document.  Ids must be whole numbers; a NULL id sorts first.  Extra
+columns pass through.
 """
 
 from __future__ import annotations
@@ -29,8 +33,9 @@ from pyspark.sql import functions as F
 from tempora.llm.text import let, words
 from tempora.session import cut_lineage
 
+WIDTH = 5
 RANK_BITS = 14
-CODE_BITS = 17
+CODE_BITS = 49
 LINE_BITS = 40
 
 
@@ -39,8 +44,9 @@ def _bucket(word: Column) -> Column:
 
 
 def rarity_ranks(docs: DataFrame, text_col: str) -> list[int]:
-    """Rank of each hash bucket of words, rarest first, over the whole corpus."""
-    counts = docs.select(F.explode(words(F.col(text_col))).alias("word")).groupBy(_bucket(F.col("word")).alias("b")).count()
+    """Rank of each hash bucket of words by the documents that hold them, rarest first."""
+    found = F.explode(F.array_distinct(words(F.col(text_col)))).alias("word")
+    counts = docs.select(found).groupBy(_bucket(F.col("word")).alias("b")).count()
     found = dict(counts.collect())
     order = sorted(range(1 << RANK_BITS), key=lambda b: (found.get(b, 0), b))
     ranks = [0] * len(order)
@@ -49,13 +55,20 @@ def rarity_ranks(docs: DataFrame, text_col: str) -> list[int]:
     return ranks
 
 
-def _word_set(line: Column, ranks: list[int]) -> Column:
-    """Distinct word codes of a line, rare words first."""
+def _tokens(found: Column, ranks: list[int]) -> Column:
+    """Distinct shingle codes of a line given by its words, rare ones first."""
     table = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<int>")
-    code = lambda h: F.get(table, F.shiftrightunsigned(h, 64 - RANK_BITS).cast("int")) * (1 << CODE_BITS) + h.bitwiseAND(
-        F.lit((1 << CODE_BITS) - 1)
-    ).cast("int")
-    return F.sort_array(F.array_distinct(F.transform(words(line), lambda w: let(F.xxhash64(w), code))))
+
+    def code(hashes: Column, i: Column) -> Column:
+        rank = F.get(table, F.shiftrightunsigned(F.get(hashes, i), 64 - RANK_BITS).cast("int")).cast("long")
+        shingle = F.xxhash64(*[F.get(hashes, i + k) for k in range(WIDTH)])
+        return F.shiftleft(rank, CODE_BITS).bitwiseOR(F.shiftrightunsigned(shingle, 64 - CODE_BITS))
+
+    starts = lambda h: F.sequence(F.lit(0), F.greatest(F.size(h) - WIDTH, F.lit(0)))
+    return let(
+        F.transform(found, lambda w: F.xxhash64(w)),
+        lambda h: F.sort_array(F.array_distinct(F.transform(starts(h), lambda i: code(h, i)))),
+    )
 
 
 def _doc_key(doc_id: Column) -> Column:
@@ -78,12 +91,12 @@ def _numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _shared_least(a: Column, b: Column, percent: int) -> Column:
-    """Fewest common words with which sets of these sizes are similar enough."""
+    """Fewest common tokens with which sets of these sizes are similar enough."""
     return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The later lines of those pairs whose whole word sets are similar."""
+    """The later lines of those pairs whose whole token sets are similar."""
     a = sets.select(F.col("at").alias("late"), F.col("codes").alias("late_codes"))
     b = sets.select(F.col("at").alias("early"), F.col("codes").alias("early_codes"))
     common = F.size(F.array_intersect("late_codes", "early_codes"))
@@ -101,8 +114,9 @@ def repeated_lines(
     codes, size = F.col("codes"), F.size("codes")
     prefix = F.slice(codes, F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + 1)
     classes = cut_lineage(
-        lines.select(F.struct("doc", "line").alias("at"), _word_set(F.col("content"), ranks).alias("codes"))
-        .filter(size >= min_words)
+        lines.select(F.struct("doc", "line").alias("at"), words(F.col("content")).alias("words"))
+        .filter(F.size("words") >= min_words)
+        .select("at", _tokens(F.col("words"), ranks).alias("codes"))
         .select("at", F.xxhash64("codes").alias("k1"), F.hash("codes").alias("k2"), size.alias("size"), prefix.alias("prefix"))
         .groupBy("k1", "k2", "size")
         .agg(F.min("at").alias("at"), F.first("prefix").alias("prefix"))
@@ -111,11 +125,11 @@ def repeated_lines(
 
     # A small set is similar to none but its equals if one more word is already too many.
     matched = classes.filter(100 * F.col("size") >= percent * (F.col("size") + 1)).select(
-        "at", "size", F.posexplode("prefix").alias("place", "word")
+        "at", "size", F.posexplode("prefix").alias("place", "token")
     )
     first = F.min(F.struct("at", "size", "place")).alias("first")
-    hubs = cut_lineage(matched.groupBy("word").agg(first, F.count("*").alias("n")).filter("n > 1").select("word", "first"))
-    shared = cut_lineage(matched.join(hubs, "word"))
+    hubs = cut_lineage(matched.groupBy("token").agg(first, F.count("*").alias("n")).filter("n > 1").select("token", "first"))
+    shared = cut_lineage(matched.join(hubs, "token"))
 
     def fits(early_size: Column, early_place: Column, late_size: Column, late_place: Column) -> Column:
         smaller, larger = F.least(early_size, late_size), F.greatest(early_size, late_size)
@@ -131,16 +145,16 @@ def repeated_lines(
     fetched = _numbered(docs.join(holders, _doc_key(docs[id_col]) == F.col("doc_"), "left_semi"), id_col, text_col)
     sets = cut_lineage(
         fetched.join(wanted, ["doc", "line"], "left_semi")
-        .select(F.struct("doc", "line").alias("at"), _word_set(F.col("content"), ranks).alias("codes"))
+        .select(F.struct("doc", "line").alias("at"), _tokens(words(F.col("content")), ranks).alias("codes"))
         .dropDuplicates(["at"])
     )
     settled = _similar(to_first, sets, percent)
 
     late = shared.join(settled, F.col("at") == F.col("late"), "left_anti").select(
-        "word", F.col("at").alias("late"), F.col("size").alias("late_size"), F.col("place").alias("late_place")
+        "token", F.col("at").alias("late"), F.col("size").alias("late_size"), F.col("place").alias("late_place")
     )
-    early = shared.filter(F.col("at") != F.col("first.at")).select("word", F.col("at").alias("early"), "size", "place")
-    others = late.join(early, "word").filter(
+    early = shared.filter(F.col("at") != F.col("first.at")).select("token", F.col("at").alias("early"), "size", "place")
+    others = late.join(early, "token").filter(
         (F.col("early") < F.col("late")) & fits(F.col("size"), F.col("place"), F.col("late_size"), F.col("late_place"))
     )
     settled = settled.union(_similar(others.select("late", "early"), sets, percent))
@@ -156,12 +170,14 @@ def remove_repeated_lines(
     number = F.col("line").bitwiseAND(F.lit((1 << LINE_BITS) - 1)).cast("int")
     per_doc = kept.groupBy(F.col("doc").alias("doc_"), mark.alias("mark_")).agg(F.collect_set(number).alias("kept_"))
     same = (_doc_key(docs[id_col]) == F.col("doc_")) & (_text_mark(docs[text_col]) == F.col("mark_"))
-    few = lambda line: F.size(F.array_distinct(words(line))) < min_words
     lines = F.split(F.col(text_col), "\n")
-    stay = let(
-        F.coalesce("kept_", F.array().cast("array<int>")),
-        lambda k: F.filter(lines, lambda line, i: F.array_contains(k, i) | few(line)),
-    )
+
+    def left(found: Column) -> Column:
+        short = F.array_compact(F.transform(found, lambda line, i: F.when(F.size(words(line)) < min_words, i)))
+        numbers = F.sort_array(F.array_union(F.coalesce("kept_", F.array().cast("array<int>")), short))
+        return F.transform(numbers, lambda i: F.get(found, i))
+
+    stay = let(lines, left)
     return (
         docs.join(per_doc, same, "left")
         .withColumn("stay_", stay)

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempora.llm.text import let, words
+from tempora.llm.text import free_name, let, words
 
 WINDOW = 5
 
@@ -148,34 +148,36 @@ def apply_rules(
     ``max_repeat_percent`` lie in repeated five-word windows; ``thresholds``
     bound the ratios.  ``failed_rules`` names the ratios out of bounds.
     """
-    m = F.col("measures_")
-    ratios = _ratios(m)
-    broken = []
-    for t in thresholds:
-        value = ratios[t.ratio]
-        outside = F.lit(False)
-        if t.least is not None:
-            outside = outside | (value < t.least)
-        if t.most is not None:
-            outside = outside | (value > t.most)
-        broken.append(F.when(outside, F.lit(t.ratio)))
-    base_failed = (m["w"]["n_words"] < min_words) | (
-        100 * m["w"]["n_repeat_words"] > max_repeat_percent * m["w"]["n_words"]
-    )
-    failed = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
-    return (
-        docs.withColumn("measures_", measure_text(F.col(text_col), stop_words))
-        .withColumns(
-            {
-                "n_words": m["w"]["n_words"],
-                "word_chars": m["w"]["word_chars"],
-                "n_symbols": m["n_symbols"],
-                "n_dup_lines": m["l"]["n_dup_lines"],
-                "n_repeat_words": m["w"]["n_repeat_words"],
-                "base_failed": base_failed,
-                "failed_rules": failed,
-            }
+
+    def verdict(m: Column) -> Column:
+        ratios = _ratios(m)
+        broken = []
+        for t in thresholds:
+            outside = F.lit(False)
+            if t.least is not None:
+                outside = outside | (ratios[t.ratio] < t.least)
+            if t.most is not None:
+                outside = outside | (ratios[t.ratio] > t.most)
+            broken.append(F.when(outside, F.lit(t.ratio)))
+        n_words, repeated = m["w"]["n_words"], m["w"]["n_repeat_words"]
+        base_failed = (n_words < min_words) | (100 * repeated > max_repeat_percent * n_words)
+        failed = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
+        return F.struct(
+            n_words.alias("n_words"),
+            m["w"]["word_chars"].alias("word_chars"),
+            m["n_symbols"].alias("n_symbols"),
+            m["l"]["n_dup_lines"].alias("n_dup_lines"),
+            repeated.alias("n_repeat_words"),
+            base_failed.alias("base_failed"),
+            failed.alias("failed_rules"),
+            (~base_failed & (F.size(failed) == 0)).alias("kept"),
         )
-        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-        .drop("measures_")
+
+    # One expression gives all results, so a filter on any of them measures once.
+    judged = free_name(docs.columns, "judged")
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "failed_rules", "kept")
+    return (
+        docs.withColumn(judged, let(measure_text(F.col(text_col), stop_words), verdict))
+        .withColumns({name: F.col(judged)[name] for name in names})
+        .drop(judged)
     )
