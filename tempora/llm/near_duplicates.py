@@ -9,8 +9,9 @@
    posterior chance that the pair is similar enough is known; below
    ``miss`` the pair is dropped.  Survivors are checked on their full sets.
 4. Links form components.  Where a bucket still holds several components,
-   members of different ones are compared with each other, in blocks, so no
-   link that only a hub lacks is lost.
+   members of different ones are compared on their full sets, in blocks of
+   bounded size that report one link for any two components.  So no link is
+   lost for want of a hub, and no group is written out pair by pair.
 
 With 20 bands of 6 values a pair at the 0.85 threshold shares a bucket with
 probability above 0.9999.
@@ -42,6 +43,7 @@ BAND_VALUES = 6
 HASHES = BANDS * BAND_VALUES
 BATCH = 20
 BLOCK_ROWS = 1000
+SLICE = 2048
 CACHED_WORDS = 500_000
 
 _seeds = np.random.default_rng(20240501)
@@ -149,21 +151,32 @@ def _full_sets(width: int) -> Callable:
     return compute
 
 
-def _close_pairs(percent: int, miss: float) -> Callable:
-    """Pairs of one bucket block that lie in different components and may be similar."""
+def _bridges(percent: int) -> Callable:
+    """Links between different components of one bucket block, one for each two.
 
-    def compare(group: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        sig, component, key = _matrix(group["signature"]), group["component"].to_numpy(), group["key"].to_numpy()
-        block, i, j = group["block"].to_numpy(), group["i"].iloc[0], group["j"].iloc[0]
-        for row in range(len(group) - 1):
-            rest = np.arange(row + 1, len(group))
-            rest = rest[component[rest] != component[row]]
-            if i != j:
-                rest = rest[block[rest] != block[row]]
-            if len(rest):
-                rest = rest[may_be_similar(np.broadcast_to(sig[row], (len(rest), HASHES)), sig[rest], percent, miss)]
-            if len(rest):
-                yield pd.DataFrame({"x": np.minimum(key[row], key[rest]), "y": np.maximum(key[row], key[rest])})
+    The common shingles of all pairs at once are a product of the block's
+    set-by-shingle matrix with itself, built a slice of shingles at a time.
+    """
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        component = group["component"].to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in group["found"]]
+        size = np.array([len(x) for x in sets])
+        row = np.repeat(np.arange(len(sets)), size)
+        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = times > 1
+        row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for low in range(0, int(shared.sum()), SLICE):
+            part = slice(*np.searchsorted(column, [low, low + SLICE]))
+            held = np.zeros((len(sets), SLICE), np.float32)
+            held[row[part], column[part] - low] = 1
+            common += held @ held.T
+        similar = 100 * common >= percent * (size[:, None] + size - common)
+        x, y = np.nonzero(similar & (component[:, None] < component))
+        return pd.DataFrame({"a": component[x], "b": component[y]}).drop_duplicates()
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Batches are sorted by group; the last group of a batch may go on in the next.
@@ -173,10 +186,10 @@ def _close_pairs(percent: int, miss: float) -> Callable:
             marks = batch[["bucket", "i", "j"]].to_numpy()
             cuts = [0, *(np.flatnonzero((marks[1:] != marks[:-1]).any(axis=1)) + 1)]
             for a, b in zip(cuts, cuts[1:]):
-                yield from compare(batch.iloc[a:b])
+                yield compare(batch.iloc[a:b])
             rest = batch.iloc[cuts[-1] :]
         if rest is not None and len(rest):
-            yield from compare(rest)
+            yield compare(rest)
 
     return compute
 
@@ -257,18 +270,15 @@ def group_near_duplicates(
         .dropDuplicates(["key"])
     )
 
-    def components(links: DataFrame) -> DataFrame:
-        ids = nodes.select("key", "id")
-        edges = links.join(ids.toDF("x", "a"), "x").join(ids.toDF("y", "b"), "y")
-        return connected_components(edges)
-
     links = _links(pairs, nodes, sets, percent, miss)
-    found = components(links)
+    ids = nodes.select("key", "id")
+    edges = links.join(ids.toDF("x", "a"), "x").join(ids.toDF("y", "b"), "y").select("a", "b")
+    found = connected_components(edges)
 
     named = (
         members.join(nodes, "key")
         .join(found, F.col("id") == F.col("node"), "left")
-        .select("bucket", "size", "key", "signature", F.coalesce("component", "id").alias("component"))
+        .select("bucket", "size", "key", F.coalesce("component", "id").alias("component"))
     )
     mixed = cut_lineage(
         named.groupBy("bucket")
@@ -282,15 +292,14 @@ def group_near_duplicates(
         .withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("*", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .drop("other", "size")
+        .select("bucket", "i", "j", "key", "component")
+        .join(sets, "key")
         .repartition("bucket", "i", "j")
         .sortWithinPartitions("bucket", "i", "j")
     )
-    more = spread.mapInPandas(_close_pairs(percent, miss), "x binary, y binary").distinct()
-    more = cut_lineage(more.join(pairs, ["x", "y"], "left_anti"))
-    if not more.isEmpty():
-        links = links.union(_links(more, nodes, sets, percent, miss))
-        found = components(links)
+    bridges = cut_lineage(spread.mapInPandas(_bridges(percent), f"a {id_type}, b {id_type}").distinct())
+    if not bridges.isEmpty():
+        found = connected_components(edges.union(bridges))
 
     heads = nodes.join(found, F.col("id") == F.col("node"), "left").select(
         "key", F.coalesce("component", "id").alias("component_id")
