@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: an optional sign followed by ASCII digits only.
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

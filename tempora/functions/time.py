@@ -19,16 +19,16 @@ def _col(c: Column | str) -> Column:
 
 
 def tumbling_start(ts_ms: Column | str, size_ms: int) -> Column:
-    """Start of the tumbling window holding ``ts_ms``."""
+    """Start of the tumbling window holding ``ts_ms``; NULL below the 64-bit range."""
     if size_ms <= 0:
         raise ValueError("window size must be positive")
     ts = _col(ts_ms)
-    return ts - F.pmod(ts, F.lit(size_ms).cast("bigint"))
+    return F.try_subtract(ts, F.pmod(ts, F.lit(size_ms).cast("bigint")))
 
 
 def tumbling_end(ts_ms: Column | str, size_ms: int) -> Column:
     """Exclusive end of the tumbling window holding ``ts_ms``."""
-    return tumbling_start(ts_ms, size_ms) + F.lit(size_ms).cast("bigint")
+    return F.try_add(tumbling_start(ts_ms, size_ms), F.lit(size_ms).cast("bigint"))
 
 
 def format_ms(ts_ms: Column | str, pattern: str = TEXT_PATTERN) -> Column:

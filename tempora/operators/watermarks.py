@@ -121,7 +121,7 @@ def count_per_window(
     return (
         events.groupBy(key, tumbling_start(ts, size_ms).alias("window_start"))
         .agg(F.count(F.lit(1)).alias("count"))
-        .withColumn("window_end", F.col("window_start") + F.lit(size_ms).cast("bigint"))
+        .withColumn("window_end", F.try_add("window_start", F.lit(size_ms).cast("bigint")))
         .select(key, "window_start", "window_end", "count")
     )
 
@@ -177,6 +177,8 @@ def event_time_timers(
 ) -> DataFrame:
     """One timer per distinct ``(key, ts + offset)``.
 
+    An event so late in the 64-bit range that its timer lies beyond it has none.
+
     ``on_time`` tells whether the final watermark (largest time minus the
     delay minus 1 ms) reached the timer, or only the end-of-input flush
     fires it.  The final watermark is a scalar subquery, evaluated once; a
@@ -187,8 +189,8 @@ def event_time_timers(
         (F.max(ts) - F.lit(delay_ms + 1).cast("bigint")).alias("wm")
     ).scalar()
     timers = events.select(
-        F.col(key).alias("key"), (F.col(ts) + F.lit(offset_ms).cast("bigint")).alias("fire_ms")
-    ).distinct()
+        F.col(key).alias("key"), F.try_add(F.col(ts), F.lit(offset_ms).cast("bigint")).alias("fire_ms")
+    ).filter("fire_ms is not null").distinct()
     return timers.withColumn("on_time", F.coalesce(F.col("fire_ms") <= final_wm, F.lit(False)))
 
 
@@ -222,7 +224,7 @@ def watermark_timer_trace(
     timers = (
         timer_source.select(
             F.col(key).alias("key"),
-            (F.col(ts) + F.lit(offset_ms).cast("bigint")).alias("fire_ms"),
+            F.try_add(F.col(ts), F.lit(offset_ms).cast("bigint")).alias("fire_ms"),
         )
         .distinct()
         .select(
@@ -241,7 +243,7 @@ def processing_time_timers(
 ) -> DataFrame:
     """One alarm per distinct ``(key, clock + offset)``; all fire by the end."""
     return rows.select(
-        F.col(key).alias("key"), (F.col(clock) + F.lit(offset_ms).cast("bigint")).alias("fire_ms")
+        F.col(key).alias("key"), F.try_add(F.col(clock), F.lit(offset_ms).cast("bigint")).alias("fire_ms")
     ).distinct()
 
 

@@ -25,9 +25,6 @@ from tempora.functions.time import format_ms, tumbling_start
 def nan_value() -> Column:
     return F.lit(float("nan"))
 
-# Readings carry one decimal; a wide decimal keeps sums exact.
-_SUM_TYPE = "decimal(38,6)"
-
 
 def _windowed(readings: DataFrame, size_ms: int, ts: str = "ts_ms") -> DataFrame:
     return readings.filter(F.col("temperature").isNotNull()).withColumn(
@@ -43,11 +40,9 @@ def has_nan(t: Column) -> Column:
     return F.bool_or(F.isnan(t))
 
 
-def exact_mean(t: Column) -> Column:
-    """Mean of non-null values, NaN when any is NaN, order-independent."""
-    total = F.sum(F.when(~F.isnan(t), t.cast(_SUM_TYPE)))
-    mean = total.cast("double") / F.count(t)
-    return F.when(has_nan(t), nan_value()).otherwise(mean)
+def plain_mean(t: Column) -> Column:
+    """Sum over count of the non-null values, summed as doubles."""
+    return F.sum(t) / F.count(t)
 
 
 def nan_min(t: Column) -> Column:
@@ -106,7 +101,7 @@ def window_avg(readings: DataFrame, size_ms: int = 5000) -> DataFrame:
     return (
         _windowed(readings, size_ms)
         .groupBy("id", "window_start")
-        .agg(exact_mean(t).alias("avg_temperature"))
+        .agg(plain_mean(t).alias("avg_temperature"))
         .select("id", "window_start", _bounds(size_ms), "avg_temperature")
     )
 

@@ -279,7 +279,7 @@ def gated_window_avg(spark: SparkSession, data_dir: str, size_ms: int = 60000) -
     return (
         passed.filter(t.isNotNull())
         .groupBy("id", tumbling_start("ts_ms", size_ms).alias("window_start"))
-        .agg(F.count(t).alias("readings"), windows.exact_mean(t).alias("avg_temperature"))
+        .agg(F.count(t).alias("readings"), windows.plain_mean(t).alias("avg_temperature"))
         .select(
             "id",
             "window_start",

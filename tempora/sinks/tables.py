@@ -45,13 +45,23 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def append_new(df: DataFrame, path: str, key: Sequence[str] = ("seq",)) -> None:
-    """Append the rows of ``df`` whose ``key`` is not in the table yet."""
+    """Append the rows of ``df`` whose ``key`` is not in the table yet.
+
+    A row with a NULL in its key is new unless the table holds a row equal in
+    every column.
+    """
     spark = df.sparkSession
-    key = list(key)
     fresh = df
     if table_exists(spark, path):
-        held = spark.read.parquet(path).select(*key)
-        fresh = df.join(held, key, "left_anti")
+        held = spark.read.parquet(path)
+        whole = F.lit(True)
+        for k in key:
+            whole = whole & F.col(k).isNotNull()
+        rest = df.filter(~whole)
+        same = [rest[c].eqNullSafe(held[c]) for c in df.columns]
+        fresh = df.filter(whole).join(held.select(*key), list(key), "left_anti").unionByName(
+            rest.join(held, same, "left_anti")
+        )
     fresh.write.mode("append").parquet(path)
 
 

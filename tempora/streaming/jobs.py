@@ -38,8 +38,6 @@ from tempora.session import new_run_dir, use_utc
 from tempora.sinks import read_latest, read_table, table_exists, write_batch
 from tempora.sources.feeds import read_feed_stream
 
-DEFAULT_TIMEOUT_S = 1800
-
 
 @dataclass
 class StreamRun:
@@ -55,21 +53,21 @@ class StreamRun:
         return os.path.join(self.root, name)
 
 
-def source_of(data_dir: str, name: str) -> str:
+def source_of(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the stream of feed ``name`` is read from.
 
     A folder named ``name`` receiving Parquet parts when present, otherwise
     the feed's table.
     """
     folder = os.path.join(data_dir, name)
-    if os.path.isdir(folder):
+    if table_exists(spark, folder):
         return folder
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def open_stream(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
     """A streaming frame over a folder of Parquet parts, or over one table file."""
-    if source.endswith(".parquet") and not os.path.isdir(source):
+    if source.endswith(".parquet"):
         reader = spark.readStream.schema(_schema(name)).format("parquet")
         reader = reader.option("basePath", os.path.dirname(source))
         if max_files:
@@ -84,11 +82,16 @@ def _schema(name: str) -> T.StructType:
     return FEEDS[name]
 
 
-def run_available(writer, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Run a stream over all available input, then stop it."""
+def run_available(writer, timeout_s: float | None = None) -> None:
+    """Run a stream over all available input, then stop it.
+
+    Waits as long as the input takes unless ``timeout_s`` is given.
+    """
     query = writer.trigger(availableNow=True).start()
     try:
-        if not query.awaitTermination(timeout_s):
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError(f"stream did not finish within {timeout_s} s")
     finally:
         query.stop()
@@ -130,10 +133,10 @@ def ingest_sensor_readings_stream(
     run_available(_foreach(run, handle, stream))
 
 
-def sensor_readings_ingest_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def sensor_readings_ingest_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """The readings table built by the streaming ingest."""
     run = _new_run(spark, "sensor_ingest", run_dir)
-    ingest_sensor_readings_stream(spark, source_of(data_dir, "sensor_readings"), run)
+    ingest_sensor_readings_stream(spark, source_of(spark, data_dir, "sensor_readings"), run, max_files=max_files)
     return read_table(spark, run.table("readings")).drop("batch_id")
 
 
@@ -156,10 +159,10 @@ def word_totals_stream(spark: SparkSession, source: str, run: StreamRun, max_fil
     run_available(_foreach(run, handle, totals, mode="update"))
 
 
-def word_count_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def word_count_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Word totals after the whole stream, from the upserted table."""
     run = _new_run(spark, "word_count", run_dir)
-    word_totals_stream(spark, source_of(data_dir, "word_lines"), run)
+    word_totals_stream(spark, source_of(spark, data_dir, "word_lines"), run, max_files=max_files)
     return read_latest(spark, run.table("word_count"), ["word"])
 
 
@@ -219,10 +222,10 @@ def running_word_count_stream_run(
     run_available(_foreach(run, handle, lines))
 
 
-def running_word_count_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def running_word_count_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Every token with its running count, as produced by the stream."""
     run = _new_run(spark, "running_word_count", run_dir)
-    running_word_count_stream_run(spark, source_of(data_dir, "word_lines"), run)
+    running_word_count_stream_run(spark, source_of(spark, data_dir, "word_lines"), run, max_files=max_files)
     return read_table(spark, run.table("running_word_count")).drop("batch_id")
 
 
@@ -260,11 +263,12 @@ def window_high_low_stream_run(
 
 
 def window_high_low_stream(
-    spark: SparkSession, data_dir: str, run_dir: str | None = None, size_ms: int = 5000
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, size_ms: int = 5000,
+    max_files: int | None = None,
 ) -> DataFrame:
     """The window high/low table after the whole stream."""
     run = _new_run(spark, "window_high_low", run_dir)
-    window_high_low_stream_run(spark, source_of(data_dir, "sensor_readings"), run, size_ms)
+    window_high_low_stream_run(spark, source_of(spark, data_dir, "sensor_readings"), run, size_ms, max_files=max_files)
     latest = read_latest(spark, run.table("window_stats"), ["id", "window_start"])
     return latest.select(
         "id",

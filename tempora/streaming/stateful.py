@@ -105,10 +105,10 @@ def window_counts_stream_run(
     run_available(_foreach(run, handle, counts, mode="update"))
 
 
-def window_count_event_time_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def window_count_event_time_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Counts per key and 5 s window with a 5 s watermark, from the stream."""
     run = _new_run(spark, "window_counts", run_dir)
-    window_counts_stream_run(spark, source_of(data_dir, "event_lines"), run)
+    window_counts_stream_run(spark, source_of(spark, data_dir, "event_lines"), run, max_files=max_files)
     return read_latest(spark, run.table("window_counts"), ["key", "window_start"]).select(
         "key", "window_start", "window_end", "count"
     )
@@ -192,11 +192,12 @@ def late_side_output_stream_run(
 
 
 def late_side_output_stream(
-    spark: SparkSession, data_dir: str, run_dir: str | None = None, size_ms: int = 10000
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, size_ms: int = 10000,
+    max_files: int | None = None,
 ) -> DataFrame:
     """On-time events counted per key and window; late ones sit in a side table."""
     run = _new_run(spark, "late_side_output", run_dir)
-    late_side_output_stream_run(spark, source_of(data_dir, "event_lines"), run, size_ms)
+    late_side_output_stream_run(spark, source_of(spark, data_dir, "event_lines"), run, size_ms, max_files=max_files)
     on_time = table_or_empty(spark, run.table("on_time"), TAGGED_EVENT)
     return (
         on_time.groupBy("key", tumbling_start("ts_ms", size_ms).alias("window_start"))
@@ -211,11 +212,12 @@ def late_side_output_stream(
 
 
 def watermark_trace_stream(
-    spark: SparkSession, data_dir: str, run_dir: str | None = None, delay_ms: int = 0
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, delay_ms: int = 0,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Each event with the stream's watermark when its micro-batch ran."""
     run = _new_run(spark, "watermark_trace", run_dir)
-    tagged = tag_late_stream(keyed_events_stream(spark, source_of(data_dir, "event_lines")), None, delay_ms)
+    tagged = tag_late_stream(keyed_events_stream(spark, source_of(spark, data_dir, "event_lines"), max_files), None, delay_ms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.drop("late"), run.table("trace"), batch_id)
@@ -254,7 +256,7 @@ def _event_timers(offset_ms: int, column: str = "ts_ms"):
                 pending.extend(int(t) + offset_ms for t in pdf[column])
         wm = state.getCurrentWatermarkMs()
         due = sorted({t for t in pending if t < wm}) if wm and wm > 0 else []
-        rest = [t for t in pending if t not in set(due)]
+        rest = [t for t in pending if t >= wm] if due else pending
         _save(state, rest, event_time=True)
         if due:
             yield pd.DataFrame({"key": [key[0]] * len(due), "fire_ms": due})
@@ -268,6 +270,7 @@ def timer_event_time_stream(
     run_dir: str | None = None,
     offset_ms: int = 10000,
     delay_ms: int = 5000,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Per-key timers ``offset_ms`` after each event, fired by the watermark.
 
@@ -276,7 +279,7 @@ def timer_event_time_stream(
     later for that reason.
     """
     run = _new_run(spark, "timer_event_time", run_dir)
-    events = keyed_events_stream(spark, source_of(data_dir, "event_lines")).withWatermark(
+    events = keyed_events_stream(spark, source_of(spark, data_dir, "event_lines"), max_files).withWatermark(
         "ts", _seconds(delay_ms)
     )
     fired = events.groupBy("key").applyInPandasWithState(
@@ -295,7 +298,8 @@ def timer_event_time_stream(
 
 
 def timer_processing_time_stream(
-    spark: SparkSession, data_dir: str, run_dir: str | None = None, offset_ms: int = 10000
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, offset_ms: int = 10000,
+    max_files: int | None = None,
 ) -> DataFrame:
     """An alarm per key ``offset_ms`` after each line arrives.
 
@@ -304,7 +308,7 @@ def timer_processing_time_stream(
     the same lines raises the same alarms.
     """
     run = _new_run(spark, "timer_processing_time", run_dir)
-    lines = open_stream(spark, source_of(data_dir, "event_lines"), "event_lines").dropDuplicates(["seq"])
+    lines = open_stream(spark, source_of(spark, data_dir, "event_lines"), "event_lines", max_files).dropDuplicates(["seq"])
     tokens = java_split("line")
     keyed = lines.select(
         field(tokens, 0).alias("key"),
@@ -366,7 +370,8 @@ def _rising(wait_ms: int):
 
 
 def rising_alert_stream(
-    spark: SparkSession, data_dir: str, run_dir: str | None = None, wait_ms: int = 2000
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, wait_ms: int = 2000,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Per-sensor sustained rising alerts on a stream.
 
@@ -379,7 +384,7 @@ def rising_alert_stream(
     timeout before the state function sees them.
     """
     run = _new_run(spark, "rising_alert", run_dir)
-    rows = open_stream(spark, source_of(data_dir, "sensor_readings"), "sensor_readings").filter(
+    rows = open_stream(spark, source_of(spark, data_dir, "sensor_readings"), "sensor_readings", max_files).filter(
         F.col("temperature").isNotNull()
     )
     alerts = (
@@ -436,6 +441,7 @@ def smoke_alert_stream(
     run_dir: str | None = None,
     threshold: float = 20.0,
     shards: int = 8,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Smoke alerts from a reading stream and a broadcast smoke-level stream.
 
@@ -446,8 +452,8 @@ def smoke_alert_stream(
     micro-batch rows are taken in time order, reports first.
     """
     run = _new_run(spark, "smoke_alert", run_dir)
-    readings = open_stream(spark, source_of(data_dir, "sensor_readings"), "sensor_readings")
-    levels = open_stream(spark, source_of(data_dir, "smoke_levels"), "smoke_levels")
+    readings = open_stream(spark, source_of(spark, data_dir, "sensor_readings"), "sensor_readings", max_files)
+    levels = open_stream(spark, source_of(spark, data_dir, "smoke_levels"), "smoke_levels", max_files)
     r = readings.select(
         "seq", "id", "ts_ms", "temperature",
         F.col("temperature").isNull().alias("tnull"),
@@ -505,7 +511,7 @@ def _gate():
     return step
 
 
-def switch_gate_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def switch_gate_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Readings gated per sensor by a command stream; expiries close gates.
 
     Commands and readings of a sensor meet in one keyed state holding the
@@ -513,8 +519,8 @@ def switch_gate_stream(spark: SparkSession, data_dir: str, run_dir: str | None =
     in time order, closings first, then commands, then readings.
     """
     run = _new_run(spark, "switch_gate", run_dir)
-    readings = open_stream(spark, source_of(data_dir, "sensor_readings"), "sensor_readings")
-    commands = open_stream(spark, source_of(data_dir, "switch_commands"), "switch_commands")
+    readings = open_stream(spark, source_of(spark, data_dir, "sensor_readings"), "sensor_readings", max_files)
+    commands = open_stream(spark, source_of(spark, data_dir, "switch_commands"), "switch_commands", max_files)
     r = readings.select(
         "seq", "id", "ts_ms", "temperature",
         F.col("temperature").isNull().alias("tnull"),
