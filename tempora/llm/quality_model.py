@@ -22,7 +22,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 18
@@ -129,15 +129,17 @@ def learn_quality(
     small table, so documents are never shuffled.  An id labelled both ways
     is left out.
     """
-    sample = (
+    known = (
         labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
         .groupBy(F.col(id_col).alias("key"))
-        .agg(F.min(label_col).alias("label"), F.max(label_col).alias("other"))
+        .agg(F.min(label_col).cast("int").alias("label"), F.max(label_col).alias("other"))
         .filter("label = other")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")))
-        .filter(F.col("rank") <= rows_per_class)
         .select("key", "label")
     )
+    bad, good = (
+        known.filter(F.col("label") == label).orderBy(F.xxhash64("key"), "key").limit(rows_per_class) for label in (0, 1)
+    )
+    sample = bad.union(good)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
