@@ -205,8 +205,7 @@ def pack_documents(
         windows = left.select("sequence_id").distinct().count()
         if windows <= 1:
             break
-        tasks = -(-windows // MERGED_TASKS)
-        spread = left.repartition(tasks, "sequence_id") if tasks > 1 else left.coalesce(1)
+        spread = left.repartition(-(-windows // MERGED_TASKS), "sequence_id")
         rounds.append(cut_lineage(spread.mapInPandas(again(len(rounds)), schema)))
     result = rounds[-1]
     for earlier in rounds[:-1]:
