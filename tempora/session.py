@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def use_utc(spark: SparkSession) -> None:
     """Render and parse timestamps in UTC, whatever the caller's default."""
@@ -50,11 +52,20 @@ def cut_lineage(df):
     The plan above it is computed once; later steps - and a retry after a
     lost executor - read the written files instead of replaying it.  The
     folder is new for every call and lives under ``spark.checkpoint.dir``,
-    never on a machine-local path.
+    never on a machine-local path.  Nothing reads this write's shuffle files
+    again, so Spark is told to remove them when it ends.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, "stage")
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
