@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempora.llm.text import let, words
+from tempora.llm.text import let, pieces, words
 from tempora.session import cut_lineage
 
 WIDTH = 5
@@ -39,36 +39,42 @@ CODE_BITS = 49
 LINE_BITS = 40
 
 
-def _bucket(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - RANK_BITS)
+def _bucket(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - RANK_BITS).cast("int")
 
 
 def rarity_ranks(docs: DataFrame, text_col: str) -> list[int]:
-    """Rank of each hash bucket of words by the documents that hold them, rarest first."""
-    found = F.explode(F.array_distinct(words(F.col(text_col)))).alias("word")
-    counts = docs.select(found).groupBy(_bucket(F.col("word")).alias("b")).count()
-    found = dict(counts.collect())
-    order = sorted(range(1 << RANK_BITS), key=lambda b: (found.get(b, 0), b))
+    """Rank of each hash bucket of words by how often they occur, rarest first."""
+    found = docs.select(F.explode(pieces(F.col(text_col))).alias("word"))
+    counts = dict(found.groupBy(_bucket(F.xxhash64("word")).alias("b")).count().collect())
+    order = sorted(range(1 << RANK_BITS), key=lambda b: (counts.get(b, 0), b))
     ranks = [0] * len(order)
     for rank, bucket in enumerate(order):
         ranks[bucket] = rank
     return ranks
 
 
-def _tokens(found: Column, ranks: list[int]) -> Column:
-    """Distinct shingle codes of a line given by its words, rare ones first."""
-    table = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<int>")
+def _with_codes(lines: DataFrame, ranks: list[int]) -> DataFrame:
+    """``lines`` with ``n_words`` and the distinct shingle ``codes`` of ``content``, rare ones first.
 
-    def code(hashes: Column, i: Column) -> Column:
-        rank = F.get(table, F.shiftrightunsigned(F.get(hashes, i), 64 - RANK_BITS).cast("int")).cast("long")
-        shingle = F.xxhash64(*[F.get(hashes, i + k) for k in range(WIDTH)])
-        return F.shiftleft(rank, CODE_BITS).bitwiseOR(F.shiftrightunsigned(shingle, 64 - CODE_BITS))
+    Each step is a projection of its own, so that Spark keeps the numbers in
+    flat arrays and computes none of them twice.
+    """
+    others = [c for c in lines.columns if c != "content"]
+    table = F.split(F.lit(",".join(str(r << CODE_BITS) for r in ranks)), ",").cast("array<long>")
+    hashed = lines.select(*others, F.transform(words(F.col("content")), lambda w: F.xxhash64(w)).alias("hashes"))
 
-    starts = lambda h: F.sequence(F.lit(0), F.greatest(F.size(h) - WIDTH, F.lit(0)))
-    return let(
-        F.transform(found, lambda w: F.xxhash64(w)),
-        lambda h: F.sort_array(F.array_distinct(F.transform(starts(h), lambda i: code(h, i)))),
-    )
+    shingle, length = F.col("hashes"), F.size("hashes")
+    for k in range(1, WIDTH):
+        shingle = F.zip_with(shingle, F.slice("hashes", k + 1, length), lambda a, b: F.xxhash64(a, b))
+    shingle = F.slice(shingle, F.lit(1), F.greatest(length - WIDTH + 1, F.lit(1)))
+
+    def code(shingle: Column, i: Column) -> Column:
+        rank = F.coalesce(F.get(table, _bucket(F.get("hashes", i))), F.lit(0).cast("long"))
+        return rank.bitwiseOR(F.shiftrightunsigned(shingle, 64 - CODE_BITS))
+
+    codes = F.sort_array(F.array_distinct(F.transform(shingle, code)))
+    return hashed.select(*others, length.alias("n_words"), codes.alias("codes"))
 
 
 def _doc_key(doc_id: Column) -> Column:
@@ -90,6 +96,16 @@ def _numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select("doc", (F.col("mark") + F.col("number")).alias("line"), "content")
 
 
+def _with_numbers(docs: DataFrame, lines: DataFrame, id_col: str, text_col: str, how: str) -> DataFrame:
+    """``docs`` with the numbers of those of their lines that are in ``lines`` (``numbers_``)."""
+    number = F.col("line").bitwiseAND(F.lit((1 << LINE_BITS) - 1)).cast("int")
+    per_doc = lines.groupBy(F.col("doc").alias("doc_"), F.shiftrightunsigned("line", LINE_BITS).alias("mark_")).agg(
+        F.sort_array(F.collect_set(number)).alias("numbers_")
+    )
+    same = (_doc_key(docs[id_col]) == F.col("doc_")) & (_text_mark(docs[text_col]) == F.col("mark_"))
+    return docs.join(per_doc, same, how)
+
+
 def _shared_least(a: Column, b: Column, percent: int) -> Column:
     """Fewest common tokens with which sets of these sizes are similar enough."""
     return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
@@ -105,31 +121,39 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return cut_lineage(found.select("late").distinct())
 
 
-def repeated_lines(
+def lines_to_keep(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 3
 ) -> DataFrame:
-    """(``doc``, ``line``) of the lines to keep among those of ``min_words`` or more."""
+    """(``doc``, ``line``) of every line that repeats no earlier one."""
     ranks = rarity_ranks(docs, text_col)
-    lines = _numbered(docs, id_col, text_col)
-    codes, size = F.col("codes"), F.size("codes")
-    prefix = F.slice(codes, F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + 1)
+    size = F.size("codes")
+    prefix = F.slice("codes", F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + 1)
+    # A line too short to judge is a class of its own, of size 0.
+    short = F.col("n_words") < min_words
     classes = cut_lineage(
-        lines.select(F.struct("doc", "line").alias("at"), words(F.col("content")).alias("words"))
-        .filter(F.size("words") >= min_words)
-        .select("at", _tokens(F.col("words"), ranks).alias("codes"))
-        .select("at", F.xxhash64("codes").alias("k1"), F.hash("codes").alias("k2"), size.alias("size"), prefix.alias("prefix"))
+        _with_codes(_numbered(docs, id_col, text_col), ranks)
+        .select(
+            F.struct("doc", "line").alias("at"),
+            F.when(short, F.col("doc")).otherwise(F.xxhash64("codes")).alias("k1"),
+            F.when(short, F.col("line")).otherwise(F.hash("codes")).alias("k2"),
+            F.when(short, 0).otherwise(size).alias("size"),
+            prefix.alias("prefix"),
+        )
         .groupBy("k1", "k2", "size")
         .agg(F.min("at").alias("at"), F.first("prefix").alias("prefix"))
         .select("at", "size", "prefix")
     )
 
     # A small set is similar to none but its equals if one more word is already too many.
-    matched = classes.filter(100 * F.col("size") >= percent * (F.col("size") + 1)).select(
-        "at", "size", F.posexplode("prefix").alias("place", "token")
+    matched = classes.filter(100 * F.col("size") >= percent * (F.col("size") + 1))
+    repeated = matched.select(F.explode("prefix").alias("token")).groupBy("token").count().filter("count > 1").select("token")
+    shared = cut_lineage(
+        matched.select("at.doc", "at.line", "size", F.posexplode("prefix").alias("place", "token"))
+        .join(repeated, "token")
+        .select("token", F.struct("doc", "line").alias("at"), "size", "place")
     )
-    first = F.min(F.struct("at", "size", "place")).alias("first")
-    hubs = cut_lineage(matched.groupBy("token").agg(first, F.count("*").alias("n")).filter("n > 1").select("token", "first"))
-    shared = cut_lineage(matched.join(hubs, "token"))
+    hubs = shared.groupBy("token").agg(F.min(F.struct("at", "size", "place")).alias("first"))
+    shared = cut_lineage(shared.join(hubs, "token"))
 
     def fits(early_size: Column, early_place: Column, late_size: Column, late_place: Column) -> Column:
         smaller, larger = F.least(early_size, late_size), F.greatest(early_size, late_size)
@@ -140,14 +164,13 @@ def repeated_lines(
         (F.col("at") != F.col("first.at")) & fits(F.col("first.size"), F.col("first.place"), F.col("size"), F.col("place"))
     ).select(F.col("at").alias("late"), F.col("first.at").alias("early"))
 
-    wanted = shared.select("at.doc", "at.line").distinct()
-    holders = wanted.select(F.col("doc").alias("doc_")).distinct()
-    fetched = _numbered(docs.join(holders, _doc_key(docs[id_col]) == F.col("doc_"), "left_semi"), id_col, text_col)
-    sets = cut_lineage(
-        fetched.join(wanted, ["doc", "line"], "left_semi")
-        .select(F.struct("doc", "line").alias("at"), _tokens(words(F.col("content")), ranks).alias("codes"))
-        .dropDuplicates(["at"])
+    wanted = _with_numbers(docs.select(id_col, text_col), shared.select("at.doc", "at.line"), id_col, text_col, "inner")
+    found = F.explode(let(F.split(text_col, "\n"), lambda x: F.transform("numbers_", lambda i: F.struct(i.alias("i"), F.get(x, i).alias("content")))))
+    fetched = wanted.select("doc_", "mark_", found.alias("found")).select(
+        F.struct(F.col("doc_").alias("doc"), (F.shiftleft("mark_", LINE_BITS) + F.col("found.i")).alias("line")).alias("at"),
+        "found.content",
     )
+    sets = cut_lineage(_with_codes(fetched, ranks).select("at", "codes").dropDuplicates(["at"]))
     settled = _similar(to_first, sets, percent)
 
     late = shared.join(settled, F.col("at") == F.col("late"), "left_anti").select(
@@ -165,23 +188,12 @@ def remove_repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 3
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and how many (``n_removed``)."""
-    kept = repeated_lines(docs, id_col, text_col, percent, min_words)
-    mark = F.shiftrightunsigned("line", LINE_BITS)
-    number = F.col("line").bitwiseAND(F.lit((1 << LINE_BITS) - 1)).cast("int")
-    per_doc = kept.groupBy(F.col("doc").alias("doc_"), mark.alias("mark_")).agg(F.collect_set(number).alias("kept_"))
-    same = (_doc_key(docs[id_col]) == F.col("doc_")) & (_text_mark(docs[text_col]) == F.col("mark_"))
-    lines = F.split(F.col(text_col), "\n")
-
-    def left(found: Column) -> Column:
-        short = F.array_compact(F.transform(found, lambda line, i: F.when(F.size(words(line)) < min_words, i)))
-        numbers = F.sort_array(F.array_union(F.coalesce("kept_", F.array().cast("array<int>")), short))
-        return F.transform(numbers, lambda i: F.get(found, i))
-
-    stay = let(lines, left)
+    kept = lines_to_keep(docs, id_col, text_col, percent, min_words)
+    numbers = F.coalesce("numbers_", F.array().cast("array<int>"))
+    stay = let(F.split(text_col, "\n"), lambda x: F.transform(numbers, lambda i: F.get(x, i)))
     return (
-        docs.join(per_doc, same, "left")
-        .withColumn("stay_", stay)
-        .withColumn("n_removed", F.coalesce(F.size(lines) - F.size("stay_"), F.lit(0)))
-        .withColumn(text_col, F.array_join("stay_", "\n"))
+        _with_numbers(docs, kept, id_col, text_col, "left")
+        .withColumn("n_removed", F.when(F.col(text_col).isNull(), 0).otherwise(F.size(F.split(text_col, "\n")) - F.size(numbers)))
+        .withColumn(text_col, F.when(F.col(text_col).isNotNull(), F.array_join(stay, "\n")))
         .select(*docs.columns, "n_removed")
     )

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often it is used.
 
@@ -20,15 +21,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def words(text: Column) -> Column:
-    """The words of ``text`` as an array; NULL for NULL text.
+def pieces(text: Column) -> Column:
+    """``text`` split at every white-space character: its words and empty strings.
 
     Other white space becomes spaces first: splitting at one literal
     character is several times faster than at a pattern.
     """
     for space in "\t\n\x0b\x0c\r":
         text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    return F.split(text, " ")
+
+
+def words(text: Column) -> Column:
+    """The words of ``text`` as an array; NULL for NULL text."""
+    return F.array_remove(pieces(text), "")
 
 
 def lower_ascii(text: Column) -> Column:
