@@ -36,6 +36,12 @@ def valid_commands(commands: DataFrame) -> DataFrame:
     return commands.filter(F.col("duration_ms").isNotNull() & (F.col("duration_ms") > 0))
 
 
+def _commanded(readings: DataFrame, commands: DataFrame) -> DataFrame:
+    """Readings of sensors that have a command; no other can pass a gate."""
+    ids = commands.select(F.col("id").alias("_commanded")).distinct()
+    return readings.join(ids, F.col("id").eqNullSafe(F.col("_commanded")), "left_semi")
+
+
 def _readings_side(readings: DataFrame, rank: int) -> DataFrame:
     return readings.select(
         *READING_COLUMNS, F.lit(rank).alias("_rank"), F.lit(None).cast("bigint").alias("_v")
@@ -60,7 +66,7 @@ def switch_gate(
     cmds = valid_commands(commands)
     closes = _event_side(cmds, F.col("ts_ms") + F.col("duration_ms"), 0, F.lit(0))
     opens = _event_side(cmds, F.col("ts_ms"), 1, F.lit(1))
-    merged = closes.unionByName(opens).unionByName(_readings_side(readings, 2))
+    merged = closes.unionByName(opens).unionByName(_readings_side(_commanded(readings, cmds), 2))
     state = ordered_prefix(
         merged,
         [Prefix("_open", "last", F.col("_v"))],
@@ -81,7 +87,7 @@ def switch_gate_extend(
     """Readings covered by at least one command of their sensor."""
     cmds = valid_commands(commands)
     ends = _event_side(cmds, F.col("ts_ms"), 0, F.col("ts_ms") + F.col("duration_ms"))
-    merged = ends.unionByName(_readings_side(readings, 1))
+    merged = ends.unionByName(_readings_side(_commanded(readings, cmds), 1))
     reach = ordered_prefix(
         merged,
         [Prefix("_open_until", "max", F.col("_v"))],

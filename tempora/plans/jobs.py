@@ -2,8 +2,9 @@
 
 Every job takes a session and the folder holding the feed tables
 (``sensor_readings``, ``smoke_levels``, ``switch_commands``, ``word_lines``,
-``event_lines``) and returns a lazy DataFrame; nothing runs until the caller
-acts on it.  Parameters default to the values of the legacy monitoring
+``event_lines``) and returns a DataFrame.  Most are lazy; order-dependent jobs
+run a small job when called, and the sustained rising alert writes its
+intermediate rows then.  Parameters default to the values of the legacy monitoring
 jobs (5 s windows, 5 s watermark delay, 10 s timers, 2 s rising wait).
 
 Jobs render times in UTC.  Order-dependent jobs read the range of the
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.time import format_ms, tumbling_start
@@ -457,9 +458,20 @@ def timer_watermark_trace(spark: SparkSession, data_dir: str, delay_ms: int = 0)
     return watermarks.watermark_timer_trace(parsed, delay_ms, 10000, **opts)
 
 
-def watermark_custom(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
-    """Watermark and timer trace with a user timestamp and a 5 s bound."""
-    return timer_watermark_trace(spark, data_dir, delay_ms)
+def watermark_custom(
+    spark: SparkSession, data_dir: str, delay_ms: int = 5000, timestamp: Column | None = None
+) -> DataFrame:
+    """Watermark and timer trace with a user timestamp and a 5 s bound.
+
+    ``timestamp`` is computed from the parsed event and gives its time in
+    milliseconds; without it the parsed ``ts_ms`` counts.
+    """
+    parsed, opts = _watermarked_events(spark, data_dir)
+    if timestamp is not None:
+        timestamp = timestamp.cast("bigint")
+        parsed = parsed.withColumn("ts_ms", timestamp)
+        opts["summary_from"] = opts["summary_from"].withColumn("ts_ms", timestamp)
+    return watermarks.watermark_timer_trace(parsed, delay_ms, 10000, **opts)
 
 
 def timer_event_time(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tempora.functions.text import java_split, strict_seconds_to_ms
 from tempora.operators import events, watermarks
 from tempora.operators.prefix import Prefix, ordered_prefix
+from tempora.plans import jobs
 from tempora.schemas import EVENT_LINES
 
 SMALL = {"rows_per_bucket": 2, "min_buckets": 1}
@@ -146,3 +147,12 @@ def test_prefix_with_bounds_narrower_than_the_data(spark):
     got = [r["mx"] for r in out.orderBy("seq").collect()]
     vals = [v for _, v in rows]
     assert got == [max(vals[: i + 1]) for i in range(len(vals))]
+
+
+def test_watermark_follows_the_given_timestamp(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    plain = jobs.watermark_custom(spark, folder)
+    moved = jobs.watermark_custom(spark, folder, timestamp=F.col("ts_ms") + 7000)
+    shifted = plain.withColumn("wm_before", F.col("wm_before") + 7000).withColumn("fire_ms", F.col("fire_ms") + 7000)
+    assert plain.filter("wm_before is not null").count() > 0
+    assert moved.exceptAll(shifted).isEmpty() and shifted.exceptAll(moved).isEmpty()
