@@ -1,20 +1,28 @@
 """Scoring text with a class-based bigram language model.
 
 Words are clustered by the exchange algorithm: each word moves to the class
-that raises the likelihood of the class bigrams most, until none moves.  A
-text's probability is then the product of class transitions and of words
-given their class, both smoothed, plus one end token per text.
+that raises the likelihood of the class bigrams most.  A text's probability
+is then the product of class transitions and of words given their class, both
+smoothed, plus one end token per text.
 
-What is clustered are the ``TOP_WORDS`` most frequent words, one by one, and
-all others by the ending they share; within an ending words keep their own
-counts.  Word counts, bigrams and the vocabulary cover the whole training
-text.  Only tables of fixed size reach the driver and the tasks: the
-``LOCAL_WORDS`` most frequent words with their counts, and the bigrams of
-the clustered units.  Counts of rarer words are joined from the full table.
+Every word of the training text is clustered, from bigrams of whole words:
+
+* The ``SEEDS`` most frequent words are first exchanged one by one, by the
+  bigrams among them.  This only gives the rounds a start.
+* In each round a join and an aggregate count how often every word stands
+  before and after each class.  All words then move at once, judged by the
+  table of class bigrams, the only one each task has whole.  The first round
+  knows the classes of the seeds alone, later ones those of all words.
+* The last table is kept only if it is likelier than the one before.
+
+Only tables of fixed size reach the driver and the tasks: the bigrams of the
+seeds and of the classes, and the ``LOCAL_WORDS`` most frequent words with
+count and class.  Rarer words are joined from the full table.
 
 Words are told apart by 63-bit hashes.  Odd input: a NULL or blank text is
 its end token alone; repeated rows are scored alike (and all count where
-they are learned from); without training text every word is unknown.
+they are learned from); words not in the training text share one class with
+the most words seen once; without training text every word is unknown.
 """
 
 from __future__ import annotations
@@ -31,22 +39,19 @@ from pyspark.sql import functions as F
 
 from tempora.session import cut_lineage
 
-TOP_WORDS = 512
-ENDINGS = 256
-UNITS = TOP_WORDS + ENDINGS + 1
-END = UNITS - 1
+SEEDS = 512
+END = -1
 LOCAL_WORDS = 1 << 17
 CACHED_WORDS = 500_000
 
 
 class _WordCodes(dict):
-    """63-bit code of a word; the low bits are a hash of its ending."""
+    """63-bit code of a word."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ending = xxhash.xxh3_64_intdigest(word[-3:]) % ENDINGS
-        code = self[word] = (xxhash.xxh3_64_intdigest(word) >> 1) // ENDINGS * ENDINGS + ending
+        code = self[word] = xxhash.xxh3_64_intdigest(word) >> 1
         return code
 
 
@@ -66,9 +71,8 @@ def _find(table: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, table[at] == codes
 
 
-def _units(top: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    at, found = _find(top, codes)
-    return np.where(found, at, TOP_WORDS + codes % ENDINGS)
+def _gain(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1.0))
 
 
 def exchange_classes(bigrams: np.ndarray, classes: int, rounds: int = 20) -> np.ndarray:
@@ -76,7 +80,6 @@ def exchange_classes(bigrams: np.ndarray, classes: int, rounds: int = 20) -> np.
 
     The last unit (the end token) stays alone in the last class.
     """
-    gain = lambda x: x * np.log(np.maximum(x, 1.0))
     units = len(bigrams)
     left, right = bigrams.sum(axis=1), bigrams.sum(axis=0)
     order = np.argsort(-right[:-1], kind="stable")
@@ -98,13 +101,13 @@ def exchange_classes(bigrams: np.ndarray, classes: int, rounds: int = 20) -> np.
             between[:, old] -= before
             between[old, old] -= own
             out, into = between.sum(axis=1), between.sum(axis=0)
-            rows = gain(between + after) - gain(between)
-            columns = gain(between.T + before) - gain(between.T)
+            rows = _gain(between + after) - _gain(between)
+            columns = _gain(between.T + before) - _gain(between.T)
             diagonal = np.diag(between)
             value = (
                 rows.sum(axis=1) - np.diag(rows) + columns.sum(axis=1) - np.diag(columns)
-                + gain(diagonal + after + before + own) - gain(diagonal)
-                - (gain(out + left[u]) - gain(out)) - (gain(into + right[u]) - gain(into))
+                + _gain(diagonal + after + before + own) - _gain(diagonal)
+                - (_gain(out + left[u]) - _gain(out)) - (_gain(into + right[u]) - _gain(into))
             )
             new = int(np.argmax(value[:-1]))
             if value[new] <= value[old] + 1e-9:
@@ -119,108 +122,230 @@ def exchange_classes(bigrams: np.ndarray, classes: int, rounds: int = 20) -> np.
     return member
 
 
+def count_bigrams(texts: DataFrame) -> DataFrame:
+    """How often (``n``) each word (``second``) follows another (``first``); texts start and end with ``END``."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = [np.array([END])]
+            for text in batch["text"]:
+                parts += [word_codes(text), parts[0]]
+            codes = np.concatenate(parts)
+            first, second = codes[:-1], codes[1:]
+            mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)
+            _, at, n = np.unique(mixed, return_index=True, return_counts=True)
+            yield pd.DataFrame({"first": first[at], "second": second[at], "n": n})
+
+    pairs = texts.mapInPandas(count, "first long, second long, n long")
+    return cut_lineage(pairs.groupBy("first", "second").agg(F.sum("n").alias("n")))
+
+
+def _neighbours(bigrams: DataFrame, word: str, other: str) -> DataFrame:
+    n, none = F.col("n"), F.lit(0).cast("long")
+    after, before = (n, none) if word == "first" else (none, n)
+    return bigrams.select(F.col(word).alias("word"), F.col(other).alias("other"), after.alias("after"), before.alias("before"))
+
+
+def _contexts(edges: DataFrame, known: DataFrame, least: int) -> DataFrame:
+    """For each word its class so far (``own``) and how often each class stands after and before it.
+
+    Words seen more than ``least`` times are few enough to be sent to every
+    task; so only neighbours rarer than that are shuffled, and no word's
+    neighbours gather in one task.
+    """
+    classes = known.select(F.col("code").alias("other"), "class", "n")
+    common = F.broadcast(classes.filter((F.col("n") > least) | (F.col("other") == END)).drop("n"))
+    rare = classes.filter((F.col("n") <= least) & (F.col("other") != END)).drop("n")
+    columns = ["word", "class", "after", "before"]
+    found = edges.join(common, "other").select(columns)
+    others = edges.join(common, "other", "left_anti").join(rare.hint("shuffle_hash"), "other", "left").select(columns)
+    counted = found.union(others).groupBy("word", "class").agg(F.sum("after").alias("after"), F.sum("before").alias("before"))
+    per_word = counted.groupBy("word").agg(
+        F.collect_list(F.struct(F.coalesce("class", F.lit(-1)).alias("class"), "after", "before")).alias("seen")
+    )
+    own = known.select(F.col("code").alias("word"), F.col("class").alias("own"))
+    return per_word.join(own, "word", "left")
+
+
+def _class_table(contexts: DataFrame, classes: int) -> np.ndarray:
+    """Bigrams between the classes."""
+    cells = (
+        contexts.filter("own IS NOT NULL")
+        .select("own", F.inline("seen"))
+        .filter("class >= 0")
+        .groupBy("own", "class")
+        .agg(F.sum("after").alias("n"))
+        .toPandas()
+    )
+    table = np.zeros((classes, classes))
+    table[cells["own"].to_numpy(int), cells["class"].to_numpy(int)] = cells["n"].to_numpy(float)
+    return table
+
+
+def _likelihood(between: np.ndarray) -> float:
+    return float(_gain(between).sum() - _gain(between.sum(axis=1)).sum() - _gain(between.sum(axis=0)).sum())
+
+
+def best_classes(
+    between: np.ndarray, own: np.ndarray, word: np.ndarray, seen: np.ndarray, after: np.ndarray, before: np.ndarray
+) -> np.ndarray:
+    """The class that suits each word best, if only this word moved.
+
+    ``word`` (ascending, an index into ``own``), ``seen``, ``after`` and
+    ``before`` hold one entry for each word and class beside it.  ``own`` is
+    -1 for a word without a class.  The last class is the end token's.
+    """
+    value = np.zeros((len(own), len(between)))
+    placed = own >= 0
+    rows = np.flatnonzero(placed)
+    home = own[word]
+    stays = home >= 0
+    for table, n in ((between, after), (between.T, before)):
+        total = np.bincount(word, n, len(own))
+        sums = table.sum(axis=1)
+        parts = _gain(table[:, seen].T + n[:, None]) - _gain(table)[:, seen].T
+        inside = table[home[stays], seen[stays]]
+        parts[stays, home[stays]] = _gain(inside) - _gain(np.maximum(inside - n[stays], 0))
+        starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]]) if len(word) else np.zeros(0, int)
+        if len(starts):
+            value[word[starts]] += np.add.reduceat(parts, starts, axis=0)
+        whole = _gain(sums + total[:, None]) - _gain(sums)
+        inside = sums[own[rows]]
+        whole[rows, own[rows]] = _gain(inside) - _gain(np.maximum(inside - total[rows], 0))
+        value -= whole
+    best = value[:, :-1].argmax(axis=1)
+    at = np.arange(len(own))
+    return np.where(placed & (value[at, best] <= value[at, own] + 1e-9), own, best)
+
+
+def _move(contexts: DataFrame, between: np.ndarray) -> DataFrame:
+    """Every word (``code``) with its count ``n`` and its new ``class``."""
+    last = len(between) - 1
+
+    def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 2000):
+                part = batch.iloc[start : start + 2000]
+                code, own = part["word"].to_numpy(np.int64), part["own"].fillna(-1).to_numpy(np.int64)
+                lengths = part["classes"].map(len).to_numpy()
+                word = np.repeat(np.arange(len(part)), lengths)
+                seen, after, before = (np.concatenate(part[c].to_list()) for c in ("classes", "after", "before"))
+                n = np.bincount(word, before, len(part)).astype(np.int64)
+                known = seen >= 0
+                word, seen = word[known], seen[known].astype(np.int64)
+                new = best_classes(between, own, word, seen, after[known].astype(float), before[known].astype(float))
+                alone = np.bincount(word, minlength=len(part)) == 0
+                new = np.where(alone & (own < 0), code % last, new)
+                yield pd.DataFrame({"code": code, "n": n, "class": np.where(code == END, last, new)})
+
+    flat = contexts.select(
+        "word", "own", F.col("seen.class").alias("classes"), F.col("seen.after").alias("after"), F.col("seen.before").alias("before")
+    )
+    return cut_lineage(flat.mapInPandas(move, "code long, n long, class int"))
+
+
+def cluster_words(bigrams: DataFrame, frequent: pd.DataFrame, classes: int, rounds: int) -> tuple[DataFrame, np.ndarray]:
+    """Every word (``code``, END included) with ``n`` and ``class``, and the bigrams between the classes."""
+    spark = bigrams.sparkSession
+    least = int(frequent["n"].min()) if len(frequent) == LOCAL_WORDS else 0
+    seeds = np.append(np.sort(frequent["code"].to_numpy(np.int64)[:SEEDS]), END)
+    numbered = spark.createDataFrame(pd.DataFrame({"code": seeds, "i": np.arange(len(seeds))}), "code long, i int")
+    side = lambda name, i: F.broadcast(numbered.select(F.col("code").alias(name), F.col("i").alias(i)))
+    cells = bigrams.join(side("first", "a"), "first").join(side("second", "b"), "second").select("a", "b", "n").toPandas()
+    table = np.zeros((len(seeds), len(seeds)))
+    table[cells["a"].to_numpy(int), cells["b"].to_numpy(int)] = cells["n"].to_numpy(float)
+    start = pd.DataFrame({"code": seeds, "n": np.iinfo(np.int64).max, "class": exchange_classes(table, classes)})
+    known = spark.createDataFrame(start, "code long, n long, class int")
+
+    forward, backward = _neighbours(bigrams, "first", "second"), _neighbours(bigrams, "second", "first")
+    previous = None
+    for _ in range(rounds):
+        contexts = cut_lineage(_contexts(forward.union(backward), known, least))
+        between = _class_table(contexts, classes)
+        previous, known = (known, between), _move(contexts, between)
+    between = _class_table(_contexts(forward, known, least), classes)
+    if rounds > 1 and _likelihood(previous[1]) > _likelihood(between):
+        return previous
+    return known, between
+
+
 @dataclass
 class ClassModel:
-    """Everything a task needs to score texts but the counts of rare words."""
+    """Everything a task needs to score texts but the rare words."""
 
-    top: np.ndarray  # sorted codes of the words clustered one by one
-    local: np.ndarray  # sorted codes of the words whose counts are at hand
+    local: np.ndarray  # sorted codes of the words whose counts and classes are at hand
     local_counts: np.ndarray
+    local_classes: np.ndarray
     ends: int  # training texts
     tokens: int
     distinct: int
-    member: np.ndarray  # class of each unit
+    unseen: int  # class of words that are not in the training text
     transition: np.ndarray  # log10 P(class | class before)
-    emission: np.ndarray  # log10 P(unit | class)
-    ending: np.ndarray  # log10 of what word counts are divided by, per ending
+    below: np.ndarray  # log10 of what word counts are divided by, per class
 
     @property
     def base_total(self) -> float:
         return float(np.log10(self.tokens + 0.5 * (self.distinct + 1)))
 
 
-def learn(train: DataFrame, text_col: str = "text", classes: int = 48) -> tuple[ClassModel, DataFrame]:
-    """The model and the full table of word counts (``code``, ``n``)."""
-    spark = train.sparkSession
-    texts = train.select(F.col(text_col).alias("text"))
-
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes = [word_codes(t) for t in batch["text"]]
-            if codes:
-                code, n = np.unique(np.concatenate(codes), return_counts=True)
-                yield pd.DataFrame({"code": code, "n": n})
-
-    words = cut_lineage(
-        texts.mapInPandas(count_words, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    )
-    totals = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequent = words.orderBy(F.desc("n"), "code").limit(LOCAL_WORDS).toPandas()
-    top = np.sort(frequent["code"].to_numpy(np.int64)[:TOP_WORDS])
-    frequent = frequent.sort_values("code")
-
-    shared = spark.sparkContext.broadcast(top)
-
-    def count_bigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(UNITS * UNITS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                units = np.append(_units(shared.value, word_codes(text)), END)
-                np.add.at(total, np.append(END, units[:-1]) * UNITS + units, 1)
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "n": total[cells]})
-
-    cells = texts.mapInPandas(count_bigrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    bigrams = np.zeros(UNITS * UNITS)
-    bigrams[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(float)
-    bigrams = bigrams.reshape(UNITS, UNITS)
-
-    member = exchange_classes(bigrams, classes)
-    z = np.eye(classes)[member]
-    between, seen = z.T @ bigrams @ z, bigrams.sum(axis=0)
-    mass, size = seen @ z, z.sum(axis=0)
+def learn(
+    train: DataFrame, text_col: str = "text", classes: int = 48, rounds: int = 3
+) -> tuple[ClassModel, DataFrame]:
+    """The model and the full table of words (``code``, ``n``, ``class``)."""
+    bigrams = count_bigrams(train.select(F.col(text_col).alias("text")))
+    counts = bigrams.filter(F.col("second") != END).groupBy(F.col("second").alias("code")).agg(F.sum("n").alias("n"))
+    frequent = counts.orderBy(F.desc("n"), "code").limit(LOCAL_WORDS).toPandas()
+    words, between = cluster_words(bigrams, frequent, classes, rounds)
+    ends = int(between[:, -1].sum())
+    words = words.filter(F.col("code") != END)
+
+    per_class = words.groupBy("class").agg(
+        F.sum("n").alias("n"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once")
+    ).toPandas()
+    mass, size, once = np.zeros((3, classes))
+    for array, column in ((mass, "n"), (size, "words"), (once, "once")):
+        array[per_class["class"].to_numpy(int)] = per_class[column].to_numpy(float)
+    tokens, distinct, unseen = int(mass.sum()) + ends, int(size.sum()) + (ends > 0), int(once[:-1].argmax())
+    mass[-1], size[-1] = ends, 1
+    size[unseen] += 1
     prior = (mass + 0.5) / (mass + 0.5).sum()
     weight = 10.0
     transition = (between + weight * prior) / (between.sum(axis=1, keepdims=True) + weight)
-    emission = (seen + 0.5) / (mass + 0.5 * size)[member]
 
-    per_ending = (
-        words.join(F.broadcast(spark.createDataFrame(pd.DataFrame({"code": top}), "code long")), "code", "left_anti")
-        .groupBy((F.col("code") % ENDINGS).alias("ending"))
-        .agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-        .toPandas()
-    )
-    below = np.full(ENDINGS, 0.5)
-    below[per_ending["ending"].to_numpy(int)] += (per_ending["n"] + 0.5 * per_ending["words"]).to_numpy(float)
-    ends = int(bigrams[:, END].sum())
+    codes = train.sparkSession.createDataFrame(frequent[["code"]], "code long")
+    local = words.join(F.broadcast(codes), "code").toPandas().sort_values("code")
     model = ClassModel(
-        top=top,
-        local=frequent["code"].to_numpy(np.int64),
-        local_counts=frequent["n"].to_numpy(np.int64),
+        local=local["code"].to_numpy(np.int64),
+        local_counts=local["n"].to_numpy(np.int64),
+        local_classes=local["class"].to_numpy(np.int64),
         ends=ends,
-        tokens=int(totals[1]) + ends,
-        distinct=int(totals[0]) + (ends > 0),
-        member=member,
+        tokens=tokens,
+        distinct=distinct,
+        unseen=unseen,
         transition=np.log10(transition),
-        emission=np.log10(emission),
-        ending=np.log10(below),
+        below=np.log10(np.maximum(mass + 0.5 * size, 0.5)),
     )
     return model, words
 
 
-def _score_local(model: ClassModel, text: str | None) -> tuple:
-    """Scores of a text but for its rare words, which are returned with counts."""
+def _look_up(model: ClassModel, text: str | None) -> tuple:
+    """Length, known words, sum of log counts and classes of a text; -1 stands for the rare words returned last."""
     codes = word_codes(text)
-    units = np.append(_units(model.top, codes), END)
-    classes = model.member[units]
-    score = model.transition[np.append(model.member[END], classes[:-1]), classes].sum() + model.emission[units].sum()
     at, known = _find(model.local, codes)
-    own = np.log10(model.local_counts[at[known]] + 0.5)
-    grouped = units[:-1] >= TOP_WORDS
-    score += own[grouped[known]].sum() - model.ending[codes[grouped] % ENDINGS].sum()
-    base = own.sum() + np.log10(model.ends + 0.5) - len(units) * model.base_total
-    rare, n = np.unique(codes[~known], return_counts=True)
-    return len(units), int(known.sum()) + (model.ends > 0), float(base), float(score), rare, n
+    classes = np.full(len(codes), -1, np.int32)
+    classes[known] = model.local_classes[at[known]]
+    own = np.log10(model.local_counts[at[known]] + 0.5).sum()
+    return len(codes) + 1, int(known.sum()) + (model.ends > 0), float(own), classes.tobytes(), codes[~known]
+
+
+def _score(model: ClassModel, classes: bytes, rare: np.ndarray | None) -> float:
+    """Log-probability of a text's classes, less what its word counts are divided by."""
+    inner = np.frombuffer(classes, np.int32).copy()
+    if rare is not None:
+        inner[inner < 0] = rare
+    end = len(model.transition) - 1
+    path = np.concatenate([[end], inner, [end]])
+    return float(model.transition[path[:-1], path[1:]].sum() - model.below[inner].sum())
 
 
 def score_texts(
@@ -230,39 +355,51 @@ def score_texts(
     (unigram), ``score`` (class model), both log10, and ``perplexity``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_type = docs.schema[id_col].dataType.simpleString()
-    columns = ["n_tokens", "n_known", "base_score", "score", "rare", "times"]
+    columns = ["n_tokens", "n_known", "own", "classes", "rare"]
 
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            out = pd.DataFrame([_score_local(shared.value, t) for t in batch["text"]], columns=columns)
+            out = pd.DataFrame([_look_up(shared.value, t) for t in batch["text"]], columns=columns)
             out.insert(0, "id", batch["id"].to_numpy())
             out.insert(0, "row", np.arange(row, row + len(out)))
             row += len(out)
             yield out
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    scored = cut_lineage(
+    found = cut_lineage(
         texts.mapInPandas(
-            compute,
-            f"row long, id {id_type}, n_tokens long, n_known long, base_score double, score double, "
-            "rare array<long>, times array<long>",
+            look_up, f"row long, id {id_type}, n_tokens long, n_known long, own double, classes binary, rare array<long>"
         )
     )
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
-        "row", F.col("r.rare").alias("code"), F.col("r.times").alias("times")
+    rare = found.select("row", F.posexplode("rare").alias("at", "code")).join(words, "code", "left")
+    added = rare.groupBy("row").agg(
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"),
+        F.count("n").alias("known"),
+        F.sort_array(F.collect_list(F.struct("at", F.coalesce("class", F.lit(model.unseen)).alias("class")))).alias("rare"),
     )
-    counted = rare.join(words, "code", "left")
-    added = counted.groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"),
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"),
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            path = [_score(shared.value, c, r) for c, r in zip(batch.pop("classes"), batch.pop("rare"))]
+            yield batch.assign(path=np.array(path, float))
+
+    whole = found.drop("rare").join(added, "row", "left").select(
+        "id",
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        (F.col("own") + F.coalesce("more", F.lit(0.0))).alias("own"),
+        "classes",
+        F.col("rare.class").alias("rare"),
     )
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(added, "row", "left").select(
+    scored = whole.mapInPandas(score, f"id {id_type}, n_tokens long, n_known long, own double, path double")
+    end = float(np.log10(model.ends + 0.5))
+    total = F.col("own") + F.col("path")
+    return scored.select(
         F.col("id").alias(id_col),
         "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
-        F.pow(F.lit(10.0), -(F.col("score") + more) / F.col("n_tokens")).alias("perplexity"),
+        "n_known",
+        (F.col("own") + end - F.col("n_tokens") * model.base_total).alias("base_score"),
+        total.alias("score"),
+        F.pow(F.lit(10.0), -total / F.col("n_tokens")).alias("perplexity"),
     )

@@ -214,6 +214,18 @@ def test_class_model_beats_single_words_and_sums_to_one(spark):
     assert np.allclose((10**model.transition).sum(axis=1), 1)
 
 
+def test_class_model_clusters_rare_words_too(spark):
+    # Invented words whose spelling says nothing about their kind; none is among the frequent ones for long.
+    draw = random.Random(6)
+    names = ["".join(draw.choices("abcdefghij", k=9)) for _ in range(3000)]
+    text = lambda: " ".join(draw.choice(names[k % 2 :: 2]) for k in range(100))
+    docs = odd_docs(spark, [text() for _ in range(600)])
+    model, words = class_lm.learn(docs.filter("doc_id < 560"), classes=6)
+    got = class_lm.score_texts(docs.filter("doc_id >= 560"), model, words).collect()
+    # Knowing which kind comes next halves the choice: log10(2) is 0.30.
+    assert np.mean([(r.score - r.base_score) / r.n_tokens for r in got]) > 0.25
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     tag = lambda t: {"ETag": t, "Content-Length": "9"}
     rows = [
