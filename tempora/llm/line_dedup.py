@@ -19,10 +19,10 @@ counts as at most as frequent as its first word, whose hash bucket is
 counted over the whole corpus.
 
 Odd input: NULL texts stay NULL; a line shorter than a shingle has one
-token; lines with fewer than ``min_words`` words stay; rows that share an id
-are told apart by their text, and fully repeated rows are treated alike, as
-one document.  Ids must be whole numbers; a NULL id sorts first.  Extra
-columns pass through.
+token, so it goes only if an earlier line has the same words; lines without a
+word stay; rows that share an id are told apart by their text, and fully
+repeated rows are treated alike, as one document.  Ids must be whole numbers;
+a NULL id sorts first.  Extra columns pass through.
 """
 
 from __future__ import annotations
@@ -122,21 +122,21 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def lines_to_keep(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 3
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80
 ) -> DataFrame:
     """(``doc``, ``line``) of every line that repeats no earlier one."""
     ranks = rarity_ranks(docs, text_col)
     size = F.size("codes")
     prefix = F.slice("codes", F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + 1)
-    # A line too short to judge is a class of its own, of size 0.
-    short = F.col("n_words") < min_words
+    # A line without a word is a class of its own, of size 0.
+    blank = F.col("n_words") == 0
     classes = cut_lineage(
         _with_codes(_numbered(docs, id_col, text_col), ranks)
         .select(
             F.struct("doc", "line").alias("at"),
-            F.when(short, F.col("doc")).otherwise(F.xxhash64("codes")).alias("k1"),
-            F.when(short, F.col("line")).otherwise(F.hash("codes")).alias("k2"),
-            F.when(short, 0).otherwise(size).alias("size"),
+            F.when(blank, F.col("doc")).otherwise(F.xxhash64("codes")).alias("k1"),
+            F.when(blank, F.col("line")).otherwise(F.hash("codes")).alias("k2"),
+            F.when(blank, 0).otherwise(size).alias("size"),
             prefix.alias("prefix"),
         )
         .groupBy("k1", "k2", "size")
@@ -185,10 +185,10 @@ def lines_to_keep(
 
 
 def remove_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 3
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and how many (``n_removed``)."""
-    kept = lines_to_keep(docs, id_col, text_col, percent, min_words)
+    kept = lines_to_keep(docs, id_col, text_col, percent)
     numbers = F.coalesce("numbers_", F.array().cast("array<int>"))
     stay = let(F.split(text_col, "\n"), lambda x: F.transform(numbers, lambda i: F.get(x, i)))
     return (

@@ -83,7 +83,7 @@ def test_quality_measures_against_plain_counting(spark):
 
 def test_line_dedup_equals_comparing_all_lines(spark):
     draw = random.Random(5)
-    base = [prose(s, 40) for s in range(6)] + ["short one", "a b c d", ""]
+    base = [prose(s, 40) for s in range(6)] + ["short one", "menu", "a b c d", "", " \t"]
 
     def changed(line):
         tokens = line.split()
@@ -98,9 +98,9 @@ def test_line_dedup_equals_comparing_all_lines(spark):
         for line in (text or "").split("\n"):
             tokens = line.split()
             found = {tuple(tokens[k : k + 5]) for k in range(max(1, len(tokens) - 4))}
-            if len(tokens) < 3 or not any(5 * len(found & b) >= 4 * len(found | b) for b in before):
+            if not tokens or not any(5 * len(found & b) >= 4 * len(found | b) for b in before):
                 kept.append(line)
-            if len(tokens) >= 3:
+            if tokens:
                 before.append(found)
         expected[i] = None if text is None else "\n".join(kept)
     got = line_dedup.remove_repeated_lines(odd_docs(spark, texts)).collect()
@@ -108,6 +108,13 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     assert len(got) == len(texts)
 
 
+def test_line_dedup_empties_exact_copies(spark):
+    # A made-up page with short menu lines.
+    page = "Home\nAbout us\n\n" + prose(7, 30)
+    got = sorted(line_dedup.remove_repeated_lines(odd_docs(spark, [page, page])).collect())
+    assert [(r.text, r.n_removed) for r in got] == [(page, 0), ("", 3)]
+
+
 def test_near_duplicates_equal_comparing_all_pairs(spark):
     draw = random.Random(3)
     texts = list(ODD)
