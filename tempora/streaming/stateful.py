@@ -6,13 +6,14 @@ keep their state in the query's checkpoint and write each micro-batch with
 
 Stream-specific behaviour, as Structured Streaming defines it:
 
-* Spark's watermark is ``max event time - delay`` over the previous
-  micro-batches and starts at 0; it is reported here as ``wm - 1`` (the
-  batch model's ``- 1 ms``), with 0 shown as NULL.
-* Watermarked aggregations and event-time timeouts drop rows behind the
-  watermark before user code sees them.  Late-row diversion therefore uses
-  a state function without timeout, which receives every row along with
-  the current watermark.
+* Spark's watermark only moves between micro-batches.  Window counts,
+  late-row diversion and the watermark trace therefore work out the
+  watermark each event sees from the events before it, and carry the largest
+  time so far from one micro-batch to the next in the ``clock`` table.  Their
+  results don't depend on how the input is cut into micro-batches.
+* Timers and alerts use Spark's watermark, ``max event time - delay`` over the
+  previous micro-batches; event-time timeouts drop rows behind it before user
+  code sees them.
 * A stream has no end of input: timers past the last watermark stay
   pending in state instead of firing.
 * Replayed deliveries (rows sharing ``seq``) are dropped with a streaming
@@ -22,7 +23,7 @@ Stream-specific behaviour, as Structured Streaming defines it:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tempora.functions.text import field, java_split, strict_seconds_to_ms
 from tempora.functions.time import tumbling_start
+from tempora.operators.watermarks import count_per_window, late_by_window, with_watermark_before
 from tempora.schemas import SENSOR_READINGS
-from tempora.sinks import read_latest, read_table, write_batch
+from tempora.sinks import read_table, table_exists, write_batch
 from tempora.streaming.jobs import (
     StreamRun,
     _foreach,
@@ -67,13 +69,41 @@ def _seconds(ms: int) -> str:
     return f"{int(ms)} milliseconds"
 
 
-def _spark_watermark(state: GroupState) -> int | None:
-    wm = state.getCurrentWatermarkMs()
-    return None if wm is None or wm <= 0 else int(wm) - 1
+def _on_each_batch(events: DataFrame, run: StreamRun, delay_ms: int, write: Callable[[DataFrame, int], None]) -> None:
+    """Run ``events`` through ``write``, each with the watermark it saw (``wm_before``)."""
+    clock = run.table("clock")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.select("seq", "key", "ts_ms").persist()
+        try:
+            carried = None
+            if table_exists(spark, clock):
+                earlier = read_table(spark, clock).filter(F.col("batch_id") < batch_id)
+                carried = earlier.agg(F.max("ts_ms")).first()[0]
+            write_batch(batch.agg(F.max("ts_ms").alias("ts_ms")), clock, batch_id)
+            marked = with_watermark_before(batch, delay_ms)
+            if carried is not None:
+                least = F.lit(carried).cast("bigint") - F.lit(delay_ms + 1).cast("bigint")
+                marked = marked.withColumn("wm_before", F.greatest("wm_before", least))
+            write(marked, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(_foreach(run, handle, events))
 
 
 # --- event-time window counts -------------------------------------------------
 
+WINDOW_COUNT = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("window_start", T.LongType()),
+        T.StructField("window_end", T.LongType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+
 
 def window_counts_stream_run(
     spark: SparkSession,
@@ -83,35 +113,24 @@ def window_counts_stream_run(
     delay_ms: int = 5000,
     max_files: int | None = None,
 ) -> None:
-    """Events per key and window; Spark drops rows behind the watermark.
+    """Events per key and window, without those whose window had closed.
 
-    Counts are upserted as windows change, so every window with an
-    accepted row is in the table, including those still open at the end.
+    Each micro-batch adds its own counts; a window's count is their sum.
     """
-    events = keyed_events_stream(spark, source, max_files).withWatermark("ts", _seconds(delay_ms))
-    counts = events.groupBy(
-        "key", F.window("ts", _seconds(size_ms)).alias("w")
-    ).agg(F.count(F.lit(1)).alias("count"))
-    counts = counts.select(
-        "key",
-        (F.unix_micros(F.col("w.start")) / 1000).cast("bigint").alias("window_start"),
-        (F.unix_micros(F.col("w.end")) / 1000).cast("bigint").alias("window_end"),
-        "count",
-    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, run.table("window_counts"), batch_id)
+    def write(marked: DataFrame, batch_id: int) -> None:
+        on_time = marked.filter(~late_by_window(size_ms))
+        write_batch(count_per_window(on_time, size_ms), run.table("window_counts"), batch_id)
 
-    run_available(_foreach(run, handle, counts, mode="update"))
+    _on_each_batch(keyed_events_stream(spark, source, max_files), run, delay_ms, write)
 
 
 def window_count_event_time_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Counts per key and 5 s window with a 5 s watermark, from the stream."""
     run = _new_run(spark, "window_counts", run_dir)
     window_counts_stream_run(spark, source_of(spark, data_dir, "event_lines"), run, max_files=max_files)
-    return read_latest(spark, run.table("window_counts"), ["key", "window_start"]).select(
-        "key", "window_start", "window_end", "count"
-    )
+    counts = table_or_empty(spark, run.table("window_counts"), WINDOW_COUNT)
+    return counts.groupBy("key", "window_start", "window_end").agg(F.sum("count").alias("count"))
 
 
 # --- late-row diversion and watermark reports --------------------------------
@@ -122,55 +141,10 @@ TAGGED_EVENT = T.StructType(
         T.StructField("key", T.StringType()),
         T.StructField("ts_ms", T.LongType()),
         T.StructField("wm_before", T.LongType()),
-        T.StructField("late", T.BooleanType()),
     ]
 )
 
 
-def _tagger(size_ms: int | None):
-    def tag(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        wm = _spark_watermark(state)
-        for pdf in batches:
-            ts = pdf["ts_ms"].astype("int64")
-            if wm is None:
-                late = pd.Series(False, index=pdf.index)
-            elif size_ms is None:
-                late = ts < wm
-            else:
-                end = ts - (ts % size_ms) + size_ms
-                late = end - 1 <= wm
-            yield pd.DataFrame(
-                {
-                    "seq": pdf["seq"].astype("int64"),
-                    "key": pdf["key"],
-                    "ts_ms": ts,
-                    "wm_before": pd.array([wm] * len(pdf), dtype="Int64"),
-                    "late": late.astype(bool),
-                }
-            )
-
-    return tag
-
-
-def tag_late_stream(events: DataFrame, size_ms: int | None, delay_ms: int = 0) -> DataFrame:
-    """Each event with the watermark in force and whether it is late.
-
-    With ``size_ms`` a row is late when its window had closed, otherwise
-    when its time is behind the watermark.
-    """
-    return (
-        events.withWatermark("ts", _seconds(delay_ms))
-        .groupBy("key")
-        .applyInPandasWithState(
-            _tagger(size_ms),
-            outputStructType=TAGGED_EVENT,
-            stateStructType="unused int",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-
-
 def late_side_output_stream_run(
     spark: SparkSession,
     source: str,
@@ -180,15 +154,13 @@ def late_side_output_stream_run(
     max_files: int | None = None,
 ) -> None:
     """Late events to the ``late_events`` table, on-time events to ``on_time``."""
-    tagged = tag_late_stream(keyed_events_stream(spark, source, max_files), size_ms, delay_ms)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch.filter("late").drop("late"), run.table("late_events"), batch_id)
-        write_batch(batch.filter("NOT late").drop("late"), run.table("on_time"), batch_id)
-        batch.unpersist()
+    def write(marked: DataFrame, batch_id: int) -> None:
+        late = late_by_window(size_ms)
+        write_batch(marked.filter(late), run.table("late_events"), batch_id)
+        write_batch(marked.filter(~late), run.table("on_time"), batch_id)
 
-    run_available(_foreach(run, handle, tagged))
+    _on_each_batch(keyed_events_stream(spark, source, max_files), run, delay_ms, write)
 
 
 def late_side_output_stream(
@@ -215,15 +187,11 @@ def watermark_trace_stream(
     spark: SparkSession, data_dir: str, run_dir: str | None = None, delay_ms: int = 0,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Each event with the stream's watermark when its micro-batch ran."""
+    """Each event with the watermark it saw on arrival."""
     run = _new_run(spark, "watermark_trace", run_dir)
-    tagged = tag_late_stream(keyed_events_stream(spark, source_of(spark, data_dir, "event_lines"), max_files), None, delay_ms)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.drop("late"), run.table("trace"), batch_id)
-
-    run_available(_foreach(run, handle, tagged))
-    return read_table(spark, run.table("trace")).drop("batch_id")
+    events = keyed_events_stream(spark, source_of(spark, data_dir, "event_lines"), max_files)
+    _on_each_batch(events, run, delay_ms, lambda marked, batch_id: write_batch(marked, run.table("trace"), batch_id))
+    return table_or_empty(spark, run.table("trace"), TAGGED_EVENT).select("seq", "key", "ts_ms", "wm_before")
 
 
 # --- timers --------------------------------------------------------------------

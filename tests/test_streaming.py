@@ -169,6 +169,27 @@ def test_processing_time_windows_cover_every_reading(spark, data_root, tmp_path)
     assert {r["id"] for r in stats.select("id").distinct().collect()} == ids
 
 
+@pytest.mark.parametrize(
+    "stream, batch",
+    [
+        ("late_side_output_stream", "late_window_counts"),
+        ("watermark_trace_stream", "watermark_trace"),
+        ("window_count_event_time_stream", "window_count_event_time"),
+    ],
+)
+def test_lateness_does_not_depend_on_batches(spark, data_root, tmp_path, stream, batch):
+    from tempora.plans import jobs
+    from tempora.streaming import stateful
+
+    src, live, add_rest = staged(data_root, "event_lines", tmp_path)
+    add_rest()
+    plain = lambda df: sorted(map(repr, df.collect()))
+    want = getattr(jobs, batch)(spark, src)
+    for folder, run, files in ((src, "whole", None), (os.path.dirname(live), "parts", 2)):
+        got = getattr(stateful, stream)(spark, folder, run_dir=str(tmp_path / run), max_files=files)
+        assert plain(got.select(want.columns)) == plain(want)
+
+
 def test_late_diversion_keeps_every_event_once(spark, data_root, tmp_path):
     from tempora.plans import jobs
     from tempora.streaming import stateful
