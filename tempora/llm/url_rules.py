@@ -61,6 +61,11 @@ def _segments(path: str) -> list[str]:
     return [s for s in path.replace("/", "/\0").split("\0") if s]
 
 
+def _rank(rule: UrlRule) -> tuple[int, bool, str]:
+    """The fitting rule that ranks highest wins: the longest, then a block, then by address."""
+    return len(rule.address), rule.verdict == BLOCK, rule.address
+
+
 class RuleTrie:
     """Longest-match lookup of rules by host labels and path segments."""
 
@@ -91,7 +96,7 @@ class RuleTrie:
             while below is not None:
                 rest = segments[depth] if depth < len(segments) else ""
                 for start, rule in below.get("", {}).items():
-                    if rest.startswith(start) and (best is None or len(rule.address) >= len(best.address)):
+                    if rest.startswith(start) and (best is None or _rank(rule) > _rank(best)):
                         best = rule
                 below = below.get(rest) if rest else None
                 depth += 1
@@ -135,6 +140,7 @@ def _by_join(urls: DataFrame, rules: DataFrame, found: str) -> DataFrame:
             .alias("folder"),
         )
     )
+    # The order of _rank.
     rank = F.struct(F.length("address"), F.col("verdict") == BLOCK, "address")
     best = (
         keys.join(rules, ["rule_host", "folder"])

@@ -45,6 +45,14 @@ def test_url_rules_by_trie_and_by_join(spark):
         assert {r.url: (r.rule, r.verdict) for r in rows} == expected
 
 
+def test_equally_long_url_rules_rank_alike_by_trie_and_by_join(spark):
+    rules = [url_rules.UrlRule(*r) for r in [("allow", "ab.c/"), ("block", "c/en/"), ("allow", "xy.d/"), ("allow", "d/en/")]]
+    pages = spark.createDataFrame([("http://ab.c/en/x",), ("http://xy.d/en/x",)], "url string")
+    for limit in (100, 2):
+        rows = url_rules.judge_urls(pages, rules, max_trie_rules=limit).collect()
+        assert {(r.rule, r.verdict) for r in rows} == {("c/en/", "block"), ("xy.d/", "allow")}
+
+
 def test_language_by_compression(spark):
     # Two made-up languages with syllables of their own.
     def text(syllables, seed):
