@@ -16,11 +16,11 @@ order column instead:
    aggregate, so the reduction is map-side combined;
 3. a prefix over the small summary gives each (key, bucket) its carry-in
    from all earlier buckets;
-4. the carry-in is joined back, and a window partitioned by (key, bucket)
-   finishes the prefix inside the bucket.
+4. the carry-in joins each bucket as one more row ahead of the others, and a
+   window partitioned by (key, bucket) finishes the prefix inside the bucket.
 
-The summary holds at most ``keys x buckets`` rows and the unkeyed form at
-most ``max_buckets`` rows, which is the only case where it is broadcast.
+The rows themselves are shuffled once.  The summary holds at most
+``keys x buckets`` rows and the unkeyed form at most ``max_buckets`` rows.
 A hot key is spread over all its buckets, so no task sorts more than one
 bucket of one key.  The bucket count follows the row count
 (``rows_per_bucket``), so the per-task sort stays the same size as data
@@ -36,11 +36,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# About a million rows per bucket; at most 2**18 buckets, so the unkeyed
-# summary that is broadcast stays under about 262k small rows (a few MB).
+# About a million rows per bucket; at most 2**18 buckets, so one task can put
+# the unkeyed summary in order.
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 18
 _BUCKET = "_pfx_bucket"
+_IS_ROW = "_pfx_is_row"
 
 
 @dataclass(frozen=True)
@@ -118,16 +119,6 @@ def _window_agg(kind: str, value: Column, w: Window) -> Column:
     raise ValueError(f"unknown prefix kind {kind!r}")
 
 
-def _combine(kind: str, carry: Column, local: Column) -> Column:
-    if kind == "max":
-        return F.greatest(carry, local)
-    if kind == "min":
-        return F.least(carry, local)
-    if kind == "sum":
-        return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
-    return F.coalesce(local, carry)
-
-
 def ordered_prefix(
     df: DataFrame,
     specs: Sequence[Prefix],
@@ -177,10 +168,10 @@ def ordered_prefix(
     source = tagged if summary_from is None else bucketed(summary_from)
 
     # Per (key, bucket) summary, then the carry-in from earlier buckets.
-    # A lone "last" needs only the rows carrying a value: filtering first
-    # keeps the (sort-based) struct aggregate off the other rows.
+    # A lone "last" over several order columns needs only the rows carrying a
+    # value: filtering first keeps its sort-based aggregate off the others.
     aggs = [_summary_agg(s, order_cols).alias(f"_pfx_sum_{i}") for i, s in enumerate(specs)]
-    if len(specs) == 1 and specs[0].kind == "last":
+    if len(specs) == 1 and specs[0].kind == "last" and len(order) > 1:
         # Every bucket still needs a summary row to receive its carry-in.
         present = source.select(*keys, _BUCKET).distinct()
         values = source.filter(specs[0].value.isNotNull()).groupBy(*keys, _BUCKET).agg(*aggs)
@@ -191,32 +182,27 @@ def ordered_prefix(
     carry = summary.select(
         *keys,
         _BUCKET,
-        *[
-            _window_agg(s.kind, F.col(f"_pfx_sum_{i}"), before).alias(f"_pfx_carry_{i}")
-            for i, s in enumerate(specs)
-        ],
+        F.lit(0).alias(_IS_ROW),
+        *[_window_agg(s.kind, F.col(f"_pfx_sum_{i}"), before).alias(f"_pfx_{i}") for i, s in enumerate(specs)],
     )
 
-    if keys:
-        left = tagged.alias("_l")
-        right = carry.alias("_r")
-        cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
-        cond.append(F.col(f"_l.{_BUCKET}") == F.col(f"_r.{_BUCKET}"))
-        joined = left.join(right, cond, "left").select(
-            "_l.*", *[F.col(f"_r._pfx_carry_{i}") for i in range(len(specs))]
-        )
-    else:
-        # At most max_buckets rows: a proven bound, so it is broadcast.
-        joined = tagged.join(F.broadcast(carry), _BUCKET, "left")
-
-    end = 0 if inclusive else -1
+    # The carry-in enters each bucket as a row ahead of its facts, so the
+    # facts are shuffled once, for the window, and never joined.
+    rows = tagged.select(
+        "*", F.lit(1).alias(_IS_ROW), *[s.value.alias(f"_pfx_{i}") for i, s in enumerate(specs)]
+    )
     inside = (
         Window.partitionBy(*keys, _BUCKET)
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, end)
+        .orderBy(_IS_ROW, *order_cols)
+        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    )
+    finished = [_window_agg(s.kind, F.col(f"_pfx_{i}"), inside) for i, s in enumerate(specs)]
+    out = rows.unionByName(carry, allowMissingColumns=True).select(
+        *[F.col(c) for c in df.columns if c not in {s.out for s in specs}],
+        _IS_ROW,
+        *[
+            (F.coalesce(value, F.lit(0)) if s.kind == "sum" else value).alias(s.out)
+            for s, value in zip(specs, finished)
+        ],
     )
-    out = joined
-    for i, s in enumerate(specs):
-        local = _window_agg(s.kind, s.value, inside)
-        out = out.withColumn(s.out, _combine(s.kind, F.col(f"_pfx_carry_{i}"), local))
-    return out.drop(_BUCKET, *[f"_pfx_carry_{i}" for i in range(len(specs))])
+    return out.filter(F.col(_IS_ROW) == 1).drop(_IS_ROW)

@@ -59,3 +59,13 @@ def test_hot_key_is_split_over_buckets(spark):
     assert hot_buckets >= 25
     hot = [r["n"] for r in out.filter("k = 'hot'").orderBy("seq").collect()]
     assert hot == list(range(1, n // 3 + 1))
+
+
+@pytest.mark.parametrize("name", ["running_max_per_sensor", "running_word_count", "temperature_resets"])
+def test_facts_are_shuffled_once(spark, data_root, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    plan = physical_plan(df)
+    # One exchange for the bucket summary's partial sums, one that puts the
+    # summary in order, and one for the facts with their carry-ins; no join.
+    assert plan.count("Exchange hashpartitioning") <= 3, plan
+    assert "Join" not in plan, plan
