@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,28 +45,39 @@ def state_root(spark: SparkSession) -> str:
     return root
 
 
-def cut_lineage(df):
-    """Write ``df`` as a Parquet table in the shared checkpoint folder and
-    return a frame reading it back.
+class ScratchTable:
+    """``df`` written as a Parquet table in the shared checkpoint folder; ``frame`` reads it.
 
     The plan above it is computed once; later steps - and a retry after a
     lost executor - read the written files instead of replaying it.  The
-    folder is new for every call and lives under ``spark.checkpoint.dir``,
+    folder is new for every table and lives under ``spark.checkpoint.dir``,
     never on a machine-local path.  Nothing reads this write's shuffle files
     again, so Spark is told to remove them when it ends.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, "stage")
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.parquet(path)
+
+    def __init__(self, df: DataFrame):
+        self._spark = df.sparkSession
+        self._path = new_run_dir(self._spark, "stage")
+        before = self._spark.conf.get(SHUFFLE_CLEANUP, None)
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(self._path)
+        finally:
+            if before is None:
+                self._spark.conf.unset(SHUFFLE_CLEANUP)
+            else:
+                self._spark.conf.set(SHUFFLE_CLEANUP, before)
+        self.frame = self._spark.read.parquet(self._path)
+
+    def remove(self) -> None:
+        """Delete the table's own folder, once nothing needs ``frame`` any more."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back."""
+    return ScratchTable(df).frame
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
