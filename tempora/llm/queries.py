@@ -1,7 +1,8 @@
 """The corpus operators applied to whole tables with production parameters.
 
 Every function takes a session and the folder holding the tables
-``documents``, ``pages``, ``labels`` and ``benchmark`` as Parquet, and
+``documents``, ``pages``, ``labels``, ``benchmark``, ``embeddings`` and
+``conversations`` as Parquet, and
 returns one row per input row (or piece) with ids and results.
 """
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tempora.llm import (
     class_lm,
+    conversation_trie,
     decontaminate,
     language,
     line_dedup,
@@ -20,9 +22,12 @@ from tempora.llm import (
     quality_model,
     quality_rules,
     url_rules,
+    vector_codes,
+    vector_search,
 )
 from tempora.llm.text import fold
 from tempora.llm.url_rules import ALLOW, BLOCK, UrlRule
+from tempora.session import cut_lineage
 
 URL_RULES = (
     UrlRule(BLOCK, "net/"),
@@ -116,3 +121,32 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and coding error of every vector, with the error summed over its label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = vector_codes.compress_vectors(vectors, "vec_id", "embedding")
+    coded = cut_lineage(coded.drop("embedding"))
+    return vector_codes.add_group_error(coded, "label", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the largest inner product for every 50th vector id."""
+    found = vector_search.search_vectors(
+        _table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0
+    )
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes of the prefix tree over conversations that take up an earlier one.
+
+    Conversations of a hundred begin with up to five turns of the first of them.
+    """
+    turns = cut_lineage(conversation_trie.turn_prints(_table(spark, data_dir, "conversations")))
+    base = F.col("conv_id") - F.col("conv_id") % 100
+    rebuilt = cut_lineage(conversation_trie.rebuild(turns, base, fold(F.col("conv_id"), 6), most=5))
+    return conversation_trie.prefix_tree(rebuilt)
