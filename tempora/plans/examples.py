@@ -255,8 +255,7 @@ class RisingAsWritten(hooks.KeyedFunction):
 def udf_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising alerts through the keyed-process hook, on the replayed clock."""
     r = _readings(spark, data_dir)
-    rows = r.filter(F.col("temperature").isNotNull())
-    rows = with_clock(rows, bounds=bounds_of(r.select("seq"), "seq"))
+    rows = with_clock(r, bounds=bounds_of(r.select("seq"), "seq")).filter(F.col("temperature").isNotNull())
     return hooks.keyed_process(
         rows.select("id", "seq", "temperature", "clock"),
         RisingAsWritten,

@@ -16,7 +16,7 @@ def _nan(x) -> bool:
 
 def rising_alerts(rows, wait_ms=2000, sustained=False):
     """rows: iterable of (seq, id, ts_ms, temperature); returns sorted (id, fire_ms)."""
-    rows = sorted((r for r in rows if r[3] is not None), key=lambda r: r[0])
+    rows = sorted(rows, key=lambda r: r[0])
     clock = None
     timers: list[tuple[int, str]] = []  # heap of (time, id)
     live: set[tuple[str, int]] = set()
@@ -36,6 +36,8 @@ def rising_alerts(rows, wait_ms=2000, sustained=False):
     for seq, key, ts, temp in rows:
         clock = ts if clock is None else max(clock, ts)
         fire_until(clock)
+        if temp is None:
+            continue
         if sustained:
             first = key not in last
             prev = last.get(key)
