@@ -8,7 +8,7 @@ sensor is combined map-side and never gathered in one task.
 NaN handling: Spark ranks NaN above every number, so ``max`` already
 returns NaN when a window holds one.  ``min`` would skip it, so a
 ``bool_or(isnan)`` flag forces NaN where a NaN must propagate.  Means are
-summed as decimals, which makes them exact and independent of row order.
+sums of doubles over counts.
 """
 
 from __future__ import annotations
@@ -169,3 +169,31 @@ def window_high_low_counts(
     return agg.filter(F.col("readings") > 0).select(
         "id", "window_start", _bounds(size_ms), "high", "low", "readings", "dropped"
     )
+
+
+def window_published_and_final(
+    rows: DataFrame, size_ms: int = 5000, dropped: str = "_dropped"
+) -> DataFrame:
+    """High and low per sensor and window, from on-time readings and from all.
+
+    ``published_high`` and ``published_low`` leave out the rows whose boolean
+    ``dropped`` column holds and are NULL for a window without others;
+    ``late_readings`` counts the temperatures left out.
+    """
+    t = F.col("temperature")
+    on_time = F.when(~F.col(dropped), t)
+    return (
+        _windowed(rows, size_ms)
+        .groupBy("id", "window_start")
+        .agg(
+            F.max(on_time).alias("published_high"),
+            nan_min(on_time).alias("published_low"),
+            F.max(t).alias("high"),
+            nan_min(t).alias("low"),
+            F.count_if(F.col(dropped)).alias("late_readings"),
+        )
+        .select(
+            "id", "window_start", _bounds(size_ms),
+            "published_high", "published_low", "high", "low", "late_readings",
+        )
+    )

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tempora.functions.time import format_ms, tumbling_start
 from tempora.operators import alerts, events, gates, readings, watermarks, windows, words
 from tempora.operators.prefix import Bounds, bounds_of
-from tempora.session import use_utc
+from tempora.session import new_run_dir, use_utc
+from tempora.sinks.merge import merge_into, read_merged
 from tempora.sources.feeds import read_feed
 
 
@@ -145,9 +146,16 @@ def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.quality_report(r, bounds=_seq_bounds(r))
 
 
-def latest_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's latest reading by time, ties to the later arrival."""
-    return readings.latest_per_sensor(_feed(spark, data_dir, "sensor_readings"))
+def latest_reading_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Each sensor's latest reading by time, ties to the later arrival.
+
+    The folder's readings are merged into the table at ``table_dir`` (a new one
+    by default); a reading only replaces an older one.
+    """
+    table = table_dir or new_run_dir(spark, "latest_reading")
+    latest = readings.latest_per_sensor(_feed(spark, data_dir, "sensor_readings"))
+    merge_into(latest, table, ["id"], ["ts_ms", "seq"])
+    return read_merged(spark, table)
 
 
 # --- running aggregates ---------------------------------------------------

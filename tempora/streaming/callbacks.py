@@ -8,10 +8,6 @@ what the callbacks emitted together with the changed contexts.  A micro-batch th
 is replayed reads the same earlier folders and rewrites its own, so a stop, a
 crash or other batch boundaries change nothing.
 
-Every ``FULL_EVERY`` micro-batches the contexts of untouched keys are written
-again too.  A micro-batch thus reads a bounded number of folders, and older
-ones can be archived.
-
 A stream has no end, but a result asked for at some moment does:
 :func:`keyed_results` fires the timers that are pending then, without changing the
 saved contexts, so that the stream can go on afterwards.
@@ -36,8 +32,8 @@ from tempora.plans.examples import RisingAsWritten, SwitchGateCo
 from tempora.schemas import SENSOR_READINGS
 from tempora.sinks import read_table, table_exists, write_batch
 from tempora.streaming.jobs import StreamRun, _foreach, _new_run, open_stream, run_available, source_of
+from tempora.streaming.state import is_full, latest_values
 
-FULL_EVERY = 16
 SAVED = "_saved"
 STEPS = "steps"
 
@@ -105,17 +101,6 @@ def _scan(rows: DataFrame, saved: DataFrame | None, make_fn, key, order, clock,
     )
 
 
-def _contexts(spark: SparkSession, run: StreamRun, batch_id: int, key: Sequence[str]) -> DataFrame | None:
-    """The latest saved context of every key before micro-batch ``batch_id``."""
-    if batch_id == 0 or not table_exists(spark, run.table(STEPS)):
-        return None
-    full = (batch_id - 1) // FULL_EVERY * FULL_EVERY
-    steps = read_table(spark, run.table(STEPS)).filter(
-        (F.col("batch_id") >= full) & (F.col("batch_id") < batch_id) & F.col(SAVED).isNotNull()
-    )
-    return steps.groupBy(*_key_names(key)).agg(F.max_by(SAVED, "batch_id").alias(SAVED))
-
-
 def keyed_step(
     rows: DataFrame,
     run: StreamRun,
@@ -127,15 +112,15 @@ def keyed_step(
     schema: T.StructType,
 ) -> None:
     """Run one micro-batch through the callbacks and write its folder."""
-    saved = _contexts(rows.sparkSession, run, batch_id, key)
     names = _key_names(key)
+    saved = latest_values(rows.sparkSession, run.table(STEPS), names, SAVED, batch_id)
     resumed, idle = saved, None
     if saved is not None:
         here = rows.select(*[F.col(k).alias(f"{n}_here") for k, n in zip(key, names)]).distinct()
         same = reduce(Column.__and__, [F.col(n).eqNullSafe(F.col(f"{n}_here")) for n in names])
         resumed, idle = saved.join(here, same, "left_semi"), saved.join(here, same, "left_anti")
     out = _scan(rows, resumed, make_fn, key, order, clock, schema, finish=False)
-    if idle is not None and batch_id % FULL_EVERY == 0:
+    if idle is not None and is_full(batch_id):
         out = out.unionByName(idle, allowMissingColumns=True)
     write_batch(out, run.table(STEPS), batch_id)
 
@@ -157,7 +142,7 @@ def keyed_results(
         return _scan(waiting, None, make_fn, key, order, clock, schema, finish=True).select(*names)
     steps = read_table(spark, run.table(STEPS))
     last = steps.agg(F.max("batch_id")).first()[0]
-    saved = None if last is None else _contexts(spark, run, last + 1, key)
+    saved = None if last is None else latest_values(spark, run.table(STEPS), _key_names(key), SAVED, last + 1)
     rest = _scan(waiting, saved, make_fn, key, order, clock, schema, finish=True)
     return steps.filter(F.col(SAVED).isNull()).select(*names).union(rest.select(*names))
 

@@ -7,7 +7,7 @@ import pytest
 
 from tempora.plans.expected import expected_sql
 from tempora.schemas import SENSOR_READINGS
-from tempora.streaming import callbacks
+from tempora.streaming import callbacks, state
 from tests.brute import rising_alerts
 from tests.compare import assert_same
 from tests.test_streaming import _write_part, staged
@@ -20,7 +20,7 @@ def rows_of(path):
 
 @pytest.mark.parametrize("full_every", [2, 16])
 def test_keyed_callbacks_equal_one_pass(spark, data_root, tmp_path, monkeypatch, full_every):
-    monkeypatch.setattr(callbacks, "FULL_EVERY", full_every)
+    monkeypatch.setattr(state, "FULL_EVERY", full_every)
     src, live, add_rest = staged(data_root, "sensor_readings", tmp_path)
     want = rising_alerts(rows_of(os.path.join(src, "sensor_readings.parquet")))
     run = str(tmp_path / "run")
