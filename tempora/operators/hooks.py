@@ -412,7 +412,7 @@ class KeyedFunction:
         pass
 
 
-class _KeyedRunner:
+class KeyedRunner:
     def __init__(self, make_fn, clock, columns, fire_at_end):
         self.make_fn = make_fn
         self.clock = clock
@@ -467,7 +467,7 @@ def keyed_process(
         df,
         by=key,
         order=order,
-        make_processor=lambda: _KeyedRunner(make_fn, clock, columns, fire_at_end),
+        make_processor=lambda: KeyedRunner(make_fn, clock, columns, fire_at_end),
         schema=schema,
     )
 
@@ -486,7 +486,7 @@ class CoFunction:
         pass
 
 
-class _CoAsKeyed(KeyedFunction):
+class CoAsKeyed(KeyedFunction):
     def __init__(self, co: CoFunction, side: str):
         self.co = co
         self.side = side
@@ -501,7 +501,7 @@ class _CoAsKeyed(KeyedFunction):
         self.co.on_timer(at, ctx)
 
 
-def _tag_union(first: DataFrame, second: DataFrame, rank_first: int, rank_second: int) -> DataFrame:
+def tag_union(first: DataFrame, second: DataFrame, rank_first: int, rank_second: int) -> DataFrame:
     a = first.withColumn("_input", F.lit(1)).withColumn("_rank", F.lit(rank_first))
     b = second.withColumn("_input", F.lit(2)).withColumn("_rank", F.lit(rank_second))
     return a.unionByName(b, allowMissingColumns=True)
@@ -523,10 +523,10 @@ def co_process_keyed(
     At equal times timers act first, then the second input (control rows
     such as commands, when ``second_first``), then the first input.
     """
-    merged = _tag_union(first, second, 1 if second_first else 0, 0 if second_first else 1)
+    merged = tag_union(first, second, 1 if second_first else 0, 0 if second_first else 1)
     return keyed_process(
         merged,
-        lambda: _CoAsKeyed(make_fn(), "_input"),
+        lambda: CoAsKeyed(make_fn(), "_input"),
         key=[key],
         order=[ts, "_rank", order],
         clock=ts,
@@ -556,10 +556,10 @@ def co_flat_map_broadcast(
         shards = max(1, data.sparkSession.sparkContext.defaultParallelism)
     d = data.withColumn("_shard", F.pmod(F.xxhash64(F.col(order)), F.lit(shards)).cast("int"))
     c = control.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    merged = _tag_union(d, c, 1, 0)
+    merged = tag_union(d, c, 1, 0)
     return keyed_process(
         merged,
-        lambda: _CoAsKeyed(make_fn(), "_input"),
+        lambda: CoAsKeyed(make_fn(), "_input"),
         key=["_shard"],
         order=[ts, "_rank", order],
         clock=ts,

@@ -25,35 +25,20 @@ from pyspark.sql import types as T
 
 from tempora.operators.alerts import ALERT_SCHEMA, with_clock
 from tempora.operators.gates import valid_commands
-from tempora.operators.hooks import CoFunction, KeyedFunction, _CoAsKeyed, _KeyedRunner, _tag_union
+from tempora.operators.hooks import CoFunction, KeyedFunction, CoAsKeyed, KeyedRunner, tag_union
 from tempora.operators.prefix import bounds_of
 from tempora.operators.scan import ordered_scan
 from tempora.plans.examples import RisingAsWritten, SwitchGateCo
 from tempora.schemas import SENSOR_READINGS
-from tempora.sinks import read_table, table_exists, write_batch
+from tempora.sinks import read_table, write_batch
 from tempora.streaming.jobs import StreamRun, _foreach, _new_run, open_stream, run_available, source_of
-from tempora.streaming.state import is_full, latest_values
+from tempora.streaming.state import Aligned, is_full, last_batch, latest_values, running_largest
 
 SAVED = "_saved"
 STEPS = "steps"
 
 
-def running_largest(
-    run: StreamRun, batch: DataFrame, values: dict[str, Column], batch_id: int
-) -> tuple[dict[str, int | None], dict[str, int | None]]:
-    """Largest ``values`` of all earlier micro-batches, and with this one's, which are noted."""
-    spark, clock = batch.sparkSession, run.table("clock")
-    before = dict.fromkeys(values)
-    if table_exists(spark, clock):
-        earlier = read_table(spark, clock).filter(F.col("batch_id") < batch_id)
-        before = earlier.agg(*[F.max(name).alias(name) for name in values]).first().asDict()
-    here = batch.agg(*[F.max(value).cast("long").alias(name) for name, value in values.items()])
-    write_batch(here, clock, batch_id)
-    now = here.first().asDict()
-    return before, {n: max((x for x in (before[n], now[n]) if x is not None), default=None) for n in values}
-
-
-class _Resumed(_KeyedRunner):
+class _Resumed(KeyedRunner):
     """A keyed runner that starts from a saved context and saves it again at the end."""
 
     def __init__(self, make_fn, clock, columns, width, finish):
@@ -138,13 +123,13 @@ def keyed_results(
     """Everything emitted so far, and what ``waiting`` rows and pending timers would
     emit if the input ended here."""
     names = schema.fieldNames()
-    if not table_exists(spark, run.table(STEPS)):
+    last = last_batch(spark, run.table(STEPS))
+    if last is None:
         return _scan(waiting, None, make_fn, key, order, clock, schema, finish=True).select(*names)
-    steps = read_table(spark, run.table(STEPS))
-    last = steps.agg(F.max("batch_id")).first()[0]
-    saved = None if last is None else latest_values(spark, run.table(STEPS), _key_names(key), SAVED, last + 1)
+    saved = latest_values(spark, run.table(STEPS), _key_names(key), SAVED, last + 1)
     rest = _scan(waiting, saved, make_fn, key, order, clock, schema, finish=True)
-    return steps.filter(F.col(SAVED).isNull()).select(*names).union(rest.select(*names))
+    steps = read_table(spark, run.table(STEPS)).filter(F.col(SAVED).isNull())
+    return steps.select(*names).union(rest.select(*names))
 
 
 # --- one input --------------------------------------------------------------------
@@ -188,6 +173,35 @@ def udf_keyed_process_stream(
     return keyed_results(spark, run, nothing, **how)
 
 
+class RisingSustained(KeyedFunction):
+    """An alert once the temperature has risen, without a fall, for the whole wait."""
+
+    def __init__(self, wait_ms: int = 2000):
+        self.wait = wait_ms
+
+    def process_element(self, row, ctx):
+        temp, prev, timer = row["temperature"], ctx.state.get("last"), ctx.state.get("timer")
+        ctx.state["last"] = temp
+        if prev is None or temp < prev:
+            if timer is not None:
+                ctx.delete_timer(timer)
+            ctx.state["timer"] = None
+        elif temp > prev and timer is None:
+            ctx.state["timer"] = ctx.now + self.wait
+            ctx.register_timer(ctx.now + self.wait)
+
+    def on_timer(self, at, ctx):
+        ctx.emit(ctx.key[0], at)
+        ctx.state["timer"] = None
+
+
+def rising_alert_stream(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, wait_ms: int = 2000, max_files: int | None = None
+) -> DataFrame:
+    """Sustained rising alerts per sensor; the clock is the largest reading time so far."""
+    return udf_keyed_process_stream(spark, data_dir, run_dir, lambda: RisingSustained(wait_ms), max_files=max_files)
+
+
 # --- two inputs -------------------------------------------------------------------
 
 
@@ -204,39 +218,23 @@ def udf_co_process_stream(
 
     Callbacks see both streams in time order: timers first, then commands, then
     readings.  Rows are therefore held back until both streams are ``lateness_ms``
-    past them.  A row that arrives later still is too late for its place and goes
-    to the ``late`` table instead.  The default callback is the switch gate.
+    past them.  The default callback is the switch gate.
     """
     run = _new_run(spark, "co_process", run_dir)
     how = {
-        "make_fn": lambda: _CoAsKeyed(make_fn(), "_input"),
+        "make_fn": lambda: CoAsKeyed(make_fn(), "_input"),
         "key": ["id"],
         "order": ["ts_ms", "_rank", "seq"],
         "clock": "ts_ms",
         "schema": schema,
     }
 
-    def limit(largest: dict[str, int | None]) -> Column:
-        """The time up to which rows are complete; NULL while a stream is silent."""
-        seen = list(largest.values())
-        return F.lit(None if None in seen else min(seen) - lateness_ms).cast("long")
-
-    def held(batch_id: int) -> DataFrame:
-        return read_table(spark, run.table("held")).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    aligned = Aligned(run, lateness_ms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            times = {f"input_{i}": F.when(F.col("_input") == i, F.col("ts_ms")) for i in (1, 2)}
-            before, now = running_largest(run, batch, times, batch_id)
-            late = F.coalesce(F.col("ts_ms") <= limit(before), F.lit(False))
-            write_batch(batch.filter(late), run.table("late"), batch_id)
-            waiting = batch.filter(~late)
-            if batch_id > 0:
-                waiting = waiting.unionByName(held(batch_id - 1))
-            ready = F.coalesce(F.col("ts_ms") <= limit(now), F.lit(False))
-            write_batch(waiting.filter(~ready), run.table("held"), batch_id)
-            keyed_step(waiting.filter(ready), run, batch_id, **how)
+            keyed_step(aligned.release(batch, batch_id), run, batch_id, **how)
         finally:
             batch.unpersist()
 
@@ -244,10 +242,13 @@ def udf_co_process_stream(
         open_stream(spark, source_of(spark, data_dir, name), name, max_files)
         for name in ("sensor_readings", "switch_commands")
     )
-    both = _tag_union(readings, valid_commands(commands), 1, 0)
+    both = tag_union(readings, valid_commands(commands), 1, 0)
     run_available(_foreach(run, handle, both))
-    if table_exists(spark, run.table("held")):
-        waiting = held(read_table(spark, run.table("held")).agg(F.max("batch_id")).first()[0])
-    else:
-        waiting = spark.createDataFrame([], both.schema)
-    return keyed_results(spark, run, waiting, **how)
+    return keyed_results(spark, run, aligned.waiting(both), **how)
+
+
+def switch_gate_stream(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Readings gated per sensor by the command stream; expiries close gates."""
+    return udf_co_process_stream(spark, data_dir, run_dir, max_files=max_files)

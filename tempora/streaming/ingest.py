@@ -35,20 +35,23 @@ def _is_set(bitmap: str, place: Column) -> Column:
     return F.coalesce(F.getbit(value, place.bitwiseAND(F.lit(7)).cast("int")) == 1, F.lit(False))
 
 
-def ingest_event_lines(batch: DataFrame, run: StreamRun, batch_id: int) -> None:
-    """Write the deliveries of a micro-batch that no earlier one had, and note them."""
+def unseen_deliveries(batch: DataFrame, run: StreamRun, batch_id: int) -> DataFrame:
+    """The deliveries of a micro-batch, each once, that no earlier one had.
+
+    Notes the offsets of the micro-batch in the ``seen`` table.
+    """
     lines = batch.dropDuplicates(["seq"]).withColumn("block", _block())
     seen = latest_values(batch.sparkSession, run.table("seen"), ["block"], "bitmap", batch_id)
-    here = batch.select(_block()).distinct()
     found = batch.groupBy(_block()).agg(F.bitmap_construct_agg(_place()).alias("bitmap"))
     if seen is not None:
+        here = batch.select(_block()).distinct()
         touched = seen.join(here, "block", "left_semi")
         lines = lines.join(touched, "block", "left").filter(~_is_set("bitmap", _place()))
         found = found.unionByName(touched).groupBy("block").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
-    write_batch(lines.select(EVENT_LINES.fieldNames()), run.table("lines"), batch_id)
-    if seen is not None and is_full(batch_id):
-        found = found.unionByName(seen.join(here, "block", "left_anti"))
+        if is_full(batch_id):
+            found = found.unionByName(seen.join(here, "block", "left_anti"))
     write_batch(found, run.table("seen"), batch_id)
+    return lines.select(batch.columns)
 
 
 def event_lines_ingest_stream(
@@ -60,7 +63,7 @@ def event_lines_ingest_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            ingest_event_lines(batch, run, batch_id)
+            write_batch(unseen_deliveries(batch, run, batch_id), run.table("lines"), batch_id)
         finally:
             batch.unpersist()
 

@@ -1,41 +1,35 @@
-"""Streaming jobs with watermarks, keyed state and timers.
-
-All of them parse ``key seconds`` lines or read sensor feeds as streams,
-keep their state in the query's checkpoint and write each micro-batch with
-:func:`tempora.sinks.write_batch`.
-
-Stream-specific behaviour, as Structured Streaming defines it:
-
-* Spark's watermark only moves between micro-batches.  Window counts,
-  late-row diversion and the watermark trace therefore work out the
-  watermark each event sees from the events before it, and carry the largest
-  time so far from one micro-batch to the next in the ``clock`` table.  Their
-  results don't depend on how the input is cut into micro-batches.
-* Timers and alerts use Spark's watermark, ``max event time - delay`` over the
-  previous micro-batches; event-time timeouts drop rows behind it before user
-  code sees them.
-* A stream has no end of input: timers past the last watermark stay
-  pending in state instead of firing.
-* Replayed deliveries (rows sharing ``seq``) are dropped with a streaming
-  de-duplication on ``seq``, whose state grows with the number of
-  deliveries; use the RocksDB state store for large streams.
+"""Streaming jobs with watermarks, timers and levels in force.
+
+The watermark an event sees, the timers it sets and the smoke level in force at a
+reading depend on rows of earlier micro-batches.  Each job therefore carries what it
+needs from one micro-batch to the next in small tables (:mod:`tempora.streaming.state`)
+and otherwise runs the batch form on each micro-batch.  Results don't depend on
+how the input is cut into micro-batches, and no key's rows are gathered in a task.
+
+Replayed deliveries are recognised by bitmaps of their offsets, one bit each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tempora.functions.text import field, java_split, strict_seconds_to_ms
 from tempora.functions.time import tumbling_start
-from tempora.operators.watermarks import count_per_window, late_by_window, with_watermark_before
+from tempora.operators.alerts import smoke_alerts
+from tempora.operators.events import split_key_value, split_keyed_events
+from tempora.operators.hooks import tag_union
+from tempora.operators.watermarks import (
+    count_per_window,
+    late_by_window,
+    processing_time_timers,
+    with_watermark_before,
+)
 from tempora.schemas import SENSOR_READINGS
-from tempora.sinks import read_table, table_exists, write_batch
+from tempora.sinks import write_batch
+from tempora.streaming.ingest import unseen_deliveries
 from tempora.streaming.jobs import (
     StreamRun,
     _foreach,
@@ -45,52 +39,53 @@ from tempora.streaming.jobs import (
     source_of,
     table_or_empty,
 )
+from tempora.streaming.state import Aligned, last_batch, read_batches, running_largest
 
 
-def keyed_events_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Distinct deliveries of ``event_lines`` parsed into keyed events.
-
-    Adds ``ts`` (a timestamp of ``ts_ms``) for watermarking; malformed lines
-    are left out.
-    """
-    lines = open_stream(spark, source, "event_lines", max_files).dropDuplicates(["seq"])
-    tokens = java_split("line")
-    parsed = lines.select(
-        "seq",
-        "source",
-        "arrival_ms",
-        field(tokens, 0).alias("key"),
-        strict_seconds_to_ms(field(tokens, 1)).alias("ts_ms"),
-    ).filter(F.col("ts_ms").isNotNull())
-    return parsed.withColumn("ts", F.timestamp_millis("ts_ms"))
+def _each_batch(
+    spark: SparkSession,
+    source: str,
+    name: str,
+    run: StreamRun,
+    max_files: int | None,
+    write: Callable[[DataFrame, int], None],
+) -> None:
+    """Run every micro-batch of feed ``name`` through ``write``."""
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
 
-def _seconds(ms: int) -> str:
-    return f"{int(ms)} milliseconds"
+    run_available(_foreach(run, handle, open_stream(spark, source, name, max_files)))
 
 
-def _on_each_batch(events: DataFrame, run: StreamRun, delay_ms: int, write: Callable[[DataFrame, int], None]) -> None:
-    """Run ``events`` through ``write``, each with the watermark it saw (``wm_before``)."""
-    clock = run.table("clock")
+def _with_watermark(
+    spark: SparkSession,
+    source: str,
+    run: StreamRun,
+    delay_ms: int,
+    max_files: int | None,
+    write: Callable[[DataFrame, int], None],
+) -> None:
+    """Run the keyed events of ``source`` through ``write``, each with the watermark it saw (``wm_before``)."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.select("seq", "key", "ts_ms").persist()
+    def mark(batch: DataFrame, batch_id: int) -> None:
+        parsed, _ = split_keyed_events(unseen_deliveries(batch, run, batch_id))
+        parsed = parsed.select("seq", "key", "ts_ms").persist()
         try:
-            carried = None
-            if table_exists(spark, clock):
-                earlier = read_table(spark, clock).filter(F.col("batch_id") < batch_id)
-                carried = earlier.agg(F.max("ts_ms")).first()[0]
-            write_batch(batch.agg(F.max("ts_ms").alias("ts_ms")), clock, batch_id)
-            marked = with_watermark_before(batch, delay_ms)
-            if carried is not None:
-                least = F.lit(carried).cast("bigint") - F.lit(delay_ms + 1).cast("bigint")
+            before, _ = running_largest(run, parsed, {"ts_ms": F.col("ts_ms")}, batch_id)
+            marked = with_watermark_before(parsed, delay_ms)
+            if before["ts_ms"] is not None:
+                least = F.lit(before["ts_ms"]).cast("bigint") - F.lit(delay_ms + 1).cast("bigint")
                 marked = marked.withColumn("wm_before", F.greatest("wm_before", least))
             write(marked, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    run_available(_foreach(run, handle, events))
+    _each_batch(spark, source, "event_lines", run, max_files, mark)
 
 
 # --- event-time window counts -------------------------------------------------
@@ -122,7 +117,7 @@ def window_counts_stream_run(
         on_time = marked.filter(~late_by_window(size_ms))
         write_batch(count_per_window(on_time, size_ms), run.table("window_counts"), batch_id)
 
-    _on_each_batch(keyed_events_stream(spark, source, max_files), run, delay_ms, write)
+    _with_watermark(spark, source, run, delay_ms, max_files, write)
 
 
 def window_count_event_time_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -160,7 +155,7 @@ def late_side_output_stream_run(
         write_batch(marked.filter(late), run.table("late_events"), batch_id)
         write_batch(marked.filter(~late), run.table("on_time"), batch_id)
 
-    _on_each_batch(keyed_events_stream(spark, source, max_files), run, delay_ms, write)
+    _with_watermark(spark, source, run, delay_ms, max_files, write)
 
 
 def late_side_output_stream(
@@ -189,8 +184,8 @@ def watermark_trace_stream(
 ) -> DataFrame:
     """Each event with the watermark it saw on arrival."""
     run = _new_run(spark, "watermark_trace", run_dir)
-    events = keyed_events_stream(spark, source_of(spark, data_dir, "event_lines"), max_files)
-    _on_each_batch(events, run, delay_ms, lambda marked, batch_id: write_batch(marked, run.table("trace"), batch_id))
+    source = source_of(spark, data_dir, "event_lines")
+    _with_watermark(spark, source, run, delay_ms, max_files, lambda marked, i: write_batch(marked, run.table("trace"), i))
     return table_or_empty(spark, run.table("trace"), TAGGED_EVENT).select("seq", "key", "ts_ms", "wm_before")
 
 
@@ -201,35 +196,18 @@ TIMER_SCHEMA = T.StructType(
 )
 
 
-def _pending(state: GroupState) -> list[int]:
-    if not state.exists or not state.get[0]:
-        return []
-    return [int(x) for x in state.get[0].split(",")]
-
-
-def _save(state: GroupState, pending: list[int], event_time: bool) -> None:
-    if pending:
-        state.update((",".join(str(x) for x in sorted(set(pending))),))
-        if event_time:
-            state.setTimeoutTimestamp(min(pending) + 1)
-    else:
-        state.remove()
-
-
-def _event_timers(offset_ms: int, column: str = "ts_ms"):
-    def fire(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending = _pending(state)
-        if not state.hasTimedOut:
-            for pdf in batches:
-                pending.extend(int(t) + offset_ms for t in pdf[column])
-        wm = state.getCurrentWatermarkMs()
-        due = sorted({t for t in pending if t < wm}) if wm and wm > 0 else []
-        rest = [t for t in pending if t >= wm] if due else pending
-        _save(state, rest, event_time=True)
-        if due:
-            yield pd.DataFrame({"key": [key[0]] * len(due), "fire_ms": due})
-
-    return fire
+def _timers(
+    batch: DataFrame, run: StreamRun, batch_id: int, clock: str, offset_ms: int, delay_ms: int
+) -> None:
+    """Fire the timers that the clock has reached; the others wait in the ``pending`` table."""
+    _, now = running_largest(run, batch, {"clock": F.col(clock)}, batch_id)
+    timers = processing_time_timers(batch, offset_ms, clock=clock).filter("fire_ms IS NOT NULL")
+    if batch_id > 0:
+        held = read_batches(batch.sparkSession, run.table("pending"), batch_id - 1, batch_id - 1)
+        timers = timers.union(held.select("key", "fire_ms")).distinct()
+    due = F.lit(False) if now["clock"] is None else F.col("fire_ms") <= F.lit(now["clock"] - delay_ms).cast("bigint")
+    write_batch(timers.filter(~due), run.table("pending"), batch_id)
+    write_batch(timers.filter(due), run.table("fired"), batch_id)
 
 
 def timer_event_time_stream(
@@ -240,29 +218,19 @@ def timer_event_time_stream(
     delay_ms: int = 5000,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Per-key timers ``offset_ms`` after each event, fired by the watermark.
+    """Per key, a timer ``offset_ms`` after each event, fired by the watermark.
 
-    A timer at ``t`` fires once the stream's watermark (reported as
-    ``wm - 1``) reaches ``t``; the state timeout is set one millisecond
-    later for that reason.
+    An event behind the watermark has its timer too; if that is due, it fires at
+    once.  Timers that the watermark hasn't reached yet stay pending.
     """
     run = _new_run(spark, "timer_event_time", run_dir)
-    events = keyed_events_stream(spark, source_of(spark, data_dir, "event_lines"), max_files).withWatermark(
-        "ts", _seconds(delay_ms)
-    )
-    fired = events.groupBy("key").applyInPandasWithState(
-        _event_timers(offset_ms),
-        outputStructType=TIMER_SCHEMA,
-        stateStructType="pending string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, run.table("timers"), batch_id)
+    def fire(batch: DataFrame, batch_id: int) -> None:
+        parsed, _ = split_keyed_events(batch)
+        _timers(parsed, run, batch_id, "ts_ms", offset_ms, delay_ms + 1)
 
-    run_available(_foreach(run, handle, fired))
-    return table_or_empty(spark, run.table("timers"), TIMER_SCHEMA).select("key", "fire_ms")
+    _each_batch(spark, source_of(spark, data_dir, "event_lines"), "event_lines", run, max_files, fire)
+    return table_or_empty(spark, run.table("fired"), TIMER_SCHEMA).select("key", "fire_ms").distinct()
 
 
 def timer_processing_time_stream(
@@ -271,136 +239,21 @@ def timer_processing_time_stream(
 ) -> DataFrame:
     """An alarm per key ``offset_ms`` after each line arrives.
 
-    The clock is the collector's arrival time, replayed from the data: the
-    stream's watermark over ``arrival_ms`` fires the timers, so a replay of
-    the same lines raises the same alarms.
+    The clock is the largest arrival time so far, so a replay of the same lines
+    raises the same alarms.  Malformed lines go to the ``quarantine`` table.
     """
     run = _new_run(spark, "timer_processing_time", run_dir)
-    lines = open_stream(spark, source_of(spark, data_dir, "event_lines"), "event_lines", max_files).dropDuplicates(["seq"])
-    tokens = java_split("line")
-    keyed = lines.select(
-        field(tokens, 0).alias("key"),
-        field(tokens, 1).alias("_second"),
-        "arrival_ms",
-        F.timestamp_millis("arrival_ms").alias("arrival"),
-    ).filter(F.col("_second").isNotNull())
-    fired = keyed.withWatermark("arrival", "0 seconds").groupBy("key").applyInPandasWithState(
-        _event_timers(offset_ms, "arrival_ms"),
-        outputStructType=TIMER_SCHEMA,
-        stateStructType="pending string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, run.table("alarms"), batch_id)
 
-    run_available(_foreach(run, handle, fired))
-    return table_or_empty(spark, run.table("alarms"), TIMER_SCHEMA).select("key", "fire_ms")
+    def fire(batch: DataFrame, batch_id: int) -> None:
+        parsed, bad = split_key_value(batch)
+        write_batch(bad, run.table("quarantine"), batch_id)
+        _timers(parsed, run, batch_id, "arrival_ms", offset_ms, 0)
 
+    _each_batch(spark, source_of(spark, data_dir, "event_lines"), "event_lines", run, max_files, fire)
+    return table_or_empty(spark, run.table("fired"), TIMER_SCHEMA).select("key", "fire_ms").distinct()
 
-# --- alerts and gates ------------------------------------------------------------
 
-ALERT_SCHEMA = T.StructType(
-    [T.StructField("id", T.StringType()), T.StructField("fire_ms", T.LongType())]
-)
-
-
-def _rising(wait_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        prev, pending = state.get if state.exists else (None, None)
-        wm = state.getCurrentWatermarkMs()
-        fired = []
-        if state.hasTimedOut:
-            if pending is not None:
-                fired.append(int(pending))
-            pending = None
-        else:
-            rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-            clock = wm if wm and wm > 0 else None
-            for t, ts in zip(rows["temperature"].tolist(), rows["ts_ms"].tolist()):
-                clock = ts if clock is None else max(clock, int(ts))
-                if pending is not None and pending <= clock:
-                    fired.append(int(pending))
-                    pending = None
-                if prev is None or (t == t and prev == prev and t < prev):
-                    pending = None
-                elif t == t and prev == prev and t > prev and pending is None:
-                    pending = clock + wait_ms
-                prev = t
-        state.update((prev, pending))
-        if pending is not None:
-            state.setTimeoutTimestamp(int(pending) + 1)
-        if fired:
-            yield pd.DataFrame({"id": [key[0]] * len(fired), "fire_ms": fired})
-
-    return step
-
-
-def rising_alert_stream(
-    spark: SparkSession, data_dir: str, run_dir: str | None = None, wait_ms: int = 2000,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Per-sensor sustained rising alerts on a stream.
-
-    A rise arms a timer ``wait_ms`` ahead unless one is pending; a fall or
-    the sensor's first reading cancels it.  The clock is the reading time
-    replayed from the data: the stream's watermark (the latest time seen
-    by earlier micro-batches) fires timers of sensors that went quiet, and
-    a sensor's own readings advance its clock within a micro-batch.
-    Readings behind the watermark are dropped by Spark's event-time
-    timeout before the state function sees them.
-    """
-    run = _new_run(spark, "rising_alert", run_dir)
-    rows = open_stream(spark, source_of(spark, data_dir, "sensor_readings"), "sensor_readings", max_files).filter(
-        F.col("temperature").isNotNull()
-    )
-    alerts = (
-        rows.select("seq", "id", "ts_ms", "temperature", F.timestamp_millis("ts_ms").alias("ts"))
-        .withWatermark("ts", "0 seconds")
-        .groupBy("id")
-        .applyInPandasWithState(
-            _rising(wait_ms),
-            outputStructType=ALERT_SCHEMA,
-            stateStructType="prev double, pending long",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, run.table("alerts"), batch_id)
-
-    run_available(_foreach(run, handle, alerts))
-    return table_or_empty(spark, run.table("alerts"), ALERT_SCHEMA).select("id", "fire_ms")
-
-
-READING_OUT = T.StructType(list(SENSOR_READINGS.fields) + [T.StructField("tnull", T.BooleanType())])
-
-
-def _restore_nulls(df: DataFrame) -> DataFrame:
-    """pandas carries NULL temperatures as NaN; the flag restores them."""
-    return df.withColumn(
-        "temperature", F.when(F.col("tnull"), F.lit(None).cast("double")).otherwise(F.col("temperature"))
-    ).drop("tnull")
-
-
-def _smoke(threshold: float, alarm: str, initial: str):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        level = state.get[0] if state.exists else initial
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts_ms", "kind", "seq"], kind="stable")
-        hits = []
-        for r in rows.itertuples(index=False):
-            if r.kind == 0:
-                if isinstance(r.level, str):
-                    level = r.level
-            elif level == alarm and r.temperature == r.temperature and r.temperature > threshold:
-                hits.append((r.seq, r.id, r.ts_ms, r.temperature, bool(r.tnull)))
-        state.update((level,))
-        if hits:
-            yield pd.DataFrame(hits, columns=["seq", "id", "ts_ms", "temperature", "tnull"])
-
-    return step
+# --- smoke alerts ----------------------------------------------------------------
 
 
 def smoke_alert_stream(
@@ -408,110 +261,45 @@ def smoke_alert_stream(
     data_dir: str,
     run_dir: str | None = None,
     threshold: float = 20.0,
-    shards: int = 8,
+    lateness_ms: int = 3 * 3600 * 1000,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Smoke alerts from a reading stream and a broadcast smoke-level stream.
+    """Smoke alerts from the reading stream and the stream of smoke levels.
 
-    Readings are spread over ``shards`` by a hash of ``seq``; each level
-    report is copied to every shard, whose state holds the level in force
-    and survives restarts in the checkpoint.  The shard count is part of
-    the checkpoint and must not change between restarts.  Within a
-    micro-batch rows are taken in time order, reports first.
+    Both streams are lined up by time first, so a report that arrives late still
+    counts for its readings and never replaces a newer one.  The last level is
+    carried to the next micro-batch.  Rows that still wait for the other stream
+    are judged by what is known when the result is asked for.
     """
     run = _new_run(spark, "smoke_alert", run_dir)
-    readings = open_stream(spark, source_of(spark, data_dir, "sensor_readings"), "sensor_readings", max_files)
-    levels = open_stream(spark, source_of(spark, data_dir, "smoke_levels"), "smoke_levels", max_files)
-    r = readings.select(
-        "seq", "id", "ts_ms", "temperature",
-        F.col("temperature").isNull().alias("tnull"),
-        F.lit(None).cast("string").alias("level"),
-        F.lit(1).alias("kind"),
-        F.pmod(F.xxhash64("seq"), F.lit(shards)).cast("int").alias("_shard"),
-    )
-    c = levels.filter(F.col("level").isNotNull()).select(
-        "seq",
-        F.lit(None).cast("string").alias("id"),
-        "ts_ms",
-        F.lit(None).cast("double").alias("temperature"),
-        F.lit(False).alias("tnull"),
-        "level",
-        F.lit(0).alias("kind"),
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("_shard"),
-    )
-    alerts = r.unionByName(c).groupBy("_shard").applyInPandasWithState(
-        _smoke(threshold, "high", "low"),
-        outputStructType=READING_OUT,
-        stateStructType="level string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    aligned = Aligned(run, lateness_ms)
+    reports_so_far = run.table("level")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_restore_nulls(batch), run.table("alerts"), batch_id)
-
-    run_available(_foreach(run, handle, alerts))
-    return table_or_empty(spark, run.table("alerts"), SENSOR_READINGS).select(*SENSOR_READINGS.fieldNames())
-
-
-def _gate():
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        is_open, closes = (state.get if state.exists else (False, ""))
-        pending = [int(x) for x in closes.split(",") if x]
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ts_ms", "kind", "seq"], kind="stable")
-        passed = []
-        for r in rows.itertuples(index=False):
-            ts = int(r.ts_ms)
-            if any(t <= ts for t in pending):
-                is_open = False
-                pending = [t for t in pending if t > ts]
-            if r.kind == 0:
-                d = r.duration_ms
-                if d == d and d is not None and d > 0:
-                    is_open = True
-                    pending.append(ts + int(d))
-            elif is_open:
-                passed.append((r.seq, r.id, ts, r.temperature, bool(r.tnull)))
-        state.update((bool(is_open), ",".join(str(t) for t in sorted(set(pending)))))
-        if passed:
-            yield pd.DataFrame(passed, columns=["seq", "id", "ts_ms", "temperature", "tnull"])
-
-    return step
-
-
-def switch_gate_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Readings gated per sensor by a command stream; expiries close gates.
-
-    Commands and readings of a sensor meet in one keyed state holding the
-    gate and its pending closing times; within a micro-batch rows are taken
-    in time order, closings first, then commands, then readings.
-    """
-    run = _new_run(spark, "switch_gate", run_dir)
-    readings = open_stream(spark, source_of(spark, data_dir, "sensor_readings"), "sensor_readings", max_files)
-    commands = open_stream(spark, source_of(spark, data_dir, "switch_commands"), "switch_commands", max_files)
-    r = readings.select(
-        "seq", "id", "ts_ms", "temperature",
-        F.col("temperature").isNull().alias("tnull"),
-        F.lit(None).cast("bigint").alias("duration_ms"),
-        F.lit(1).alias("kind"),
-    )
-    c = commands.select(
-        "seq", "id", "ts_ms",
-        F.lit(None).cast("double").alias("temperature"),
-        F.lit(False).alias("tnull"),
-        "duration_ms",
-        F.lit(0).alias("kind"),
-    )
-    passed = r.unionByName(c).groupBy("id").applyInPandasWithState(
-        _gate(),
-        outputStructType=READING_OUT,
-        stateStructType="is_open boolean, closes string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    def split(rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Readings, and level reports with the last one of earlier micro-batches."""
+        levels = rows.filter("_input = 2 AND level IS NOT NULL").select("seq", "ts_ms", "level")
+        if batch_id > 0:
+            last = read_batches(spark, reports_so_far, batch_id - 1, batch_id - 1)
+            levels = levels.unionByName(last.select("seq", "ts_ms", "level"))
+        return rows.filter("_input = 1").select(SENSOR_READINGS.fieldNames()), levels
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_restore_nulls(batch), run.table("passed"), batch_id)
+        batch = batch.persist()
+        ready = aligned.release(batch, batch_id).persist()
+        try:
+            readings, levels = split(ready, batch_id)
+            write_batch(levels.orderBy(F.desc("ts_ms"), F.desc("seq")).limit(1), reports_so_far, batch_id)
+            write_batch(smoke_alerts(readings, levels, threshold), run.table("alerts"), batch_id)
+        finally:
+            ready.unpersist()
+            batch.unpersist()
 
-    run_available(_foreach(run, handle, passed))
-    return table_or_empty(spark, run.table("passed"), SENSOR_READINGS).select(*SENSOR_READINGS.fieldNames())
+    readings, levels = (
+        open_stream(spark, source_of(spark, data_dir, name), name, max_files)
+        for name in ("sensor_readings", "smoke_levels")
+    )
+    both = tag_union(readings, levels, 1, 0)
+    run_available(_foreach(run, handle, both))
+    last = last_batch(spark, reports_so_far)
+    rest = smoke_alerts(*split(aligned.waiting(both), 0 if last is None else last + 1), threshold)
+    return table_or_empty(spark, run.table("alerts"), SENSOR_READINGS).select(rest.columns).union(rest)

@@ -33,6 +33,14 @@ def test_keyed_callbacks_equal_one_pass(spark, data_root, tmp_path, monkeypatch,
     assert sorted(tuple(r) for r in whole.collect()) == want
 
 
+def test_sustained_alerts_equal_one_pass(spark, data_root, tmp_path):
+    src, live, add_rest = staged(data_root, "sensor_readings", tmp_path)
+    add_rest()
+    want = rising_alerts(rows_of(os.path.join(src, "sensor_readings.parquet")), sustained=True)
+    got = callbacks.rising_alert_stream(spark, os.path.dirname(live), max_files=2)
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
 def test_reading_without_temperature_moves_the_clock(spark, tmp_path):
     # Made-up readings: b's reading has no temperature, yet it fires a's timer
     # at 3100 before a's next rise sets another.

@@ -92,29 +92,33 @@ def test_sensor_ingest_stream_resumes_without_repeats(spark, data_root, tmp_path
     assert got.count() + bad.count() == total
 
 
-@pytest.mark.parametrize(
-    "stream,batch",
-    [("smoke_alert_stream", "smoke_alert"), ("switch_gate_stream", "switch_gate")],
-)
-def test_single_batch_stateful_streams_equal_batch_jobs(spark, data_root, stream, batch, tmp_path):
+@pytest.mark.parametrize("files", [None, 1])
+def test_smoke_stream_equals_batch_job(spark, data_root, tmp_path, files):
     from tempora.streaming import stateful
 
-    data_dir = os.path.join(data_root, "odd")
-    got = getattr(stateful, stream)(spark, data_dir, run_dir=str(tmp_path / "run"))
-    assert_same(got, expected_sql()[batch], data_dir)
+    for name in ("sensor_readings", "smoke_levels"):
+        src, live, add_rest = staged(data_root, name, tmp_path)
+        add_rest()
+    folder = os.path.dirname(live) if files else src
+    got = stateful.smoke_alert_stream(spark, folder, run_dir=str(tmp_path / "run"), max_files=files)
+    assert_same(got, expected_sql()["smoke_alert"], src)
 
 
-def test_stream_timers_are_a_subset_of_batch_timers(spark, data_root, tmp_path):
+@pytest.mark.parametrize("files", [None, 1])
+def test_no_event_lacks_its_timer(spark, data_root, tmp_path, files):
     from tempora.plans import jobs
     from tempora.streaming import stateful
 
-    data_dir = os.path.join(data_root, "sf0.001")
-    got = {tuple(r) for r in stateful.timer_processing_time_stream(spark, data_dir, run_dir=str(tmp_path / "a")).collect()}
-    want = {tuple(r) for r in jobs.timer_processing_time(spark, data_dir).collect()}
-    assert got <= want and len(got) >= len(want) - 50
-    got = {tuple(r) for r in stateful.timer_event_time_stream(spark, data_dir, run_dir=str(tmp_path / "b")).collect()}
-    want = {(r["key"], r["fire_ms"]) for r in jobs.timer_event_time(spark, data_dir).collect()}
-    assert got <= want
+    src, live, add_rest = staged(data_root, "event_lines", tmp_path)
+    add_rest()
+    folder = os.path.dirname(live) if files else src
+    got = stateful.timer_event_time_stream(spark, folder, run_dir=str(tmp_path / "a"), max_files=files)
+    want = {(r["key"], r["fire_ms"]) for r in jobs.timer_event_time(spark, src).filter("on_time").collect()}
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want) and want
+    got = stateful.timer_processing_time_stream(spark, folder, run_dir=str(tmp_path / "b"), max_files=files)
+    clock = max(pq.read_table(os.path.join(src, "event_lines.parquet"))["arrival_ms"].to_pylist())
+    want = {tuple(r) for r in jobs.timer_processing_time(spark, src).collect() if r["fire_ms"] <= clock}
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want) and want
 
 
 def _write_part(spark, rows, schema, folder, name, stamp):
@@ -143,17 +147,17 @@ def test_smoke_level_survives_a_restart(spark, tmp_path):
 
 def test_gate_survives_a_restart(spark, tmp_path):
     from tempora.schemas import SENSOR_READINGS, SWITCH_COMMANDS
-    from tempora.streaming import stateful
+    from tempora.streaming import callbacks
 
     # Made-up commands and readings for the test.
     data = str(tmp_path / "feeds")
     _write_part(spark, [(1, "s", 0, 10000)], SWITCH_COMMANDS, data, "switch_commands", 1_700_000_000)
     _write_part(spark, [(1, "s", 1000, 1.0)], SENSOR_READINGS, data, "sensor_readings", 1_700_000_000)
     run = str(tmp_path / "run")
-    assert [r["seq"] for r in stateful.switch_gate_stream(spark, data, run_dir=run).collect()] == [1]
+    assert [r["seq"] for r in callbacks.switch_gate_stream(spark, data, run_dir=run).collect()] == [1]
     # The open gate and its closing time come back from the checkpoint.
     _write_part(spark, [(2, "s", 9999, 2.0), (3, "s", 10000, 3.0)], SENSOR_READINGS, data, "sensor_readings", 1_700_000_100)
-    got = sorted(r["seq"] for r in stateful.switch_gate_stream(spark, data, run_dir=run).collect())
+    got = sorted(r["seq"] for r in callbacks.switch_gate_stream(spark, data, run_dir=run).collect())
     assert got == [1, 2]
 
 
