@@ -108,25 +108,6 @@ def scalar_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ingest, validation and data quality ---------------------------------
 
 
-def sensor_readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with every field present; the rest belong in a quarantine."""
-    valid, _ = readings.split_valid(
-        _feed(spark, data_dir, "sensor_readings"), ("seq", "id", "ts_ms", "temperature")
-    )
-    return valid
-
-
-def smoke_levels_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoke reports whose level is exactly ``high`` or ``low``."""
-    levels = _feed(spark, data_dir, "smoke_levels")
-    return levels.filter(F.col("level").isin("high", "low"))
-
-
-def event_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery of the keyed-event feed once, unchanged."""
-    return events.distinct_deliveries(_feed(spark, data_dir, "event_lines"))
-
-
 def sensor_readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with a missing field, held back by the ingest."""
     _, bad = readings.split_valid(
@@ -396,13 +377,6 @@ def keyed_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad
 
 
-def parse_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries parsed into ``key`` and ``value`` text."""
-    lines = events.distinct_deliveries(_feed(spark, data_dir, "event_lines"))
-    parsed, _ = events.split_key_value(lines)
-    return parsed.select("seq", "key", "value")
-
-
 def union_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two feeds' parsed events as one bag, each row marked with its feed."""
     parsed, _ = _keyed_events(spark, data_dir)
@@ -493,14 +467,6 @@ def timer_event_time(
     return watermarks.event_time_timers(with_copies, offset_ms, delay_ms)
 
 
-def timer_processing_time(spark: SparkSession, data_dir: str, offset_ms: int = 10000) -> DataFrame:
-    """Per key, an alarm ``offset_ms`` after each arrival."""
-    # Alarms are a distinct set and a replayed copy repeats its arrival time,
-    # so the lines need no de-duplication first.
-    parsed, _ = events.split_key_value(_feed(spark, data_dir, "event_lines"))
-    return watermarks.processing_time_timers(parsed, offset_ms)
-
-
 def late_row_split(spark: SparkSession, data_dir: str, delay_ms: int = 0) -> DataFrame:
     """Every keyed event with its watermark and whether it arrived late."""
     parsed, opts = _watermarked_events(spark, data_dir)

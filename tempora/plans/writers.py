@@ -12,47 +12,12 @@ import os
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tempora.operators import events, readings
+from tempora.operators import readings
 from tempora.plans import jobs
-from tempora.sinks import append_new, write_table, write_tagged
+from tempora.sinks import write_table, write_tagged
 from tempora.sources.feeds import read_feed
 
 
-def ingest_sensor_readings(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Valid readings to ``readings``, rows with a missing field to ``quarantine``."""
-    raw = read_feed(spark, data_dir, "sensor_readings")
-    valid, bad = readings.split_valid(raw, ("seq", "id", "ts_ms", "temperature"))
-    paths = {"readings": os.path.join(out_dir, "readings"), "quarantine": os.path.join(out_dir, "quarantine")}
-    append_new(valid, paths["readings"])
-    append_new(bad, paths["quarantine"])
-    return paths
-
-
-def ingest_smoke_levels(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Reports with level ``high`` or ``low`` to ``levels``, others to ``quarantine``."""
-    raw = read_feed(spark, data_dir, "smoke_levels")
-    ok = F.coalesce(F.col("level").isin("high", "low"), F.lit(False))
-    paths = {"levels": os.path.join(out_dir, "levels"), "quarantine": os.path.join(out_dir, "quarantine")}
-    append_new(raw.filter(ok), paths["levels"])
-    append_new(raw.filter(~ok), paths["quarantine"])
-    return paths
-
-
-def ingest_event_lines(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Each delivery once to ``lines``; keyed events and malformed lines beside it."""
-    lines = events.distinct_deliveries(read_feed(spark, data_dir, "event_lines"))
-    parsed, bad = events.split_keyed_events(lines)
-    paths = {
-        "lines": os.path.join(out_dir, "lines"),
-        "events": os.path.join(out_dir, "events"),
-        "quarantine": os.path.join(out_dir, "quarantine"),
-    }
-    append_new(lines, paths["lines"])
-    append_new(parsed.select("seq", "source", "key", "ts_ms"), paths["events"])
-    append_new(bad.select("seq", "line"), paths["quarantine"])
-    return paths
-
-
 def write_window_high_low(spark: SparkSession, data_dir: str, out_dir: str, size_ms: int = 5000) -> str:
     """Window statistics to a table partitioned by sensor."""
     path = os.path.join(out_dir, "window_high_low")

@@ -7,7 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tempora.plans import jobs, writers
+from tempora.plans import ingest, jobs, writers
 from tempora.schemas import SENSOR_READINGS
 from tempora.sinks import append_new, read_latest, write_batch
 from tests import brute
@@ -100,9 +100,8 @@ def test_latest_reading_merge_is_batch_independent(spark, data_root, tmp_path):
 def test_ingest_is_idempotent(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
     out = str(tmp_path / "ingest")
-    paths = writers.ingest_sensor_readings(spark, data_dir, out)
-    writers.ingest_sensor_readings(spark, data_dir, out)
-    got = spark.read.parquet(paths["readings"])
+    ingest.sensor_readings_ingest(spark, data_dir, table_dir=out)
+    got = ingest.sensor_readings_ingest(spark, data_dir, table_dir=out)
     cols, expected = duck_rows(
         "SELECT count(*) FROM sensor_readings WHERE id IS NOT NULL AND ts_ms IS NOT NULL AND temperature IS NOT NULL",
         data_dir,
@@ -110,7 +109,20 @@ def test_ingest_is_idempotent(spark, data_root, tmp_path):
     assert got.count() == expected[0][0]
     assert got.select("seq").distinct().count() == got.count()
     total = pq.read_table(os.path.join(data_dir, "sensor_readings.parquet")).num_rows
-    assert got.count() + spark.read.parquet(paths["quarantine"]).count() == total
+    assert got.count() + spark.read.parquet(os.path.join(out, "quarantine")).count() == total
+
+
+def test_malformed_lines_are_kept_aside(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    for job, keys in ((ingest.parse_key_value, ["seq"]), (ingest.timer_processing_time, ["key", "fire_ms"])):
+        out = str(tmp_path / job.__name__)
+        job(spark, data_dir, table_dir=out)
+        again = job(spark, data_dir, table_dir=out)
+        assert again.count() == again.select(keys).distinct().count() > 0
+        bad = spark.read.parquet(os.path.join(out, "quarantine"))
+        parsed = ingest.parse_key_value(spark, data_dir)
+        lines = ingest.event_lines_ingest(spark, data_dir)
+        assert bad.count() == lines.join(parsed, "seq", "left_anti").count() > 0
 
 
 def test_append_new_skips_held_keys(spark, tmp_path):

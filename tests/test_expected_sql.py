@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tempora.plans import examples, jobs, reports
+from tempora.plans import examples, ingest, jobs, reports
 from tempora.plans.expected import expected_sql
 from tests.compare import assert_same
 
@@ -17,6 +17,6 @@ def test_job_matches_expected_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} missing")
-    job = next(getattr(m, name) for m in (jobs, reports, examples) if hasattr(m, name))
+    job = next(getattr(m, name) for m in (jobs, ingest, reports, examples) if hasattr(m, name))
     got = job(spark, data_dir)
     assert_same(got, expected_sql()[name], data_dir)
