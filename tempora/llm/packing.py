@@ -20,18 +20,23 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.session import cut_lineage
 
 TOKEN = np.dtype("<u4")
 CACHED_WORDS = 600_000
-MERGED_TASKS = 64
+MERGED_TOGETHER = 64
+# Byte-level tokenizers write bytes that are no visible Latin-1 character as the
+# letters from U+0100 on, in order.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
 class WordEncoder(dict):
@@ -39,8 +44,8 @@ class WordEncoder(dict):
 
     For tokenizers that ignore case and drop white space a text's ids are
     those of its words in turn, and most words repeat: looking them up is
-    several times faster than encoding whole texts.  Runs of plain letters
-    go straight to the model; anything else takes the tokenizer's full path.
+    several times faster than encoding whole texts.  Runs of letters go straight
+    to the model; anything else takes the tokenizer's full path.
     """
 
     def __init__(self, path: str):
@@ -50,11 +55,21 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
 
+    def _letters(self, word: bytes) -> str | None:
+        """A word of letters only as the model reads it, in letters for its bytes."""
+        if not word.isascii():
+            text = normalize("NFC", word.decode())
+            # Lower-casing a capital sigma depends on its place in the word.
+            if not text.lower().isalpha() or "\u03a3" in text:
+                return None
+            return text.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+        return word.decode() if word.isalpha() else None
+
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():
-            ids = [t.id for t in self.model.tokenize(word.decode())]
-            packed = np.array(ids, TOKEN).tobytes()
-        elif word[-1:] in b".," and word[:-1].isalpha():
+        letters = self._letters(word)
+        if letters is not None:
+            packed = np.array([t.id for t in self.model.tokenize(letters)], TOKEN).tobytes()
+        elif word[-1:] in b".," and self._letters(word[:-1]) is not None:
             packed = self[word[:-1]] + self[word[-1:]]
         else:
             packed = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, TOKEN).tobytes()
@@ -202,10 +217,15 @@ def pack_documents(
     rounds = [cut_lineage(texts.mapInPandas(first, schema))]
     while True:
         left = rounds[-1].filter(~F.col("done"))
-        windows = left.select("sequence_id").distinct().count()
-        if windows <= 1:
+        windows = left.select("sequence_id").distinct()
+        open_ = windows.count()
+        if open_ <= 1:
             break
-        spread = left.repartition(-(-windows // MERGED_TASKS), "sequence_id")
+        # Windows are numbered and merged in groups of neighbouring numbers, so every
+        # round leaves a small part of them, however many partitions there are.
+        number = F.row_number().over(Window.orderBy("sequence_id")) - 1
+        groups = windows.select("sequence_id", F.floor(number / MERGED_TOGETHER).alias("group"))
+        spread = left.join(groups, "sequence_id").repartition(-(-open_ // MERGED_TOGETHER), "group").drop("group")
         rounds.append(cut_lineage(spread.mapInPandas(again(len(rounds)), schema)))
     result = rounds[-1]
     for earlier in rounds[:-1]:
