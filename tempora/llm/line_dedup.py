@@ -12,6 +12,9 @@ functions only:
 * Each line is first compared with the earliest line sharing a rare token.
   Only lines this doesn't settle are compared with the others, so a large
   group of near copies costs one comparison each instead of all pairs.
+* Where many lines share a token, their tokens are ordered again, by the number
+  of lines that hold each: among much changed copies of one text only those
+  with few changes then still meet.
 
 Single words would not do as tokens: however rare, each is shared by ever
 more lines as a corpus grows, and with it the pairs to compare.  A shingle
@@ -22,7 +25,8 @@ Odd input: NULL texts stay NULL; a line shorter than a shingle has one
 token, so it goes only if an earlier line has the same words; lines without a
 word stay; rows that share an id are told apart by their text, and fully
 repeated rows are treated alike, as one document.  Ids must be whole numbers;
-a NULL id sorts first.  Extra columns pass through.
+a NULL id sorts first.  Extra columns pass through, whatever their names;
+``n_removed`` replaces a column of that name.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ WIDTH = 5
 RANK_BITS = 14
 CODE_BITS = 49
 LINE_BITS = 40
+# Tokens shared by more lines than this are ordered anew by their own counts.
+BUSY = 32
 
 
 def _bucket(hashed: Column) -> Column:
@@ -111,6 +117,30 @@ def _shared_least(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
 
 
+def _prefix(codes: str, percent: int) -> Column:
+    """The first few of a set's ordered tokens: similar sets share one of them."""
+    size = F.size(codes)
+    return F.slice(codes, F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + 1)
+
+
+def _by_own_counts(sets: DataFrame, percent: int) -> DataFrame:
+    """(``token``, ``at``, ``size``, ``place``) of the first few tokens of each of the ``sets``,
+    those first that the fewest of them hold.
+
+    Copies of one text with many changes share most tokens, but hardly the
+    rarest: each change makes new ones.
+    """
+    tokens = sets.select("at", F.explode("codes").alias("token"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("lines"))
+    ordered = (
+        tokens.join(cut_lineage(counts), "token")
+        .groupBy("at")
+        .agg(F.sort_array(F.collect_list(F.struct("lines", "token"))).alias("codes"))
+    )
+    placed = ordered.select("at", F.size("codes").alias("size"), F.posexplode(_prefix("codes", percent)).alias("place", "code"))
+    return placed.filter("code.lines > 1").select("code.token", "at", "size", "place")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The later lines of those pairs whose whole token sets are similar."""
     a = sets.select(F.col("at").alias("late"), F.col("codes").alias("late_codes"))
@@ -127,7 +157,6 @@ def lines_to_keep(
     """(``doc``, ``line``) of every line that repeats no earlier one."""
     ranks = rarity_ranks(docs, text_col)
     size = F.size("codes")
-    prefix = F.slice("codes", F.lit(1), size - F.ceil(size * percent / 100 - 1e-9).cast("int") + 1)
     # A line without a word is a class of its own, of size 0.
     blank = F.col("n_words") == 0
     classes = cut_lineage(
@@ -137,7 +166,7 @@ def lines_to_keep(
             F.when(blank, F.col("doc")).otherwise(F.xxhash64("codes")).alias("k1"),
             F.when(blank, F.col("line")).otherwise(F.hash("codes")).alias("k2"),
             F.when(blank, 0).otherwise(size).alias("size"),
-            prefix.alias("prefix"),
+            _prefix("codes", percent).alias("prefix"),
         )
         .groupBy("k1", "k2", "size")
         .agg(F.min("at").alias("at"), F.first("prefix").alias("prefix"))
@@ -152,7 +181,7 @@ def lines_to_keep(
         .join(repeated, "token")
         .select("token", F.struct("doc", "line").alias("at"), "size", "place")
     )
-    hubs = shared.groupBy("token").agg(F.min(F.struct("at", "size", "place")).alias("first"))
+    hubs = shared.groupBy("token").agg(F.min(F.struct("at", "size", "place")).alias("first"), F.count("*").alias("lines"))
     shared = cut_lineage(shared.join(hubs, "token"))
 
     def fits(early_size: Column, early_place: Column, late_size: Column, late_place: Column) -> Column:
@@ -173,14 +202,22 @@ def lines_to_keep(
     sets = cut_lineage(_with_codes(fetched, ranks).select("at", "codes").dropDuplicates(["at"]))
     settled = _similar(to_first, sets, percent)
 
-    late = shared.join(settled, F.col("at") == F.col("late"), "left_anti").select(
-        "token", F.col("at").alias("late"), F.col("size").alias("late_size"), F.col("place").alias("late_place")
-    )
-    early = shared.filter(F.col("at") != F.col("first.at")).select("token", F.col("at").alias("early"), "size", "place")
-    others = late.join(early, "token").filter(
-        (F.col("early") < F.col("late")) & fits(F.col("size"), F.col("place"), F.col("late_size"), F.col("late_place"))
-    )
-    settled = settled.union(_similar(others.select("late", "early"), sets, percent))
+    # Tokens that few lines share are matched as they are.  The lines of the other
+    # tokens are matched anew, with their tokens ordered by how many lines hold them.
+    rare = shared.filter(F.col("lines") <= BUSY).select("token", "at", "size", "place", "first")
+    busy = shared.filter(F.col("lines") > BUSY).select("at").distinct()
+    again = cut_lineage(_by_own_counts(sets.join(busy, "at"), percent))
+
+    def candidates(tokens: DataFrame, early: DataFrame) -> DataFrame:
+        late = tokens.join(settled, F.col("at") == F.col("late"), "left_anti").select(
+            "token", F.col("at").alias("late"), F.col("size").alias("late_size"), F.col("place").alias("late_place")
+        )
+        early = early.select("token", F.col("at").alias("early"), "size", "place")
+        near = fits(F.col("size"), F.col("place"), F.col("late_size"), F.col("late_place"))
+        return late.join(early, "token").filter((F.col("early") < F.col("late")) & near).select("late", "early")
+
+    others = candidates(rare, rare.filter(F.col("at") != F.col("first.at"))).union(candidates(again, again))
+    settled = settled.union(_similar(others, sets, percent))
     return classes.join(settled, F.col("at") == F.col("late"), "left_anti").select("at.doc", "at.line")
 
 
@@ -188,12 +225,16 @@ def remove_repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and how many (``n_removed``)."""
-    kept = lines_to_keep(docs, id_col, text_col, percent)
+    order = docs.columns
+    others = [c for c in order if c not in (id_col, text_col, "n_removed")]
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(F.lit(0), *others).alias("others"))
+    kept = lines_to_keep(docs, "id", "text", percent)
     numbers = F.coalesce("numbers_", F.array().cast("array<int>"))
-    stay = let(F.split(text_col, "\n"), lambda x: F.transform(numbers, lambda i: F.get(x, i)))
-    return (
-        _with_numbers(docs, kept, id_col, text_col, "left")
-        .withColumn("n_removed", F.when(F.col(text_col).isNull(), 0).otherwise(F.size(F.split(text_col, "\n")) - F.size(numbers)))
-        .withColumn(text_col, F.when(F.col(text_col).isNotNull(), F.array_join(stay, "\n")))
-        .select(*docs.columns, "n_removed")
+    stay = let(F.split("text", "\n"), lambda x: F.transform(numbers, lambda i: F.get(x, i)))
+    removed = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size(numbers))
+    left = F.when(F.col("text").isNotNull(), F.array_join(stay, "\n"))
+    result = _with_numbers(docs, kept, "id", "text", "left").select(
+        "id", left.alias("text"), "others", removed.alias("n_removed")
     )
+    names = {id_col: F.col("id"), text_col: F.col("text")} | {c: F.col("others")[c] for c in others}
+    return result.select(*[names[c].alias(c) for c in order if c in names], "n_removed")

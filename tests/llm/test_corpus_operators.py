@@ -89,7 +89,9 @@ def test_quality_measures_against_plain_counting(spark):
         assert not (r.base_failed and r.kept)
 
 
-def test_line_dedup_equals_comparing_all_lines(spark):
+@pytest.mark.parametrize("busy", [line_dedup.BUSY, 1])
+def test_line_dedup_equals_comparing_all_lines(spark, monkeypatch, busy):
+    monkeypatch.setattr(line_dedup, "BUSY", busy)
     draw = random.Random(5)
     base = [prose(s, 40) for s in range(6)] + ["short one", "menu", "a b c d", "", " \t"]
 
@@ -116,6 +118,27 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     assert len(got) == len(texts)
 
 
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    names = "numbers_ int, doc_id long, doc_ int, text string, mark_ int, id int, others int, n_removed int"
+    docs = spark.createDataFrame([(1, 1, 2, "a\nb", 3, 4, 5, 9), (1, 2, 2, "b\nc", 3, 4, 5, 9)], names)
+    got = line_dedup.remove_repeated_lines(docs)
+    assert got.columns == docs.columns
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 2, "a\nb", 3, 4, 5, 0), (1, 2, 2, "c", 3, 4, 5, 1)]
+
+
+def test_open_windows_merge_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    write = packing.cut_lineage
+    monkeypatch.setattr(packing, "cut_lineage", lambda df: rounds.append(df) or write(df))
+    # 211 open windows of one token each, forced into 211 partitions.
+    docs = spark.range(211).select(F.col("id").alias("doc_id"), F.lit("").alias("text")).repartition(211)
+    deal = type(docs).repartition
+    monkeypatch.setattr(type(docs), "repartition", lambda df, n, *by: deal(df, max(n, 211), *by))
+    got = packing.pack_documents(docs, packing.default_tokenizer())
+    assert got.select("sequence_id").distinct().count() == 1 and got.count() == 211
+    assert len(rounds) <= 3
+
+
 def test_line_dedup_empties_exact_copies(spark):
     # A made-up page with short menu lines.
     page = "Home\nAbout us\n\n" + prose(7, 30)
