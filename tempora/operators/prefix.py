@@ -11,7 +11,8 @@ rows in one task.
 ``ordered_prefix`` splits the order into contiguous buckets of the first
 order column instead:
 
-1. every row gets a bucket number from equal-width ranges of that column;
+1. every row gets a bucket number from ranges of that column, of equal width or
+   of about equal size (``spread_bounds``);
 2. each (key, bucket) is reduced to one summary value - a partial
    aggregate, so the reduction is map-side combined;
 3. a prefix over the small summary gives each (key, bucket) its carry-in
@@ -59,11 +60,15 @@ class Prefix:
 
 @dataclass(frozen=True)
 class Bounds:
-    """Range and size of the bucketed order column."""
+    """Range and size of the bucketed order column.
+
+    ``edges``, where given, cut the range into pieces of about equally many rows.
+    """
 
     lo: int
     hi: int
     rows: int
+    edges: tuple[int, ...] = ()
 
 
 def bounds_of(df: DataFrame, column: str) -> Bounds:
@@ -76,17 +81,53 @@ def bounds_of(df: DataFrame, column: str) -> Bounds:
     return Bounds(int(row["lo"]), int(row["hi"]), int(row["n"]))
 
 
-def bucket_width(
+def spread_bounds(df: DataFrame, column: str, pieces: int = 16) -> Bounds:
+    """Like ``bounds_of``, with edges from a quantile sketch.
+
+    For columns whose values may bunch up or stray, such as times stamped by a
+    device: a few values far off then don't squeeze all others into one bucket.
+    The outermost thousandth on either side is a piece of its own.
+    """
+    inner = [i / pieces for i in range(1, pieces)]
+    row = df.agg(
+        F.min(column).alias("lo"),
+        F.max(column).alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(column, [0.001, *inner, 0.999]).alias("edges"),
+    ).first()
+    if row is None or row["lo"] is None:
+        return Bounds(0, 0, 0)
+    edges = sorted({row["lo"], *row["edges"], row["hi"]})
+    return Bounds(int(row["lo"]), int(row["hi"]), int(row["n"]), tuple(map(int, edges)))
+
+
+def _bucket_number(value: Column, bounds: Bounds, wanted: int) -> Column:
+    """Bucket of ``value``: equal ranges within each piece between two edges.
+
+    Values outside the bounds fall into the first or last bucket, which keeps
+    buckets in order and their number limited.
+    """
+    edges = bounds.edges if len(bounds.edges) > 1 else (bounds.lo, bounds.hi + 1)
+    each = max(1, -(-wanted // (len(edges) - 1)))
+    number = F.lit(0).cast("bigint")
+    for i, (start, end) in enumerate(zip(edges, edges[1:])):
+        width = max(1, -(-(end - start) // each))
+        inside = F.floor((value - F.lit(start)) / F.lit(width)).cast("bigint")
+        inside = F.least(F.greatest(inside, F.lit(0).cast("bigint")), F.lit(each - 1).cast("bigint"))
+        here = F.lit(i * each).cast("bigint") + inside
+        number = here if i == 0 else F.when(value >= F.lit(start), here).otherwise(number)
+    return number
+
+
+def bucket_count(
     bounds: Bounds,
     min_buckets: int = 1,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
 ) -> int:
-    """Width of equal ranges giving about ``rows / rows_per_bucket`` buckets."""
+    """About ``rows / rows_per_bucket`` buckets."""
     wanted = max(min_buckets, math.ceil(max(bounds.rows, 1) / max(rows_per_bucket, 1)))
-    wanted = max(1, min(wanted, max_buckets))
-    span = bounds.hi - bounds.lo + 1
-    return max(1, -(-span // wanted))
+    return max(1, min(wanted, max_buckets))
 
 
 def _summary_agg(spec: Prefix, order: Sequence[Column]) -> Column:
@@ -151,16 +192,11 @@ def ordered_prefix(
         bounds = bounds_of(df, first)
     if min_buckets is None:
         min_buckets = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    width = bucket_width(bounds, min_buckets, rows_per_bucket, max_buckets)
-    last_bucket = max(0, (bounds.hi - bounds.lo) // width)
+    wanted = bucket_count(bounds, min_buckets, rows_per_bucket, max_buckets)
     keys = list(partition_by)
 
     def bucketed(frame: DataFrame) -> DataFrame:
-        # Values outside the bounds fall into the first or last bucket, which
-        # keeps buckets in order and their number within max_buckets.
-        raw = F.floor((F.col(first) - F.lit(bounds.lo)) / F.lit(width)).cast("bigint")
-        clamped = F.least(F.greatest(raw, F.lit(0).cast("bigint")), F.lit(last_bucket).cast("bigint"))
-        return frame.withColumn(_BUCKET, clamped)
+        return frame.withColumn(_BUCKET, _bucket_number(F.col(first), bounds, wanted))
 
     tagged = bucketed(df)
     if summary_from is not None and any(s.kind == "sum" for s in specs):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.time import format_ms, tumbling_start
 from tempora.operators import alerts, events, gates, readings, watermarks, windows, words
-from tempora.operators.prefix import Bounds, bounds_of
+from tempora.operators.prefix import Bounds, bounds_of, spread_bounds
 from tempora.session import new_run_dir, use_utc
 from tempora.sinks.merge import merge_into, read_merged
 from tempora.sources.feeds import read_feed
@@ -37,7 +37,7 @@ def _seq_bounds(df: DataFrame) -> Bounds:
 
 
 def _ts_bounds(df: DataFrame) -> Bounds:
-    return bounds_of(df.select("ts_ms"), "ts_ms")
+    return spread_bounds(df.select("ts_ms"), "ts_ms")
 
 
 def _keyed_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Bounds]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.time import tumbling_start
 from tempora.operators import alerts, events, gates, histories, watermarks, windows
-from tempora.operators.prefix import bounds_of
+from tempora.operators.prefix import bounds_of, spread_bounds
 from tempora.session import cut_lineage, new_run_dir, use_utc
 from tempora.sinks.merge import merge_into, read_merged
 from tempora.sinks.tables import write_table
@@ -74,7 +74,7 @@ def sensor_hourly_report(
     written to the table at ``table_dir``, which it replaces.
     """
     r = read_feed(spark, data_dir, "sensor_readings").filter(histories.sound_temperature())
-    times = bounds_of(r.select("ts_ms"), "ts_ms")
+    times = spread_bounds(r.select("ts_ms"), "ts_ms")
     once = r.select("id", "ts_ms", "temperature").distinct().withColumn("seq", F.lit(0).cast("bigint"))
     seen = alerts.with_smoke_level(once, read_feed(spark, data_dir, "smoke_levels"), bounds=times)
     t, size = F.col("temperature"), F.lit(size_ms).cast("bigint")
