@@ -105,30 +105,35 @@ def minute_series(readings: DataFrame, carry_ms: int = 600_000, size_ms: int = 6
     )
 
 
+def merge_spans(spans: DataFrame, gap_ms: int) -> DataFrame:
+    """Spans (``key``, ``start_ms``, ``end_ms``, ``events``) of each key, joined where less
+    than ``gap_ms`` lies between them."""
+    before = Window.partitionBy("key").orderBy("start_ms", "end_ms")
+    reach = F.max("end_ms").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.try_subtract("start_ms", reach) >= gap_ms, F.lit(True))
+    return (
+        spans.withColumn("_new", apart.cast("bigint"))
+        .withColumn("_span", F.sum("_new").over(before))
+        .groupBy("key", "_span")
+        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("events").alias("events"))
+        .drop("_span")
+    )
+
+
 def sessions(events: DataFrame, gap_ms: int = 60_000, bucket_ms: int = 3_600_000) -> DataFrame:
     """Each key's events in sessions that ``gap_ms`` or more of silence separates.
 
     Equal times of a key are counted before the shuffle.  Sessions are found in
     buckets of time; those of neighbouring buckets that touch are then joined.
     """
-
-    def numbered(start: str, end: str, window) -> Column:
-        silence = F.try_subtract(F.col(start), F.lag(end).over(window))
-        return F.coalesce(silence >= gap_ms, F.lit(True)).cast("bigint")
-
-    bucketed = events.groupBy("key", "ts_ms").agg(F.count("*").alias("n")).withColumn("_bucket", tumbling_start("ts_ms", bucket_ms))
+    counted = events.groupBy("key", "ts_ms").agg(F.count("*").alias("n"))
     inside = Window.partitionBy("key", "_bucket").orderBy("ts_ms")
+    silence = F.try_subtract("ts_ms", F.lag("ts_ms").over(inside))
     parts = (
-        bucketed.withColumn("_new", numbered("ts_ms", "ts_ms", inside))
+        counted.withColumn("_bucket", tumbling_start("ts_ms", bucket_ms))
+        .withColumn("_new", F.coalesce(silence >= gap_ms, F.lit(True)).cast("bigint"))
         .withColumn("_part", F.sum("_new").over(inside))
         .groupBy("key", "_bucket", "_part")
-        .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.sum("n").alias("n"))
-    )
-    across = Window.partitionBy("key").orderBy("start_ms")
-    return (
-        parts.withColumn("_new", numbered("start_ms", "end_ms", across))
-        .withColumn("_session", F.sum("_new").over(across))
-        .groupBy("key", "_session")
-        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("n").alias("events"))
-        .drop("_session")
+        .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.sum("n").alias("events"))
     )
+    return merge_spans(parts.select("key", "start_ms", "end_ms", "events"), gap_ms)

@@ -9,6 +9,8 @@ Spark groups them.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -206,3 +208,16 @@ def running_max(
         **bucketing,
     )
     return out.select("seq", "id", "temperature", "max_temperature")
+
+
+def misspelt_ids(readings: DataFrame) -> DataFrame:
+    """Ids that are another spelling of a sensor's name: ``misspelt``, ``sensor``, ``readings``.
+
+    Spellings differ in the case of ASCII letters and in white space at the
+    ends.  The name is the spelling with the most readings, the first in code
+    point order among equals.
+    """
+    spelling = F.translate(F.btrim("id", F.lit(" \t\n\r")), ascii_uppercase, ascii_lowercase)
+    counts = readings.groupBy("id").agg(F.count("*").alias("readings")).withColumn("_plain", spelling)
+    names = counts.groupBy("_plain").agg(F.min(F.struct((-F.col("readings")).alias("n"), "id"))["id"].alias("sensor"))
+    return counts.join(names, "_plain").filter("id <> sensor").select(F.col("id").alias("misspelt"), "sensor", "readings")

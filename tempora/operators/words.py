@@ -12,7 +12,7 @@ bucketed by arrival so a common word is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.text import java_split
@@ -100,3 +100,42 @@ def frequent_words(lines: DataFrame, share: float = 0.001, line: str = "line") -
     return counts.filter(F.col("count") >= total * F.lit(share)).select(
         "word", F.col("count").alias("approx_count")
     )
+
+
+def trending_words(lines: DataFrame, top: int = 20, size_ms: int = 3_600_000) -> DataFrame:
+    """The ``top`` words of each hour that rose most clearly against the hour before.
+
+    "Clearly" is the log-likelihood ratio of the word's counts in the two hours.
+    Each count is sent to its own hour and to the next, so one shuffle brings
+    both together.
+    """
+    size = F.lit(size_ms).cast("bigint")
+    words = lines.select(
+        tumbling_start("arrival_ms", size_ms).alias("hour"), F.explode(F.split("line", " ")).alias("word")
+    ).filter("word <> ''")
+    zero = F.lit(0).cast("bigint")
+    both = F.inline(
+        F.array(
+            F.struct(F.col("hour").alias("hour_start"), F.col("n").alias("a"), zero.alias("b")),
+            F.struct((F.col("hour") + size).alias("hour_start"), zero.alias("a"), F.col("n").alias("b")),
+        )
+    )
+    counts = words.groupBy("hour", "word").agg(F.count("*").alias("n")).select("word", both)
+    counts = counts.groupBy("hour_start", "word").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    totals = words.groupBy("hour").agg(F.count("*").alias("n")).select(both)
+    totals = totals.groupBy("hour_start").agg(F.sum("a").alias("n"), F.sum("b").alias("m")).filter("m > 0")
+
+    a, b, n, m = (F.col(c).cast("double") for c in "abnm")
+    share = (a + b) / (n + m)
+    score = 2 * (a * F.ln(a / (n * share)) + F.when(b > 0, b * F.ln(b / (m * share))).otherwise(0.0))
+    wide = {c: F.col(c).cast("decimal(19,0)") for c in "abnm"}
+    rose = (F.col("a") > 0) & (wide["a"] * wide["m"] > wide["b"] * wide["n"])
+    place = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("score"), "word"))
+    return (
+        counts.join(totals, "hour_start")
+        .filter(rose)
+        .select("hour_start", "word", F.col("a").alias("count"), F.col("b").alias("previous_count"), score.alias("score"))
+        .withColumn("_place", place)
+        .filter(F.col("_place") <= top)
+        .drop("_place")
+    )

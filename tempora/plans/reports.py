@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.time import tumbling_start
-from tempora.operators import alerts, events, gates, histories, watermarks, windows
+from tempora.operators import alerts, events, gates, histories, readings, watermarks, windows, words
 from tempora.operators.prefix import bounds_of, spread_bounds
 from tempora.session import cut_lineage, new_run_dir, use_utc
 from tempora.sinks.merge import merge_into, read_merged
@@ -112,3 +112,23 @@ def sensor_hourly_report(
     table = table_dir or new_run_dir(spark, "sensor_hourly_report")
     write_table(report, table)
     return spark.read.parquet(table)
+
+
+def trending_words(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The words that rose most clearly in each hour against the hour before."""
+    return words.trending_words(read_feed(spark, data_dir, "word_lines"), top)
+
+
+def sensor_id_repair(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Every reading with the name of its sensor, whatever the spelling it was sent under.
+
+    Misspelt ids, each with its sensor and number of readings, are written to the
+    table at ``table_dir``.  It is small, so readings are not shuffled for it.
+    """
+    r = read_feed(spark, data_dir, "sensor_readings")
+    table = table_dir or new_run_dir(spark, "misspelt_ids")
+    write_table(readings.misspelt_ids(r), table)
+    wrong = spark.read.parquet(table).select(F.col("misspelt").alias("id"), "sensor")
+    return r.join(wrong, "id", "left").select(
+        "seq", F.coalesce("sensor", "id").alias("sensor"), F.col("id").alias("sent_id"), "ts_ms", "temperature"
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tempora.functions.time import tumbling_start
 from tempora.operators.alerts import smoke_alerts
 from tempora.operators.events import split_key_value, split_keyed_events
+from tempora.operators.histories import merge_spans, sessions
 from tempora.operators.hooks import tag_union
 from tempora.operators.watermarks import (
     count_per_window,
@@ -39,7 +40,7 @@ from tempora.streaming.jobs import (
     source_of,
     table_or_empty,
 )
-from tempora.streaming.state import Aligned, last_batch, read_batches, running_largest
+from tempora.streaming.state import Aligned, is_full, last_batch, latest_values, read_batches, running_largest
 
 
 def _each_batch(
@@ -303,3 +304,48 @@ def smoke_alert_stream(
     last = last_batch(spark, reports_so_far)
     rest = smoke_alerts(*split(aligned.waiting(both), 0 if last is None else last + 1), threshold)
     return table_or_empty(spark, run.table("alerts"), SENSOR_READINGS).select(rest.columns).union(rest)
+
+
+# --- silent sensors ----------------------------------------------------------------
+
+
+def sensor_silences_stream(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str | None = None,
+    silence_ms: int = 600_000,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Silences of each sensor with the time it came back; NULL while it is still silent.
+
+    Kept are the spans in which a sensor reported without a silence.  A late reading
+    joins or adds spans and so corrects silences that were reported before.
+    """
+    run = _new_run(spark, "sensor_silences", run_dir)
+    table, fields = run.table("spans"), ["start_ms", "end_ms", "events"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        running_largest(run, batch, {"ts_ms": F.col("ts_ms")}, batch_id)
+        spans = sessions(batch.select(F.col("id").alias("key"), "ts_ms"), silence_ms).select("key", *fields)
+        known, idle = latest_values(spark, table, ["key"], "spans", batch_id), None
+        if known is not None:
+            here = batch.select(F.col("id").alias("key")).distinct()
+            spans = spans.union(known.join(here, "key", "left_semi").select("key", F.inline("spans")))
+            idle = known.join(here, "key", "left_anti")
+        changed = merge_spans(spans, silence_ms).groupBy("key").agg(
+            F.sort_array(F.collect_list(F.struct(*fields))).alias("spans")
+        )
+        write_batch(changed.unionByName(idle) if idle is not None and is_full(batch_id) else changed, table, batch_id)
+
+    _each_batch(spark, source_of(spark, data_dir, "sensor_readings"), "sensor_readings", run, max_files, handle)
+    last = last_batch(spark, run.table("clock"))
+    if last is None:
+        return spark.createDataFrame([], "id string, last_ms bigint, back_ms bigint")
+    now = read_batches(spark, run.table("clock"), last, last).first()["ts_ms"]
+    spans = latest_values(spark, table, ["key"], "spans", last + 1)
+    following = F.get("spans", F.col("place") + 1)["start_ms"]
+    return (
+        spans.select("key", "spans", F.posexplode("spans").alias("place", "span"))
+        .select(F.col("key").alias("id"), F.col("span.end_ms").alias("last_ms"), following.alias("back_ms"))
+        .filter(F.col("back_ms").isNotNull() | (F.col("last_ms") <= F.lit(now - silence_ms)))
+    )

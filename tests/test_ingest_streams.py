@@ -35,3 +35,26 @@ def test_copies_in_later_batches_are_dropped(spark, tmp_path):
         _write_part(spark, rows + rows[:2], EVENT_LINES, data, "event_lines", 1_700_000_000 + i)
         got = ingest.event_lines_ingest_stream(spark, data, run_dir=run)
     assert sorted(r["seq"] for r in got.collect()) == sorted([*offsets, 9])
+
+
+def test_silences_are_corrected_by_late_readings(spark, data_root, tmp_path, monkeypatch):
+    import pyarrow.parquet as pq
+
+    from tempora.streaming import stateful
+
+    monkeypatch.setattr(state, "FULL_EVERY", 2)
+    src, live, add_rest = staged(data_root, "sensor_readings", tmp_path)
+    run, gap = str(tmp_path / "run"), 120_000
+    stateful.sensor_silences_stream(spark, os.path.dirname(live), run_dir=run, silence_ms=gap, max_files=1)
+    add_rest()
+    got = stateful.sensor_silences_stream(spark, os.path.dirname(live), run_dir=run, silence_ms=gap, max_files=1)
+    rows = pq.read_table(os.path.join(src, "sensor_readings.parquet")).to_pydict()
+    times, want = {}, set()
+    for sensor, ts in zip(rows["id"], rows["ts_ms"]):
+        times.setdefault(sensor, set()).add(ts)
+    for sensor, seen in times.items():
+        seen = sorted(seen)
+        want |= {(sensor, a, b) for a, b in zip(seen, seen[1:]) if b - a >= gap}
+        if max(rows["ts_ms"]) - seen[-1] >= gap:
+            want.add((sensor, seen[-1], None))
+    assert {tuple(r) for r in got.collect()} == want and want
