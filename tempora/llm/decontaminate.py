@@ -7,11 +7,12 @@ Aho-Corasick automaton over each text finds every place worth a look, and
 Myers' bit-parallel edit distance decides there.
 
 Case and white space are ignored.  Items shorter than ``min_chars`` after
-that are too common to prove a leak and are skipped.
+that must occur unchanged and as whole words: with edits or inside of other words
+they would be found by chance.
 
 Odd input: NULL and empty texts match nothing, as do NULL items; repeated
 items each report their own id; texts are searched whole, one by one, so
-repeated rows get equal results; an empty benchmark or table is fine; other
+repeated rows get equal results; an item without a word is never found; an empty benchmark or table is fine; other
 columns pass through and ``matches``/``contaminated`` replace columns of
 those names.
 """
@@ -72,8 +73,11 @@ class ItemIndex:
     def __init__(self, items: list[tuple[object, str]], edit_percent: int, min_chars: int):
         import ahocorasick
 
-        self.items = [(key, text) for key, text in items if len(text) >= min_chars]
-        self.budgets = [edit_budget(len(text), edit_percent) for _, text in self.items]
+        self.items = [(key, text) for key, text in items if text]
+        self.short = [len(text) < min_chars for _, text in self.items]
+        self.budgets = [
+            0 if short else edit_budget(len(text), edit_percent) for short, (_, text) in zip(self.short, self.items)
+        ]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for i, (_, text) in enumerate(self.items):
             count = self.budgets[i] + 1
@@ -93,7 +97,9 @@ class ItemIndex:
         begins: dict[int, set[int]] = defaultdict(set)
         for end, places in self.automaton.iter(text):
             for i, piece_end in places:
-                begins[i].add(end + 1 - piece_end)
+                start = end + 1 - piece_end
+                if not self.short[i] or not (text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum()):
+                    begins[i].add(start)
         found = []
         for i, starts in begins.items():
             key, item = self.items[i]

@@ -198,13 +198,21 @@ def test_edit_matching(spark):
     item = prose(40, 40)
     edited = item.replace("w", "v", 3).upper()
     texts = [f"before\n{edited}  after", item[: len(item) // 2], *ODD]
-    items = spark.createDataFrame([(7, item), (8, None), (9, "w1")], "item_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, None), (9, " ")], "item_id long, text string")
     got = {r.doc_id: r for r in decontaminate.find_items(odd_docs(spark, texts), items).collect()}
     assert [i for i, r in got.items() if r.contaminated] == [0]
     match = got[0].matches[0]
     assert match.item_id == 7 and edited in texts[0][match.start : match.end]
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    # Made-up question of 20 characters.
+    texts = ["(Who ate  the\nbig pie?)", "who ate the big pie", "xwho ate the big pie", "who ate the big pies", "who ate a big pie"]
+    items = spark.createDataFrame([(1, "Who ate the big pie?"), (2, "who ate the big pie")], "item_id long, text string")
+    got = decontaminate.find_items(odd_docs(spark, texts), items).collect()
+    assert {r.doc_id: sorted(m.item_id for m in r.matches) for r in got} == {0: [1, 2], 1: [2], 2: [], 3: [], 4: []}
+
+
 def test_quality_model_separates_held_out_rows(spark):
     good = [prose(i, 50) for i in range(120)]
     bad = [" ".join(f"{w}!!" for w in prose(500 + i, 50).upper().split()) for i in range(120)]
