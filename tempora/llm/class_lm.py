@@ -5,19 +5,20 @@ that raises the likelihood of the class bigrams most.  A text's probability
 is then the product of class transitions and of words given their class, both
 smoothed, plus one end token per text.
 
-Every word of the training text is clustered, from bigrams of whole words:
+Every word of the training text is clustered, by the classes beside it:
 
 * The ``SEEDS`` most frequent words are first exchanged one by one, by the
   bigrams among them.  This only gives the rounds a start.
-* In each round a join and an aggregate count how often every word stands
-  before and after each class.  All words then move at once, judged by the
-  table of class bigrams, the only one each task has whole.  The first round
-  knows the classes of the seeds alone, later ones those of all words.
-* The last table is kept only if it is likelier than the one before.
+* The frequent words then move in rounds, all at once, judged by the table of
+  class bigrams.  The first round knows the classes of the seeds alone.  A
+  round that does not raise the likelihood is taken back and is the last.
+* The rare words join the class that suits them best.
 
-Only tables of fixed size reach the driver and the tasks: the bigrams of the
-seeds and of the classes, and the ``LOCAL_WORDS`` most frequent words with
-count and class.  Rarer words are joined from the full table.
+The words are numbered once, in a table of the training texts.  A round reads
+it and counts (word, class beside it) within each task, so that neither texts
+nor word bigrams are shuffled.  Only tables of fixed size reach the driver and
+the tasks: the bigrams of the seeds and of the classes, and count and class of
+the frequent words.  Rare words stay in a table and are joined where needed.
 
 Words are told apart by 63-bit hashes.  Odd input: a NULL or blank text is
 its end token alone; repeated rows are scored alike (and all count where
@@ -27,6 +28,7 @@ the most words seen once; without training text every word is unknown.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,38 +39,39 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempora.session import cut_lineage
+from tempora.session import ScratchTable, cut_lineage
 
 SEEDS = 512
 END = -1
-LOCAL_WORDS = 1 << 17
+FREQUENT_WORDS = 1 << 17
 CACHED_WORDS = 500_000
+CHUNK = 1 << 21
 
 
-class _WordCodes(dict):
-    """63-bit code of a word."""
+def tokens(text: str | None) -> list[bytes]:
+    return (text or "").encode().lower().split()
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(word) >> 1
-        return code
 
+def word_code(word: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(word) >> 1
 
-_CODES = _WordCodes()
 
+class WordNumbers(dict):
+    """A frequent word's place in ``codes``, or ``~code`` of any other word."""
 
-def word_codes(text: str | None) -> np.ndarray:
-    tokens = (text or "").encode().lower().split()
-    return np.fromiter(map(_CODES.__getitem__, tokens), np.int64, len(tokens))
+    def __init__(self, codes: np.ndarray):
+        self._places = dict(zip(codes.tolist(), range(len(codes))))
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        code = word_code(word)
+        number = self[word] = self._places.get(code, ~code)
+        return number
 
-def _find(table: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of ``codes`` in the sorted ``table`` and whether they are there."""
-    if not len(table):
-        return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
-    at = np.minimum(np.searchsorted(table, codes), len(table) - 1)
-    return at, table[at] == codes
+    def of(self, text: str | None) -> np.ndarray:
+        found = tokens(text)
+        return np.fromiter(map(self.__getitem__, found), np.int64, len(found))
 
 
 def _gain(x: np.ndarray) -> np.ndarray:
@@ -122,66 +125,133 @@ def exchange_classes(bigrams: np.ndarray, classes: int, rounds: int = 20) -> np.
     return member
 
 
-def count_bigrams(texts: DataFrame) -> DataFrame:
-    """How often (``n``) each word (``second``) follows another (``first``); texts start and end with ``END``."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often (``n``) each word (``code``) occurs; ``END`` once a text."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, ends = Counter(), 0
+
+        def rows() -> pd.DataFrame:
+            codes = [END, *map(word_code, seen)]
+            return pd.DataFrame({"code": codes, "n": [ends, *seen.values()]})
+
         for batch in batches:
-            parts = [np.array([END])]
             for text in batch["text"]:
-                parts += [word_codes(text), parts[0]]
-            codes = np.concatenate(parts)
-            first, second = codes[:-1], codes[1:]
-            mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)
-            _, at, n = np.unique(mixed, return_index=True, return_counts=True)
-            yield pd.DataFrame({"first": first[at], "second": second[at], "n": n})
+                seen.update(tokens(text))
+                ends += 1
+                if len(seen) >= CACHED_WORDS:
+                    yield rows()
+                    seen, ends = Counter(), 0
+        if ends:
+            yield rows()
 
-    pairs = texts.mapInPandas(count, "first long, second long, n long")
-    return cut_lineage(pairs.groupBy("first", "second").agg(F.sum("n").alias("n")))
+    return texts.mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def _neighbours(bigrams: DataFrame, word: str, other: str) -> DataFrame:
-    n, none = F.col("n"), F.lit(0).cast("long")
-    after, before = (n, none) if word == "first" else (none, n)
-    return bigrams.select(F.col(word).alias("word"), F.col(other).alias("other"), after.alias("after"), before.alias("before"))
+def most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """At most ``most`` words with their counts, the most frequent first.
 
+    The cut lies between two steps of a histogram, so no task sends or sorts
+    more than what is kept.
+    """
+    step = F.floor(F.log2("n") * 8)
+    steps = counts.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
+    kept = steps["step"][steps["count"].cumsum() <= most]
+    least = int(kept.min()) if len(kept) else np.iinfo(np.int32).max
+    frequent = counts.filter(step >= least).toPandas()
+    return frequent.sort_values(["n", "code"], ascending=[False, True], ignore_index=True)
 
-def _contexts(edges: DataFrame, known: DataFrame, least: int) -> DataFrame:
-    """For each word its class so far (``own``) and how often each class stands after and before it.
 
-    Words seen more than ``least`` times are few enough to be sent to every
-    task; so only neighbours rarer than that are shuffled, and no word's
-    neighbours gather in one task.
+def number_words(texts: DataFrame, codes: np.ndarray) -> DataFrame:
+    """Each text as the numbers of its words (int32) and the codes of the rare ones (int64).
+
+    A rare word has the number -1; the end token, last in every text, has ``len(codes)``.
     """
-    classes = known.select(F.col("code").alias("other"), "class", "n")
-    common = F.broadcast(classes.filter((F.col("n") > least) | (F.col("other") == END)).drop("n"))
-    rare = classes.filter((F.col("n") <= least) & (F.col("other") != END)).drop("n")
-    columns = ["word", "class", "after", "before"]
-    found = edges.join(common, "other").select(columns)
-    others = edges.join(common, "other", "left_anti").join(rare.hint("shuffle_hash"), "other", "left").select(columns)
-    counted = found.union(others).groupBy("word", "class").agg(F.sum("after").alias("after"), F.sum("before").alias("before"))
-    per_word = counted.groupBy("word").agg(
-        F.collect_list(F.struct(F.coalesce("class", F.lit(-1)).alias("class"), "after", "before")).alias("seen")
-    )
-    own = known.select(F.col("code").alias("word"), F.col("class").alias("own"))
-    return per_word.join(own, "word", "left")
-
-
-def _class_table(contexts: DataFrame, classes: int) -> np.ndarray:
-    """Bigrams between the classes."""
-    cells = (
-        contexts.filter("own IS NOT NULL")
-        .select("own", F.inline("seen"))
-        .filter("class >= 0")
-        .groupBy("own", "class")
-        .agg(F.sum("after").alias("n"))
-        .toPandas()
-    )
-    table = np.zeros((classes, classes))
-    table[cells["own"].to_numpy(int), cells["class"].to_numpy(int)] = cells["n"].to_numpy(float)
+    shared, end = texts.sparkSession.sparkContext.broadcast(codes), np.array([len(codes)], np.int32).tobytes()
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers = WordNumbers(shared.value)
+        for batch in batches:
+            found = [numbers.of(text) for text in batch["text"]]
+            yield pd.DataFrame({
+                "numbers": [np.maximum(f, -1).astype(np.int32).tobytes() + end for f in found],
+                "rare": [(~f[f < 0]).tobytes() for f in found],
+            })
+
+    return texts.mapInPandas(number, "numbers binary, rare binary")
+
+
+def _sequences(batches: Iterator[pd.DataFrame], end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts in a row, with an end token before, between and after them, and their rare words."""
+    for batch in batches:
+        chunk = batch["numbers"].map(len).cumsum() // (4 * CHUNK)
+        for _, part in batch.groupby(chunk.to_numpy()):
+            numbers = np.frombuffer(b"".join(part["numbers"]), np.int32)
+            yield np.r_[np.int32(end), numbers], np.frombuffer(b"".join(part["rare"]), np.int64)
+
+
+def _dense(cells: pd.DataFrame, size: int) -> np.ndarray:
+    table = np.zeros((size, size))
+    table[cells["first"].to_numpy(int), cells["second"].to_numpy(int)] = cells["n"].to_numpy(float)
     return table
 
 
+def group_bigrams(numbered: DataFrame, group: np.ndarray, size: int) -> np.ndarray:
+    """How often each group of words follows each other one.
+
+    ``group`` holds the group of every number: of the frequent words, the end
+    token and (last) the rare words; ``size`` stands for none.
+    """
+    end = len(group) - 2
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.zeros((size + 1) ** 2, np.int64)
+        for numbers, _ in _sequences(batches, end):
+            groups = group[numbers].astype(np.int64)
+            table += np.bincount(groups[:-1] * (size + 1) + groups[1:], minlength=len(table))
+        first, second = np.nonzero(table.reshape(size + 1, -1)[:size, :size])
+        yield pd.DataFrame({"first": first, "second": second, "n": table[first * (size + 1) + second]})
+
+    cells = numbered.mapInPandas(count, "first int, second int, n long")
+    return _dense(cells.groupBy("first", "second").agg(F.sum("n").alias("n")).toPandas(), size)
+
+
+def count_contexts(numbered: DataFrame, member: np.ndarray, classes: int, rare: bool) -> DataFrame:
+    """How often each class stands ``after`` and ``before`` each word.
+
+    ``word`` is a frequent word's number or, if ``rare``, a rare word's code.
+    ``classes`` stands for neighbours without a class.  Counted per chunk of
+    text; a word may have several rows for a class.
+    """
+    end = len(member) - 2
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for numbers, codes in _sequences(batches, end):
+            beside = member[numbers]
+            if rare:
+                names, places = np.unique(codes, return_inverse=True)
+                word = np.full(len(numbers), -1)
+                word[numbers < 0] = places
+            else:
+                names, word = np.arange(end), np.where(numbers < end, numbers, -1).astype(np.int64)
+            left, right = np.flatnonzero(word[:-1] >= 0), np.flatnonzero(word[1:] >= 0) + 1
+            cells = np.r_[
+                (word[left] * (classes + 1) + beside[left + 1]) * 2, (word[right] * (classes + 1) + beside[right - 1]) * 2 + 1
+            ]
+            cells, n = np.unique(cells, return_counts=True)
+            if len(cells):
+                pair, behind = cells // 2, cells % 2
+                starts = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]])
+                yield pd.DataFrame({
+                    "word": names[pair[starts] // (classes + 1)],
+                    "class": pair[starts] % (classes + 1),
+                    "after": np.add.reduceat(n * (1 - behind), starts),
+                    "before": np.add.reduceat(n * behind, starts),
+                })
+
+    return numbered.mapInPandas(count, "word long, class int, after long, before long")
+
+
 def _likelihood(between: np.ndarray) -> float:
     return float(_gain(between).sum() - _gain(between.sum(axis=1)).sum() - _gain(between.sum(axis=0)).sum())
 
@@ -199,16 +269,18 @@ def best_classes(
     placed = own >= 0
     rows = np.flatnonzero(placed)
     home = own[word]
-    stays = home >= 0
     for table, n in ((between, after), (between.T, before)):
         total = np.bincount(word, n, len(own))
         sums = table.sum(axis=1)
-        parts = _gain(table[:, seen].T + n[:, None]) - _gain(table)[:, seen].T
-        inside = table[home[stays], seen[stays]]
-        parts[stays, home[stays]] = _gain(inside) - _gain(np.maximum(inside - n[stays], 0))
-        starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]]) if len(word) else np.zeros(0, int)
-        if len(starts):
-            value[word[starts]] += np.add.reduceat(parts, starts, axis=0)
+        some = np.flatnonzero(n)
+        if len(some):
+            units, beside, times, old = word[some], seen[some], n[some], home[some]
+            parts = _gain(table.T[beside] + times[:, None]) - _gain(table.T)[beside]
+            stays = old >= 0
+            inside = table[old[stays], beside[stays]]
+            parts[stays, old[stays]] = _gain(inside) - _gain(np.maximum(inside - times[stays], 0))
+            starts = np.flatnonzero(np.r_[True, units[1:] != units[:-1]])
+            value[units[starts]] += np.add.reduceat(parts, starts, axis=0)
         whole = _gain(sums + total[:, None]) - _gain(sums)
         inside = sums[own[rows]]
         whole[rows, own[rows]] = _gain(inside) - _gain(np.maximum(inside - total[rows], 0))
@@ -218,64 +290,102 @@ def best_classes(
     return np.where(placed & (value[at, best] <= value[at, own] + 1e-9), own, best)
 
 
-def _move(contexts: DataFrame, between: np.ndarray) -> DataFrame:
-    """Every word (``code``) with its count ``n`` and its new ``class``."""
-    last = len(between) - 1
+def _whole_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches of rows sorted by ``word``, cut anew so that no word is split."""
+    held = None
+    for batch in batches:
+        if held is not None:
+            batch = pd.concat([held, batch], ignore_index=True)
+        if len(batch):
+            words = batch["word"].to_numpy()
+            cut = int(np.searchsorted(words, words[-1]))
+            if cut:
+                yield batch.iloc[:cut]
+            held = batch.iloc[cut:]
+    if held is not None:
+        yield held
+
+
+def place_words(contexts: DataFrame, between: np.ndarray, member: np.ndarray | None = None) -> DataFrame:
+    """Every word's count ``n`` and the ``class`` that suits it best.
+
+    ``member`` holds the classes so far, for words that are numbers.  Rows
+    without a ``word`` add to the class bigrams: ``n`` times ``second`` follows
+    ``class``, one of them being the class of a word placed here.
+    """
+    classes = len(between)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bigrams = np.zeros((classes, classes), np.int64)
+        for rows in _whole_words(batches):
+            name, seen, after, before = (rows[c].to_numpy() for c in ("word", "class", "after", "before"))
+            starts = np.flatnonzero(np.r_[True, (name[1:] != name[:-1]) | (seen[1:] != seen[:-1])])
+            name, seen = name[starts], seen[starts]
+            after, before = np.add.reduceat(after, starts), np.add.reduceat(before, starts)
+            names, word = np.unique(name, return_inverse=True)
+            n = np.bincount(word, before).astype(np.int64)
+            own = np.full(len(names), -1) if member is None else member[names].astype(np.int64)
+            own[own == classes] = -1
+            known = seen < classes
+            word, seen, after, before = word[known], seen[known], after[known], before[known]
+            new = best_classes(between, own, word, seen, after.astype(float), before.astype(float))
+            alone = np.bincount(word, minlength=len(names)) == 0
+            new = np.where(alone & (own < 0), names % (classes - 1), new)
+            np.add.at(bigrams, (new[word], seen), after)
+            np.add.at(bigrams, (seen, new[word]), before)
+            yield pd.DataFrame({"word": pd.array(names, "Int64"), "n": n, "class": new, "second": -1})
+        first, second = np.nonzero(bigrams)
+        none = pd.array([None] * len(first), "Int64")
+        yield pd.DataFrame({"word": none, "n": bigrams[first, second], "class": first, "second": second})
+
+    dealt = contexts.repartition("word").sortWithinPartitions("word", "class")
+    return dealt.mapInPandas(place, "word long, n long, class int, second int")
+
+
+def cluster_frequent(numbered: DataFrame, frequent: int, classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Class of every number (``classes`` for the rare words, which are last) and the class bigrams."""
+    seeds = min(SEEDS, frequent)
+    group = np.full(frequent + 2, seeds + 1, np.int32)
+    group[:seeds], group[frequent] = np.arange(seeds), seeds
+    member = np.full(frequent + 2, classes, np.int32)
+    found = exchange_classes(group_bigrams(numbered, group, seeds + 1), classes)
+    member[:seeds], member[frequent] = found[:-1], classes - 1
+    between = group_bigrams(numbered, member, classes)
+    for i in range(rounds):
+        moved = place_words(count_contexts(numbered, member, classes, rare=False), between, member)
+        moved = moved.filter("word IS NOT NULL").select("word", "class").toPandas()
+        new = member.copy()
+        new[moved["word"].to_numpy(int)] = moved["class"].to_numpy(int)
+        bigrams = group_bigrams(numbered, new, classes)
+        # The first round places words that had no class; its likelihood has nothing to compare with.
+        if i and _likelihood(bigrams) <= _likelihood(between):
+            break
+        member, between = new, bigrams
+    return member, between
 
-    def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.iloc[start : start + 2000]
-                code, own = part["word"].to_numpy(np.int64), part["own"].fillna(-1).to_numpy(np.int64)
-                lengths = part["classes"].map(len).to_numpy()
-                word = np.repeat(np.arange(len(part)), lengths)
-                seen, after, before = (np.concatenate(part[c].to_list()) for c in ("classes", "after", "before"))
-                n = np.bincount(word, before, len(part)).astype(np.int64)
-                known = seen >= 0
-                word, seen = word[known], seen[known].astype(np.int64)
-                new = best_classes(between, own, word, seen, after[known].astype(float), before[known].astype(float))
-                alone = np.bincount(word, minlength=len(part)) == 0
-                new = np.where(alone & (own < 0), code % last, new)
-                yield pd.DataFrame({"code": code, "n": n, "class": np.where(code == END, last, new)})
-
-    flat = contexts.select(
-        "word", "own", F.col("seen.class").alias("classes"), F.col("seen.after").alias("after"), F.col("seen.before").alias("before")
-    )
-    return cut_lineage(flat.mapInPandas(move, "code long, n long, class int"))
-
-
-def cluster_words(bigrams: DataFrame, frequent: pd.DataFrame, classes: int, rounds: int) -> tuple[DataFrame, np.ndarray]:
-    """Every word (``code``, END included) with ``n`` and ``class``, and the bigrams between the classes."""
-    spark = bigrams.sparkSession
-    least = int(frequent["n"].min()) if len(frequent) == LOCAL_WORDS else 0
-    seeds = np.append(np.sort(frequent["code"].to_numpy(np.int64)[:SEEDS]), END)
-    numbered = spark.createDataFrame(pd.DataFrame({"code": seeds, "i": np.arange(len(seeds))}), "code long, i int")
-    side = lambda name, i: F.broadcast(numbered.select(F.col("code").alias(name), F.col("i").alias(i)))
-    cells = bigrams.join(side("first", "a"), "first").join(side("second", "b"), "second").select("a", "b", "n").toPandas()
-    table = np.zeros((len(seeds), len(seeds)))
-    table[cells["a"].to_numpy(int), cells["b"].to_numpy(int)] = cells["n"].to_numpy(float)
-    start = pd.DataFrame({"code": seeds, "n": np.iinfo(np.int64).max, "class": exchange_classes(table, classes)})
-    known = spark.createDataFrame(start, "code long, n long, class int")
-
-    forward, backward = _neighbours(bigrams, "first", "second"), _neighbours(bigrams, "second", "first")
-    previous = None
-    for _ in range(rounds):
-        contexts = cut_lineage(_contexts(forward.union(backward), known, least))
-        between = _class_table(contexts, classes)
-        previous, known = (known, between), _move(contexts, between)
-    between = _class_table(_contexts(forward, known, least), classes)
-    if rounds > 1 and _likelihood(previous[1]) > _likelihood(between):
-        return previous
-    return known, between
+
+def count_rare_bigrams(numbered: DataFrame, rare: DataFrame, end: int, classes: int) -> np.ndarray:
+    """Class bigrams of the places where two rare words meet."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for numbers, codes in _sequences(batches, end):
+            at = np.cumsum(numbers < 0) - 1
+            meet = at[np.flatnonzero((numbers[:-1] < 0) & (numbers[1:] < 0))]
+            yield pd.DataFrame({"left": codes[meet], "right": codes[meet + 1]})
+
+    pairs = numbered.mapInPandas(count, "left long, right long")
+    side = lambda word, name: rare.select(F.col("code").alias(word), F.col("class").alias(name))
+    cells = pairs.join(side("left", "first"), "left").join(side("right", "second"), "right")
+    return _dense(cells.groupBy("first", "second").agg(F.count("*").alias("n")).toPandas(), classes)
 
 
 @dataclass
 class ClassModel:
     """Everything a task needs to score texts but the rare words."""
 
-    local: np.ndarray  # sorted codes of the words whose counts and classes are at hand
-    local_counts: np.ndarray
-    local_classes: np.ndarray
+    frequent: np.ndarray  # codes of the frequent words, with their counts and classes
+    counts: np.ndarray
+    classes: np.ndarray
     ends: int  # training texts
     tokens: int
     distinct: int
@@ -289,35 +399,40 @@ class ClassModel:
 
 
 def learn(
-    train: DataFrame, text_col: str = "text", classes: int = 48, rounds: int = 3
+    train: DataFrame, text_col: str = "text", classes: int = 48, rounds: int = 2, frequent_words: int = FREQUENT_WORDS
 ) -> tuple[ClassModel, DataFrame]:
-    """The model and the full table of words (``code``, ``n``, ``class``)."""
-    bigrams = count_bigrams(train.select(F.col(text_col).alias("text")))
-    counts = bigrams.filter(F.col("second") != END).groupBy(F.col("second").alias("code")).agg(F.sum("n").alias("n"))
-    frequent = counts.orderBy(F.desc("n"), "code").limit(LOCAL_WORDS).toPandas()
-    words, between = cluster_words(bigrams, frequent, classes, rounds)
-    ends = int(between[:, -1].sum())
-    words = words.filter(F.col("code") != END)
-
-    per_class = words.groupBy("class").agg(
-        F.sum("n").alias("n"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once")
-    ).toPandas()
-    mass, size, once = np.zeros((3, classes))
-    for array, column in ((mass, "n"), (size, "words"), (once, "once")):
-        array[per_class["class"].to_numpy(int)] = per_class[column].to_numpy(float)
-    tokens, distinct, unseen = int(mass.sum()) + ends, int(size.sum()) + (ends > 0), int(once[:-1].argmax())
-    mass[-1], size[-1] = ends, 1
+    """The model and the table of the rare words (``code``, ``n``, ``class``), which it does not hold itself."""
+    texts = train.select(F.col(text_col).alias("text"))
+    counts = ScratchTable(count_words(texts))
+    frequent = most_frequent(counts.frame.filter(F.col("code") != END), frequent_words)
+    counts.remove()
+    codes = frequent["code"].to_numpy(np.int64)
+    numbered = ScratchTable(number_words(texts, codes))
+    member, between = cluster_frequent(numbered.frame, len(codes), classes, rounds)
+
+    placed = cut_lineage(place_words(count_contexts(numbered.frame, member, classes, rare=True), between))
+    rare = placed.filter("word IS NOT NULL").select(F.col("word").alias("code"), "n", "class")
+    cells = placed.filter("word IS NULL").groupBy(F.col("class").alias("first"), "second").agg(F.sum("n").alias("n"))
+    between = between + _dense(cells.toPandas(), classes) + count_rare_bigrams(numbered.frame, rare, len(codes), classes)
+    numbered.remove()
+
+    per_class = rare.groupBy("class").agg(F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once")).toPandas()
+    own, n = member[: len(codes)], frequent["n"].to_numpy(np.int64)
+    size, once = (np.bincount(own[some], minlength=classes).astype(float) for some in (n > 0, n == 1))
+    for array, column in ((size, "words"), (once, "once")):
+        array[per_class["class"].to_numpy(int)] += per_class[column].to_numpy(float)
+    mass = between.sum(axis=0)
+    ends = int(mass[-1])
+    tokens, distinct, unseen = int(mass.sum()), int(size.sum()) + (ends > 0), int(once[:-1].argmax())
+    size[-1] = 1
     size[unseen] += 1
     prior = (mass + 0.5) / (mass + 0.5).sum()
     weight = 10.0
     transition = (between + weight * prior) / (between.sum(axis=1, keepdims=True) + weight)
-
-    codes = train.sparkSession.createDataFrame(frequent[["code"]], "code long")
-    local = words.join(F.broadcast(codes), "code").toPandas().sort_values("code")
     model = ClassModel(
-        local=local["code"].to_numpy(np.int64),
-        local_counts=local["n"].to_numpy(np.int64),
-        local_classes=local["class"].to_numpy(np.int64),
+        frequent=codes,
+        counts=n,
+        classes=own,
         ends=ends,
         tokens=tokens,
         distinct=distinct,
@@ -325,22 +440,21 @@ def learn(
         transition=np.log10(transition),
         below=np.log10(np.maximum(mass + 0.5 * size, 0.5)),
     )
-    return model, words
+    return model, rare
 
 
-def _look_up(model: ClassModel, text: str | None) -> tuple:
+def _look_up(model: ClassModel, numbers: np.ndarray) -> tuple:
     """Length, known words, sum of log counts and classes of a text; -1 stands for the rare words returned last."""
-    codes = word_codes(text)
-    at, known = _find(model.local, codes)
-    classes = np.full(len(codes), -1, np.int32)
-    classes[known] = model.local_classes[at[known]]
-    own = np.log10(model.local_counts[at[known]] + 0.5).sum()
-    return len(codes) + 1, int(known.sum()) + (model.ends > 0), float(own), classes.tobytes(), codes[~known]
+    known = numbers >= 0
+    classes = np.full(len(numbers), -1, np.int16)
+    classes[known] = model.classes[numbers[known]]
+    own = np.log10(model.counts[numbers[known]] + 0.5).sum()
+    return len(numbers) + 1, int(known.sum()) + (model.ends > 0), float(own), classes.tobytes(), ~numbers[~known]
 
 
 def _score(model: ClassModel, classes: bytes, rare: np.ndarray | None) -> float:
     """Log-probability of a text's classes, less what its word counts are divided by."""
-    inner = np.frombuffer(classes, np.int32).copy()
+    inner = np.frombuffer(classes, np.int16).copy()
     if rare is not None:
         inner[inner < 0] = rare
     end = len(model.transition) - 1
@@ -359,8 +473,9 @@ def score_texts(
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 33
+        numbers = WordNumbers(shared.value.frequent)
         for batch in batches:
-            out = pd.DataFrame([_look_up(shared.value, t) for t in batch["text"]], columns=columns)
+            out = pd.DataFrame([_look_up(shared.value, numbers.of(t)) for t in batch["text"]], columns=columns)
             out.insert(0, "id", batch["id"].to_numpy())
             out.insert(0, "row", np.arange(row, row + len(out)))
             row += len(out)

@@ -266,10 +266,34 @@ def test_class_model_clusters_rare_words_too(spark):
     names = ["".join(draw.choices("abcdefghij", k=9)) for _ in range(3000)]
     text = lambda: " ".join(draw.choice(names[k % 2 :: 2]) for k in range(100))
     docs = odd_docs(spark, [text() for _ in range(600)])
-    model, words = class_lm.learn(docs.filter("doc_id < 560"), classes=6)
-    got = class_lm.score_texts(docs.filter("doc_id >= 560"), model, words).collect()
-    # Knowing which kind comes next halves the choice: log10(2) is 0.30.
-    assert np.mean([(r.score - r.base_score) / r.n_tokens for r in got]) > 0.25
+    counts = Counter(w for r in docs.filter("doc_id < 560").collect() for w in r.text.split())
+    for frequent in (class_lm.FREQUENT_WORDS, 1500):
+        model, words = class_lm.learn(docs.filter("doc_id < 560"), classes=6, frequent_words=frequent)
+        assert len(model.frequent) <= frequent and len(model.frequent) + words.count() == len(counts)
+        assert model.tokens == sum(counts.values()) + 560
+        got = class_lm.score_texts(docs.filter("doc_id >= 560"), model, words).collect()
+        # Knowing which kind comes next halves the choice: log10(2) is 0.30.
+        assert np.mean([(r.score - r.base_score) / r.n_tokens for r in got]) > 0.25
+
+
+def test_class_model_counts_every_bigram_and_word(spark):
+    texts = [*ODD, *[prose(i, 120, 90) for i in range(40)]]
+    docs = odd_docs(spark, texts)
+    model, words = class_lm.learn(docs, classes=5, frequent_words=60)
+    member = {r.code: r["class"] for r in words.collect()} | dict(zip(model.frequent.tolist(), model.classes.tolist()))
+    counts, pairs = Counter(), np.zeros((5, 5))
+    for text in texts:
+        found = class_lm.tokens(text)
+        counts.update(found)
+        path = [4, *[member[class_lm.word_code(w)] for w in found], 4]
+        np.add.at(pairs, (path[:-1], path[1:]), 1)
+    total, distinct = sum(counts.values()) + len(texts), len(counts) + 1
+    prior = (pairs.sum(axis=0) + 0.5) / (pairs.sum(axis=0) + 0.5).sum()
+    assert np.allclose(10**model.transition, (pairs + 10 * prior) / (pairs.sum(axis=1, keepdims=True) + 10))
+    for r in class_lm.score_texts(docs, model, words).collect():
+        n = [*[counts[w] for w in class_lm.tokens(texts[r.doc_id])], len(texts)]
+        assert (r.n_tokens, r.n_known) == (len(n), len(n))
+        assert np.isclose(r.base_score, sum(np.log10((c + 0.5) / (total + 0.5 * (distinct + 1))) for c in n))
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
