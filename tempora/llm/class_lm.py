@@ -44,8 +44,8 @@ from tempora.session import ScratchTable, cut_lineage
 SEEDS = 512
 END = -1
 FREQUENT_WORDS = 1 << 17
-CACHED_WORDS = 500_000
-CHUNK = 1 << 21
+CACHED_WORDS = 200_000
+CHUNK = 1 << 19
 
 
 def tokens(text: str | None) -> list[bytes]:
