@@ -97,8 +97,8 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs: i
         prior = min(max(share, 1e-3), 1 - 1e-3)
         return QualityModel(np.zeros(FEATURES), 0.0, 0.0, float(np.log(prior / (1 - prior))))
     counts = np.ones((2, FEATURES))
-    for row, label in zip(rows, labels):
-        counts[int(label), row] += 1
+    for row, label, h in zip(rows, labels, held):
+        counts[int(label), row] += not h
     counts /= counts.sum(axis=1, keepdims=True)
     scale = np.log(counts[1] / counts[0])
     used = [r for r, h in zip(rows, held) if not h]
