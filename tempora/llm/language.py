@@ -43,20 +43,22 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """One dictionary per value of ``lang_col``.
 
-    A dictionary holds the start of at most ``texts_per_language`` different
+    A dictionary holds a piece of at most ``texts_per_language`` different
     texts, chosen by hash, ``chars_per_text`` characters of each; this bounds
-    the sample at about 50 KB a language however large the corpus is.
+    the sample at about 50 KB a language however large the corpus is.  A piece
+    may lie anywhere in its text: how texts begin says little of their rest.
     """
-    order = F.dense_rank().over(Window.partitionBy("lang").orderBy("h"))
+    texts = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h"), F.col(text_col).alias("text")
+    )
+    # Copies are merged before they are ranked, so that no task gets all of them.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    chosen = texts.select("lang", "h").distinct().withColumn("rank", rank).filter(F.col("rank") <= texts_per_language)
+    width = 2 * chars_per_text
+    start = 1 + F.pmod("h", F.greatest(F.length("text") - width + 1, F.lit(1)))
     sample = (
-        docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-        .select(
-            F.col(lang_col).alias("lang"),
-            F.xxhash64(text_col).alias("h"),
-            F.substring(text_col, 1, 2 * chars_per_text).alias("piece"),
-        )
-        .withColumn("rank", order)
-        .filter(F.col("rank") <= texts_per_language)
+        texts.join(F.broadcast(chosen), ["lang", "h"])
+        .select("lang", "h", F.substring("text", start.cast("int"), F.lit(width)).alias("piece"))
         .dropDuplicates(["lang", "h"])
         .select("lang", "h", F.substring(_letters(F.col("piece")), 1, chars_per_text).alias("piece"))
         .orderBy("lang", "h")

@@ -53,6 +53,16 @@ def test_equally_long_url_rules_rank_alike_by_trie_and_by_join(spark):
         assert {(r.rule, r.verdict) for r in rows} == {("c/en/", "block"), ("xy.d/", "allow")}
 
 
+def test_language_is_learned_from_all_parts_of_a_text(spark):
+    # Made-up texts that all begin with the same notice.
+    notice = prose(9, 400)
+    kinds = {"aa": "kalo mira tesu", "bb": "wenth gorsk plumf"}
+    rows = [(f"{notice} {i} {f'{words} ' * 900}", lang) for i in range(20) for lang, words in kinds.items()]
+    learned = language.learn_dictionaries(spark.createDataFrame(rows * 2, "text string, lang string"))
+    for lang, words in kinds.items():
+        assert learned[lang].count(words.split()[0].encode()) > 100
+
+
 def test_language_by_compression(spark):
     # Two made-up languages with syllables of their own.
     def text(syllables, seed):
