@@ -101,7 +101,7 @@ def spread_bounds(df: DataFrame, column: str, pieces: int = 16) -> Bounds:
     return Bounds(int(row["lo"]), int(row["hi"]), int(row["n"]), tuple(map(int, edges)))
 
 
-def _bucket_number(value: Column, bounds: Bounds, wanted: int) -> Column:
+def bucket_number(value: Column, bounds: Bounds, wanted: int) -> Column:
     """Bucket of ``value``: equal ranges within each piece between two edges.
 
     Values outside the bounds fall into the first or last bucket, which keeps
@@ -196,7 +196,7 @@ def ordered_prefix(
     keys = list(partition_by)
 
     def bucketed(frame: DataFrame) -> DataFrame:
-        return frame.withColumn(_BUCKET, _bucket_number(F.col(first), bounds, wanted))
+        return frame.withColumn(_BUCKET, bucket_number(F.col(first), bounds, wanted))
 
     tagged = bucketed(df)
     if summary_from is not None and any(s.kind == "sum" for s in specs):

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tempora.functions.time import tumbling_start
 from tempora.operators import alerts, events, gates, histories, readings, watermarks, windows, words
+from tempora.operators.forecast import forecast_temperature
 from tempora.operators.prefix import bounds_of, spread_bounds
+from tempora.operators.thinning import thin
 from tempora.session import cut_lineage, new_run_dir, use_utc
 from tempora.sinks.merge import merge_into, read_merged
 from tempora.sinks.tables import write_table
@@ -132,3 +134,18 @@ def sensor_id_repair(spark: SparkSession, data_dir: str, table_dir: str | None =
     return r.join(wrong, "id", "left").select(
         "seq", F.coalesce("sensor", "id").alias("sensor"), F.col("id").alias("sent_id"), "ts_ms", "temperature"
     )
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str, ahead_ms: int = 600_000) -> DataFrame:
+    """Temperatures of the last hour, each forecast ten minutes before."""
+    return forecast_temperature(read_feed(spark, data_dir, "sensor_readings"), ahead_ms)
+
+
+def sensor_readings_archive(spark: SparkSession, data_dir: str, step: float = 0.25, table_dir: str | None = None) -> DataFrame:
+    """Readings that moved more than a quarter degree from the sensor's last kept one.
+
+    They are written to the archive table at ``table_dir``, which they replace.
+    """
+    table = table_dir or new_run_dir(spark, "readings_archive")
+    write_table(thin(read_feed(spark, data_dir, "sensor_readings"), step), table)
+    return spark.read.parquet(table)

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tempora.operators.prefix import Prefix, _bucket_number, ordered_prefix, spread_bounds
+from tempora.operators.prefix import Prefix, bucket_number, ordered_prefix, spread_bounds
 from tempora.plans import jobs
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -76,7 +76,7 @@ def test_stray_times_leave_the_rest_spread_out(spark):
     times = [0, 10**15] + [1_700_000_000_000 + (i if i % 3 == 0 else 1000 * i) for i in range(6000)]
     df = spark.createDataFrame([(t, i) for i, t in enumerate(times)], "ts long, n long")
     bounds = spread_bounds(df, "ts")
-    sizes = [r["count"] for r in df.groupBy(_bucket_number(F.col("ts"), bounds, 64)).count().collect()]
+    sizes = [r["count"] for r in df.groupBy(bucket_number(F.col("ts"), bounds, 64)).count().collect()]
     assert max(sizes) < 400 and len(sizes) > 32
     out = ordered_prefix(df, [Prefix("seen", "sum", F.lit(1))], ["ts", "n"], bounds=bounds, min_buckets=64)
     assert [r["seen"] for r in out.orderBy("ts", "n").collect()] == list(range(1, len(times) + 1))

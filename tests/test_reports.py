@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tempora.functions.time import format_ms
 from tempora.operators import histories
+from tempora.operators.forecast import forecast_temperature
+from tempora.operators.thinning import thin
 from tempora.plans import jobs, reports
 from tempora.sinks.merge import merge_into, read_merged
 
@@ -86,3 +88,62 @@ def test_sums_of_reports(spark, data_root):
     valid = feed.filter("temperature IS NOT NULL AND NOT isnan(temperature)").count()
     assert reports.sensor_minute_series(spark, data).agg(F.sum("readings")).first()[0] == valid
     assert reports.sensor_hourly_report(spark, data).agg(F.max("gate_open_ms")).first()[0] <= 3_600_000
+
+
+def thinned(rows, step=0.25):
+    """Sequence numbers kept by one plain pass over (seq, id, ts_ms, temperature)."""
+    last, kept = {}, set()
+    for seq, sensor, _, t in sorted(rows, key=lambda r: (r[2], r[0])):
+        if sensor not in last or abs(t - last[sensor]) > step:
+            last[sensor] = t
+            kept.add(seq)
+    return kept
+
+
+def test_thinning_in_pieces_equals_one_pass(spark):
+    # Made-up sensors: one drifts, one is quiet for long, one jumps between two values, one has no id.
+    rng, rows, drift = random.Random(7), [], 20.0
+    for i in range(600):
+        drift += rng.gauss(0, 0.06)
+        quiet = 5.0 + 0.1 * rng.random() + (i > 480)
+        rows += [(4 * i, "drift", i // 2, drift), (4 * i + 1, "quiet", i, quiet)]
+        rows += [(4 * i + 2, "jumps", i, [0.0, 0.2, 0.4][rng.randrange(3)]), (4 * i + 3, None, i, rng.gauss(0, 1))]
+    rng.shuffle(rows)
+    faulty = [(-1, "drift", 5, None), (-2, "drift", 6, float("nan")), (-3, "quiet", 7, 999.9), (-4, "quiet", 8, -999.9)]
+    df = spark.createDataFrame(rows + faulty, "seq long, id string, ts_ms long, temperature double")
+    for size in (300, 10**6):
+        assert {r.seq for r in thin(df, rows_per_piece=size).collect()} == thinned(rows)
+    assert thin(df.limit(0)).count() == 0
+
+
+def test_archive_of_the_feed(spark, data_root, tmp_path):
+    for name in ("odd", "sf0.001"):
+        data, table = os.path.join(data_root, name), str(tmp_path / name)
+        got = reports.sensor_readings_archive(spark, data, table_dir=table)
+        feed = spark.read.parquet(os.path.join(data, "sensor_readings.parquet")).filter(histories.sound_temperature())
+        rows = [tuple(r) for r in feed.select("seq", "id", "ts_ms", "temperature").collect()]
+        assert {r.seq for r in got.collect()} == thinned(rows)
+        assert thin(got).count() == got.count()
+
+
+def test_forecast_beats_the_last_value_where_it_swings(spark, data_root):
+    for name in ("sf0.01", "sf0.1"):
+        got = reports.temperature_forecast(spark, os.path.join(data_root, name)).toPandas()
+        assert not got.isna().any().any() and not got.duplicated(["id", "minute_start"]).any()
+        wrong = (got["forecast"] - got["actual"]).abs()
+        plain_wrong = (got["last_value"] - got["actual"]).abs()
+        assert wrong.mean() <= 1.02 * plain_wrong.mean()
+        swings = got["id"] == "sensor_1"
+        assert wrong[swings].mean() <= 0.8 * plain_wrong[swings].mean()
+
+
+def test_forecast_ignores_what_comes_after_the_cutoff(spark, data_root):
+    feed = spark.read.parquet(os.path.join(data_root, "sf0.001", "sensor_readings.parquet"))
+    last = feed.filter(histories.sound_temperature()).agg(F.max("ts_ms")).first()[0] // 60_000 * 60_000
+    changed = F.when(F.col("ts_ms") >= last - 600_000, F.lit(77.0)).otherwise(F.col("temperature"))
+    one, other = (
+        {r.id: (r.last_value, r.forecast) for r in forecast_temperature(df).filter(F.col("minute_start") == last).collect()}
+        for df in (feed, feed.withColumn("temperature", F.when(histories.sound_temperature(), changed)))
+    )
+    assert one == other and one
+    assert forecast_temperature(feed.limit(0)).count() == 0
