@@ -45,7 +45,7 @@ SEEDS = 512
 END = -1
 FREQUENT_WORDS = 1 << 17
 CACHED_WORDS = 200_000
-CHUNK = 1 << 19
+CHUNK = 1 << 20
 
 
 def tokens(text: str | None) -> list[bytes]:
