@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempora.operators.scan import ordered_scan
+from tempora.operators.scan import ordered_scan, to_batch
 from pyspark.sql.pandas.types import to_arrow_schema
 import pyarrow as pa
 
@@ -255,6 +255,31 @@ class Accumulator:
         raise NotImplementedError
 
 
+# A task that holds more accumulators than this passes them on to be merged.
+MOST_GROUPS = 1 << 16
+
+
+def partial_accumulators(
+    agg: Accumulator, by: Sequence[str], value: str, arrow_schema: pa.Schema
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Folds a task's rows into accumulators, one or more for each group."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        accs: dict[tuple, tuple] = {}
+        for batch in batches:
+            keys = zip(*[batch.column(c).to_pylist() for c in by])
+            for k, v in zip(keys, batch.column(value).to_pylist()):
+                acc = accs.get(k)
+                accs[k] = agg.add(agg.create() if acc is None else acc, v)
+            if len(accs) > MOST_GROUPS:
+                yield to_batch([k + tuple(a) for k, a in accs.items()], arrow_schema)
+                accs = {}
+        if accs:
+            yield to_batch([k + tuple(a) for k, a in accs.items()], arrow_schema)
+
+    return fold
+
+
 def aggregate_groups(
     df: DataFrame,
     agg: Accumulator,
@@ -264,32 +289,16 @@ def aggregate_groups(
 ) -> DataFrame:
     """Aggregate ``value`` per group with a user :class:`Accumulator`.
 
-    Each task first folds its own rows into one accumulator per group
-    (``mapInPandas``); the partial accumulators are shuffled by group and
-    merged in a sorted scan.  A group is never gathered whole: the merge
-    sees at most one partial per input partition.
+    Each task first folds its own rows into accumulators per group
+    (``mapInArrow``); the partial accumulators are shuffled by group and
+    merged in a sorted scan.  A group is never gathered whole, and a task
+    holds about ``MOST_GROUPS`` accumulators at most, however many groups it meets.
     """
     by = list(by)
     state_fields = list(agg.state_schema.fields)
     partial_schema = T.StructType([df.schema[c] for c in by] + state_fields)
     state_names = [f.name for f in state_fields]
-
-    arrow_partial = to_arrow_schema(partial_schema)
-
-    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        accs: dict[tuple, tuple] = {}
-        for batch in batches:
-            keys = list(zip(*[batch.column(c).to_pylist() for c in by]))
-            for k, v in zip(keys, batch.column(value).to_pylist()):
-                acc = accs.get(k)
-                accs[k] = agg.add(agg.create() if acc is None else acc, v)
-        if accs:
-            rows = [k + tuple(a) for k, a in accs.items()]
-            cols = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), type=f.type) for c, f in zip(cols, arrow_partial)],
-                schema=arrow_partial,
-            )
+    partials = partial_accumulators(agg, by, value, to_arrow_schema(partial_schema))
 
     out_schema = T.StructType(
         [df.schema[c] for c in by] + [T.StructField(result, agg.result_type)]

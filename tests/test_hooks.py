@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
@@ -33,6 +34,29 @@ def test_keyed_process_reproduces_rising_alert(spark, data_root, scale):
     assert got == want
 
 
+def test_aggregate_passes_accumulators_on_before_it_holds_too_many(spark, monkeypatch):
+    monkeypatch.setattr(hooks, "MOST_GROUPS", 100)
+    read = []
+
+    def batches():
+        for start in range(0, 1000, 200):
+            read.append(start)
+            yield pa.record_batch({"k": list(range(start, start + 200)), "v": [1.0] * 200})
+
+    schema = pa.schema([("k", pa.int64()), ("total", pa.float64()), ("n", pa.int64())])
+    parts = hooks.partial_accumulators(examples.MeanAccumulator(), ["k"], "v", schema)(batches())
+    assert next(parts).num_rows == 200 and read == [0]
+    assert sum(p.num_rows for p in parts) == 800
+
+
+def test_aggregate_merges_groups_that_were_passed_on_in_parts(spark):
+    # More groups than a task holds, each met again after they were passed on.
+    n = hooks.MOST_GROUPS + 20_000
+    df = spark.range(0, 2 * n, numPartitions=1).selectExpr(f"id % {n} AS k", "CAST(id AS DOUBLE) AS v")
+    got = hooks.aggregate_groups(df, examples.MeanAccumulator(), by=["k"], value="v")
+    assert got.count() == n and got.filter(f"result <> k + {n} / 2").count() == 0
+
+
 class _Counting(hooks.RichFunction):
     def __init__(self, opened, closed):
         self.opened, self.closed = opened, closed
