@@ -34,7 +34,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempora.operators.scan import ordered_scan, to_batch
+from tempora.operators.prefix import ROWS_PER_BUCKET, Bounds, bucket_count, bucket_number, spread_bounds
+from tempora.operators.scan import ordered_scan, packed_scan, python_values, to_batch
 from pyspark.sql.pandas.types import to_arrow_schema
 import pyarrow as pa
 
@@ -267,8 +268,8 @@ def partial_accumulators(
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict[tuple, tuple] = {}
         for batch in batches:
-            keys = zip(*[batch.column(c).to_pylist() for c in by])
-            for k, v in zip(keys, batch.column(value).to_pylist()):
+            keys = zip(*[python_values(batch.column(c)) for c in by])
+            for k, v in zip(keys, python_values(batch.column(value))):
                 acc = accs.get(k)
                 accs[k] = agg.add(agg.create() if acc is None else acc, v)
             if len(accs) > MOST_GROUPS:
@@ -442,10 +443,10 @@ class KeyedRunner:
         names = self.columns
         values = [cols[c] for c in names]
         clocks = cols[self.clock]
-        for i, now in enumerate(clocks):
+        for now, row in zip(clocks, zip(*values)):
             self._fire(now)
             self.ctx.now = now
-            self.fn.process_element({n: v[i] for n, v in zip(names, values)}, self.ctx)
+            self.fn.process_element(dict(zip(names, row)), self.ctx)
         out, self.ctx.out = self.ctx.out, []
         return out
 
@@ -464,21 +465,31 @@ def keyed_process(
     clock: str,
     schema: T.StructType,
     fire_at_end: bool = True,
+    bounds: Bounds | None = None,
+    rows_per_piece: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Run keyed callbacks over each key's rows in ``order``.
 
     Before each row, every timer at or before the row's ``clock`` fires; at
     the end of input the remaining timers fire when ``fire_at_end``.  Keys
-    are hash-partitioned and each key's rows stream through one task.
+    are hash-partitioned and each key's rows stream through one task.  That task
+    doesn't sort them: pieces of about ``rows_per_piece`` rows are sorted before,
+    cut by the first column of ``order``, whose ``bounds`` are measured if not given.
     """
     columns = [c for c in df.columns]
-    return ordered_scan(
-        df,
-        by=key,
-        order=order,
-        make_processor=lambda: KeyedRunner(make_fn, clock, columns, fire_at_end),
-        schema=schema,
-    )
+    scan = {
+        "by": key,
+        "order": order,
+        "make_processor": lambda: KeyedRunner(make_fn, clock, columns, fire_at_end),
+        "schema": schema,
+    }
+    if not isinstance(df.schema[order[0]].dataType, T.IntegralType):
+        return ordered_scan(df, **scan)
+    bounds = bounds or spread_bounds(df.select(order[0]), order[0])
+    pieces = bucket_count(bounds, 1, rows_per_piece)
+    if pieces == 1:
+        return ordered_scan(df, **scan)
+    return packed_scan(df, **scan, piece=bucket_number(F.col(order[0]), bounds, pieces), pieces=pieces)
 
 
 class CoFunction:

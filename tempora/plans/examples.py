@@ -255,7 +255,8 @@ class RisingAsWritten(hooks.KeyedFunction):
 def udf_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising alerts through the keyed-process hook, on the replayed clock."""
     r = _readings(spark, data_dir)
-    rows = with_clock(r, bounds=bounds_of(r.select("seq"), "seq")).filter(F.col("temperature").isNotNull())
+    bounds = bounds_of(r.select("seq"), "seq")
+    rows = with_clock(r, bounds=bounds).filter(F.col("temperature").isNotNull())
     return hooks.keyed_process(
         rows.select("id", "seq", "temperature", "clock"),
         RisingAsWritten,
@@ -263,6 +264,7 @@ def udf_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
         order=["seq"],
         clock="clock",
         schema=ALERT_SCHEMA,
+        bounds=bounds,
     )
 
 

@@ -57,6 +57,39 @@ def test_aggregate_merges_groups_that_were_passed_on_in_parts(spark):
     assert got.count() == n and got.filter(f"result <> k + {n} / 2").count() == 0
 
 
+class _Trail(hooks.KeyedFunction):
+    """Emits what it sees, with the rows of its key so far and timers that fired."""
+
+    def process_element(self, row, ctx):
+        ctx.state["n"] = ctx.state.get("n", 0) + 1
+        if row["v"] is None:
+            ctx.register_timer(row["at"] + 5)
+        ctx.emit(ctx.key[0], row["at"], row["seq"], ctx.state["n"], str(row["v"]))
+
+    def on_timer(self, at, ctx):
+        ctx.emit(ctx.key[0], at, None, ctx.state["n"], "timer")
+
+
+def test_keyed_process_sorts_a_large_key_in_pieces(spark):
+    # Made-up rows: one key has most of them, one key is null, times repeat.
+    values = [None, float("nan"), 1.5, -0.0]
+    rows = [((i * 7919) % 900 // 3, i, [None, "rare", *["hot"] * 8][i % 10], values[i % 4]) for i in range(900)]
+    df = spark.createDataFrame(rows, "at long, seq long, k string, v double").repartition(5)
+    schema = T._parse_datatype_string("k string, at long, seq long, n long, v string")
+
+    def run(size):
+        return hooks.keyed_process(df, _Trail, ["k"], ["at", "seq"], "at", schema, rows_per_piece=size)
+
+    pieces = run(50)
+    # Rows are packed before they reach the task that scans their key.
+    assert "_packed" in pieces._jdf.queryExecution().optimizedPlan().toString()
+    got = [tuple(r) for r in pieces.collect()]
+    assert sorted(got, key=str) == sorted((tuple(r) for r in run(10**6).collect()), key=str)
+    for key in (None, "rare", "hot"):
+        seen = [r[2] for r in got if r[0] == key and r[2] is not None]
+        assert seen == [seq for _, seq, k, _ in sorted(rows, key=lambda r: r[:2]) if k == key]
+
+
 class _Counting(hooks.RichFunction):
     def __init__(self, opened, closed):
         self.opened, self.closed = opened, closed
