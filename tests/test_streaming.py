@@ -106,7 +106,7 @@ def test_smoke_stream_equals_batch_job(spark, data_root, tmp_path, files):
 
 @pytest.mark.parametrize("files", [None, 1])
 def test_no_event_lacks_its_timer(spark, data_root, tmp_path, files):
-    from tempora.plans import jobs
+    from tempora.plans import ingest, jobs
     from tempora.streaming import stateful
 
     src, live, add_rest = staged(data_root, "event_lines", tmp_path)
@@ -117,7 +117,7 @@ def test_no_event_lacks_its_timer(spark, data_root, tmp_path, files):
     assert sorted(tuple(r) for r in got.collect()) == sorted(want) and want
     got = stateful.timer_processing_time_stream(spark, folder, run_dir=str(tmp_path / "b"), max_files=files)
     clock = max(pq.read_table(os.path.join(src, "event_lines.parquet"))["arrival_ms"].to_pylist())
-    want = {tuple(r) for r in jobs.timer_processing_time(spark, src).collect() if r["fire_ms"] <= clock}
+    want = {tuple(r) for r in ingest.timer_processing_time(spark, src).collect() if r["fire_ms"] <= clock}
     assert sorted(tuple(r) for r in got.collect()) == sorted(want) and want
 
 
