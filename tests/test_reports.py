@@ -7,7 +7,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from tempora.functions.time import format_ms
-from tempora.operators import histories
+from tempora.operators import histories, scan, thinning
 from tempora.operators.forecast import forecast_temperature
 from tempora.operators.thinning import thin
 from tempora.plans import jobs, reports
@@ -116,6 +116,19 @@ def test_thinning_in_pieces_equals_one_pass(spark):
     assert thin(df.limit(0)).count() == 0
 
 
+def test_thinning_sorts_the_readings_once(spark, monkeypatch):
+    # Made-up sensors whose pieces must be scanned more than once.
+    rng, arranged = random.Random(3), []
+    rows = [(i, ["a", None][i % 2], i // 2, rng.gauss(0, 0.3)) for i in range(400)]
+    sort = scan.arranged
+    monkeypatch.setattr(scan, "arranged", lambda df, *a, **k: arranged.append(df.columns) or sort(df, *a, **k))
+    monkeypatch.setattr(thinning, "arranged", scan.arranged, raising=False)
+    got = thin(spark.createDataFrame(rows, "seq long, id string, ts_ms long, temperature double"), rows_per_piece=40)
+    assert {r.seq for r in got.collect()} == thinned(rows)
+    # Readings have a time; later scans read packs, which are put in order by number.
+    assert len([c for c in arranged if "seq" in c and "_pack" not in c]) == 1
+
+
 def test_archive_of_the_feed(spark, data_root, tmp_path):
     for name in ("odd", "sf0.001"):
         data, table = os.path.join(data_root, name), str(tmp_path / name)
