@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -258,6 +259,17 @@ def test_packing_round_trip(spark):
     assert sum(sum(n for _, n in s) < 249 for s in windows.values()) <= 1
 
 
+def test_class_model_codes_each_distinct_word_once(monkeypatch):
+    coded = []
+    code = class_lm.word_code
+    monkeypatch.setattr(class_lm, "word_code", lambda word: coded.append(word) or code(word))
+    texts = [*ODD, "  A\x0bb \x1c\u00e9 Q\r\n", None, "", " ", "x y z X", "a b " * 50]
+    codes, places, starts = class_lm.split_texts(pa.array(texts, pa.string()))
+    assert sorted(coded) == sorted({w for t in texts for w in class_lm.tokens(t)})
+    for text, start, stop in zip(texts, starts, starts[1:]):
+        assert codes[places[start:stop]].tolist() == [code(w) for w in class_lm.tokens(text)]
+
+
 def test_class_model_beats_single_words_and_sums_to_one(spark):
     a, b = [f"a{i}x" for i in range(40)], [f"b{i}y" for i in range(40)]
     draw = random.Random(4)
