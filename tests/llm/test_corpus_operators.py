@@ -129,6 +129,15 @@ def test_line_dedup_equals_comparing_all_lines(spark, monkeypatch, busy):
     assert len(got) == len(texts)
 
 
+def test_line_dedup_leaves_no_token_sets_behind(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(root))
+    docs = odd_docs(spark, [prose(s % 3, 40) + f" end{s}" for s in range(9)])
+    assert line_dedup.lines_to_keep(docs).count() == 3
+    left = [spark.read.parquet(f"{root}/{name}").columns for name in set(os.listdir(root)) - before]
+    assert ["doc", "line"] in left and not any({"codes", "prefix", "place"} & set(c) for c in left)
+
+
 def test_line_dedup_keeps_columns_of_any_name(spark):
     names = "numbers_ int, doc_id long, doc_ int, text string, mark_ int, id int, others int, n_removed int"
     docs = spark.createDataFrame([(1, 1, 2, "a\nb", 3, 4, 5, 9), (1, 2, 2, "b\nc", 3, 4, 5, 9)], names)
