@@ -138,6 +138,20 @@ def test_line_dedup_leaves_no_token_sets_behind(spark):
     assert ["doc", "line"] in left and not any({"codes", "prefix", "place"} & set(c) for c in left)
 
 
+def test_line_dedup_orders_only_tokens_that_lines_share(spark, monkeypatch):
+    written = []
+    write = line_dedup.cut_lineage
+    monkeypatch.setattr(line_dedup, "cut_lineage", lambda df: written.append(write(df)) or written[-1])
+    sets = spark.createDataFrame(
+        [((1, 0), [1, 2, 3, 4, 5]), ((2, 0), [1, 2, 3, 4, 6]), ((3, 0), [1, 7, 8, 9, 10])],
+        "at struct<doc: long, line: long>, codes array<long>",
+    )
+    got = {(r["at"].doc, r.token, r["size"], r.place) for r in line_dedup._by_own_counts(sets, 80).collect()}
+    # The third line has too many tokens of its own to be similar to any other.
+    assert got == {(1, 2, 5, 1), (2, 2, 5, 1)}
+    assert sorted(tuple(r) for r in written[0].collect()) == [(1, 3), (2, 2), (3, 2), (4, 2)]
+
+
 def test_line_dedup_keeps_columns_of_any_name(spark):
     names = "numbers_ int, doc_id long, doc_ int, text string, mark_ int, id int, others int, n_removed int"
     docs = spark.createDataFrame([(1, 1, 2, "a\nb", 3, 4, 5, 9), (1, 2, 2, "b\nc", 3, 4, 5, 9)], names)
