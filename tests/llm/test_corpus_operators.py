@@ -152,6 +152,18 @@ def test_line_dedup_orders_only_tokens_that_lines_share(spark, monkeypatch):
     assert sorted(tuple(r) for r in written[0].collect()) == [(1, 3), (2, 2), (3, 2), (4, 2)]
 
 
+def test_line_dedup_fetches_no_line_that_only_shares_with_far_longer_ones(spark, monkeypatch):
+    fetched = []
+    similar = line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", lambda pairs, sets, p: fetched.append(sets.count()) or similar(pairs, sets, p))
+    draw = random.Random(2)
+    short = "one two three four five six seven eight nine ten eleven twelve"
+    longer = f"{short} {' '.join(draw.choices(['and', 'of', 'the', 'to', 'in'], k=80))}"
+    got = line_dedup.remove_repeated_lines(odd_docs(spark, [short, longer])).collect()
+    assert sorted((r.text, r.n_removed) for r in got) == sorted([(short, 0), (longer, 0)])
+    assert fetched == [0, 0]
+
+
 def test_line_dedup_keeps_columns_of_any_name(spark):
     names = "numbers_ int, doc_id long, doc_ int, text string, mark_ int, id int, others int, n_removed int"
     docs = spark.createDataFrame([(1, 1, 2, "a\nb", 3, 4, 5, 9), (1, 2, 2, "b\nc", 3, 4, 5, 9)], names)
